@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions.datetimes import is_castable_datetime
 from matchday.functions.rates import pct
+from matchday.functions.sqltext import DATETIME_RE2, pct_sql
 from matchday.schemas import KEYS, REQUIRED
 from matchday.sources.estate import Estate, table_profile
 
@@ -220,3 +221,137 @@ def audit_report(estate: Estate) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the audits
+# return; tests compare the operators with it.
+
+MISSING_IDENTIFIER_SHARE_SQL = f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS total_scans,
+       CAST(SUM(CASE WHEN ticket_identifier IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unattributable,
+       {pct_sql("SUM(CASE WHEN ticket_identifier IS NULL THEN 1 ELSE 0 END)", "COUNT(*)", 2)} AS pct
+FROM access_scan
+"""
+
+MISSING_IDENTIFIER_SHARE_BY_FIXTURE_SQL = f"""
+SELECT product_id, CAST(COUNT(*) AS BIGINT) AS total_scans,
+       CAST(SUM(CASE WHEN ticket_identifier IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unattributable,
+       {pct_sql("SUM(CASE WHEN ticket_identifier IS NULL THEN 1 ELSE 0 END)", "COUNT(*)", 2)} AS pct
+FROM access_scan GROUP BY product_id
+"""
+
+NULL_STATUS_SHARE_SQL = f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS total_lines,
+       CAST(SUM(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unclassified,
+       {pct_sql("SUM(CASE WHEN status IS NULL THEN 1 ELSE 0 END)", "COUNT(*)", 2)} AS pct
+FROM ticket_line
+"""
+
+LABEL_CARDINALITY_SQL = """
+SELECT CAST(COUNT(DISTINCT category_label) AS BIGINT) AS labels_in_data,
+       CAST(COUNT(DISTINCT category_canonical) AS BIGINT) AS actual_categories
+FROM ticket_line
+"""
+
+UNCASTABLE_DATE_SHARE_SQL = f"""
+WITH f AS (
+  SELECT CASE WHEN payment_date IS NOT NULL AND regexp_full_match(payment_date, '{DATETIME_RE2}')
+              AND substr(payment_date, 1, 4) <> '0000' THEN 0 ELSE 1 END AS bad
+  FROM ticket_payment
+)
+SELECT CAST(COUNT(*) AS BIGINT) AS total_transactions, CAST(SUM(bad) AS BIGINT) AS uncastable,
+       {pct_sql("SUM(bad)", "COUNT(*)", 2)} AS pct
+FROM f
+"""
+
+MISSING_ORDER_REF_SHARE_SQL = f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS total_rows,
+       CAST(SUM(CASE WHEN order_reference IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unattributable,
+       {pct_sql("SUM(CASE WHEN order_reference IS NULL THEN 1 ELSE 0 END)", "COUNT(*)", 2)} AS pct
+FROM cashless_transaction
+"""
+
+MISSING_ORDER_REF_SHARE_BY_FIXTURE_SQL = f"""
+SELECT product_id, CAST(COUNT(*) AS BIGINT) AS total_rows,
+       CAST(SUM(CASE WHEN order_reference IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unattributable,
+       {pct_sql("SUM(CASE WHEN order_reference IS NULL THEN 1 ELSE 0 END)", "COUNT(*)", 2)} AS pct
+FROM cashless_transaction GROUP BY product_id
+"""
+
+CATALOGUE_MIX_SQL = """
+SELECT product_type, CAST(COUNT(*) AS BIGINT) AS products FROM product_catalogue GROUP BY product_type ORDER BY products DESC
+"""
+
+TRANSFER_KINDS_SQL = """
+SELECT CAST(SUM(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS whole_ticket_transfers,
+       CAST(SUM(CASE WHEN product_id IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS single_fixture_seat_shares,
+       CAST(COUNT(*) AS BIGINT) AS total
+FROM ticket_transfer
+"""
+
+CASHLESS_SPEND_BY_FIXTURE_SQL = """
+SELECT product_id, CAST(COUNT(*) AS BIGINT) AS rows, CAST(SUM(value_cents) AS BIGINT) AS total_cents,
+       CAST(COALESCE(SUM(CASE WHEN order_reference IS NULL THEN value_cents END), 0) AS BIGINT) AS unattributed_cents
+FROM cashless_transaction GROUP BY product_id
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'ticket_lines' AS name, CAST(COUNT(*) AS BIGINT) AS n FROM ticket_line
+UNION ALL SELECT 'scans', CAST(COUNT(*) AS BIGINT) FROM access_scan
+UNION ALL SELECT 'cashless', CAST(COUNT(*) AS BIGINT) FROM cashless_transaction
+UNION ALL SELECT 'fixtures', CAST(COUNT(*) FILTER (WHERE product_type = 'Match') AS BIGINT) FROM product_catalogue
+"""
+
+
+def _dup_sql(table: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, 'duplicate_key' AS rule, '{key}' AS column_name, "
+        f"CAST((SELECT COUNT(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1)) AS BIGINT) AS violations"
+    )
+
+
+def _null_sql(table: str, col: str) -> str:
+    return (
+        f"SELECT '{table}', 'not_null', '{col}', CAST((SELECT COUNT(*) FROM {table} WHERE {col} IS NULL) AS BIGINT)"
+    )
+
+
+CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL ".join(
+    [
+        part
+        for table, key in KEYS.items()
+        if key is not None
+        for part in [_dup_sql(table, key), _null_sql(table, key)] + [_null_sql(table, c) for c in REQUIRED.get(table, ())]
+    ]
+)
+
+JOIN_KEY_DUPLICATES_SQL = """
+WITH i AS (SELECT ticket_identifier, COUNT(*) AS n FROM ticket_line WHERE ticket_identifier IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1),
+     s AS (SELECT ticket_line_id, product_id, COUNT(*) AS n FROM ticket_transfer
+           WHERE ticket_line_id IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) > 1),
+     w AS (SELECT ticket_line_id, COUNT(*) AS n FROM ticket_transfer
+           WHERE ticket_line_id IS NOT NULL AND product_id IS NULL GROUP BY 1 HAVING COUNT(*) > 1)
+SELECT 'ticket_identifier' AS join_key, CAST(COUNT(*) AS BIGINT) AS duplicated_values, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS rows_involved FROM i
+UNION ALL SELECT 'seat_share', CAST(COUNT(*) AS BIGINT), CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM s
+UNION ALL SELECT 'whole_transfer', CAST(COUNT(*) AS BIGINT), CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM w
+"""
+
+
+def _long_sql(check: str, body: str, metrics: list[str]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{check}' AS check_name, CAST(NULL AS VARCHAR) AS dimension, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM ({body})"
+        for m in metrics
+    )
+
+
+DEFECT_AUDIT_REPORT_SQL = "\nUNION ALL ".join(
+    [
+        _long_sql("audit_missing_identifier", MISSING_IDENTIFIER_SHARE_SQL, ["total_scans", "unattributable", "pct"]),
+        _long_sql("audit_null_status", NULL_STATUS_SHARE_SQL, ["total_lines", "unclassified", "pct"]),
+        _long_sql("audit_label_cardinality", LABEL_CARDINALITY_SQL, ["labels_in_data", "actual_categories"]),
+        _long_sql("audit_uncastable_dates", UNCASTABLE_DATE_SHARE_SQL, ["total_transactions", "uncastable", "pct"]),
+        _long_sql("audit_missing_order_ref", MISSING_ORDER_REF_SHARE_SQL, ["total_rows", "unattributable", "pct"]),
+        "SELECT 'audit_catalogue_mix', product_type, 'products', CAST(COUNT(*) AS DOUBLE) FROM product_catalogue GROUP BY product_type",
+        _long_sql("audit_transfer_kinds", TRANSFER_KINDS_SQL, ["whole_ticket_transfers", "single_fixture_seat_shares", "total"]),
+    ]
+)
