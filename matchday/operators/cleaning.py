@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions.datetimes import ZERO_DATE_PREFIX, scrub_datetime, with_clean_datetime
 from matchday.functions.labels import canonical_category, status_label
+from matchday.functions.sqltext import category_sql, clean_cte_sql, scrub_sql, status_label_sql
 
 
 def scrub_datetimes(payments: DataFrame, col: str = "payment_date", key: str = "transaction_id") -> DataFrame:
@@ -154,3 +155,107 @@ def category_mapping_accuracy(lines: DataFrame, col: str = "category_label") ->
 def status_label_breakdown(lines: DataFrame) -> DataFrame:
     """Lines per status label; unclassified lines are reported, not filtered away."""
     return lines.groupBy(status_label("status").alias("status_label")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the cleaning
+# queries return; tests compare the operators with it.
+
+SCRUBBED_PAYMENT_DATES_SQL = f"""
+SELECT transaction_id, payment_date AS raw_date, {scrub_sql("payment_date")} AS d FROM ticket_payment
+"""
+
+_PAYMENTS = "pay AS (SELECT row_number() OVER () AS _rid, * FROM ticket_payment)"
+
+CLEAN_PAYMENTS_SQL = f"""
+WITH {_PAYMENTS}, {clean_cte_sql("pay", "payment_date")}
+SELECT p.transaction_id, p.status, p.price, p.payment_date AS raw_date, c_best.ts AS payment_at
+FROM pay p LEFT JOIN c_best USING (_rid)
+"""
+
+PAYMENT_PARSE_COVERAGE_SQL = f"""
+WITH {_PAYMENTS}, {clean_cte_sql("pay", "payment_date")},
+x AS (SELECT p.payment_date, c_best.ts FROM pay p LEFT JOIN c_best USING (_rid))
+SELECT CAST(COUNT(*) AS BIGINT) AS total, CAST(COUNT(ts) AS BIGINT) AS parsed,
+       CAST(COUNT(*) FILTER (WHERE starts_with(payment_date, '0000-00-00')) AS BIGINT) AS zero_dates,
+       CAST(COUNT(*) - COUNT(ts) - COUNT(*) FILTER (WHERE starts_with(payment_date, '0000-00-00')) AS BIGINT) AS unparsed
+FROM x
+"""
+
+PAYMENT_BRANCH_PROFILE_SQL = f"""
+WITH {_PAYMENTS}, {clean_cte_sql("pay", "payment_date")},
+x AS (
+  SELECT CASE c_best.b WHEN 1 THEN 'space_form' WHEN 2 THEN 'iso_z' WHEN 3 THEN 'iso_offset' WHEN 4 THEN 'day_first'
+              WHEN 5 THEN 'no_seconds' ELSE CASE WHEN starts_with(p.payment_date, '0000-00-00') THEN 'zero_date' ELSE 'unparsed' END END AS branch
+  FROM pay p LEFT JOIN c_best USING (_rid)
+)
+SELECT branch, CAST(COUNT(*) AS BIGINT) AS rows FROM x GROUP BY branch
+"""
+
+CLEAN_SCAN_TIMES_SQL = f"""
+WITH src AS (SELECT row_number() OVER () AS _rid, * FROM access_scan), {clean_cte_sql("src", "scanned_at")}
+SELECT s.scan_id, s.product_id, s.gate, s.scanned_at AS raw_scanned_at, c_best.ts AS scanned_at_clean
+FROM src s LEFT JOIN c_best USING (_rid)
+"""
+
+CLEAN_TRANSFER_TIMES_SQL = f"""
+WITH src AS (SELECT row_number() OVER () AS _rid, * FROM ticket_transfer), {clean_cte_sql("src", "transferred_at")}
+SELECT s.ticket_line_id, s.product_id, s.from_fan_id, s.to_fan_id, s.transferred_at AS raw_transferred_at,
+       c_best.ts AS transferred_at_clean
+FROM src s LEFT JOIN c_best USING (_rid)
+"""
+
+CLEAN_CASHLESS_TIMES_SQL = f"""
+WITH src AS (SELECT row_number() OVER () AS _rid, * FROM cashless_transaction), {clean_cte_sql("src", "occurred_at")}
+SELECT s.cashless_id, s.product_id, s.order_reference, s.occurred_at AS raw_occurred_at, c_best.ts AS occurred_at_clean
+FROM src s LEFT JOIN c_best USING (_rid)
+"""
+
+CANONICAL_LABELS_SQL = f"""
+SELECT ticket_line_id, category_label, {category_sql("category_label")} AS category FROM ticket_line
+"""
+
+STATUS_LABELS_SQL = f"""
+SELECT ticket_line_id, status, {status_label_sql("status")} AS status_label FROM ticket_line
+"""
+
+CLEAN_TICKET_LINES_SQL = f"""
+SELECT l.ticket_line_id, l.transaction_id, l.product_id, p.product_type, p.product_name, l.purchaser_fan_id,
+       l.ticket_identifier, l.price, {category_sql("l.category_label")} AS category, {status_label_sql("l.status")} AS status_label
+FROM ticket_line l JOIN product_catalogue p ON p.product_id = l.product_id
+"""
+
+CATEGORY_BREAKDOWN_SQL = f"""
+SELECT category, CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(DISTINCT category_label) AS BIGINT) AS raw_labels
+FROM ({CANONICAL_LABELS_SQL}) GROUP BY category
+"""
+
+CATEGORY_MAPPING_ACCURACY_SQL = f"""
+SELECT category_canonical, {category_sql("category_label")} AS category, CAST(COUNT(*) AS BIGINT) AS lines
+FROM ticket_line GROUP BY 1, 2
+"""
+
+LABEL_VARIANT_INVENTORY_SQL = f"""
+SELECT category_label, CAST(COUNT(*) AS BIGINT) AS lines, {category_sql("category_label")} AS category
+FROM ticket_line GROUP BY category_label
+"""
+
+STATUS_LABEL_BREAKDOWN_SQL = f"""
+SELECT {status_label_sql("status")} AS status_label, CAST(COUNT(*) AS BIGINT) AS lines FROM ticket_line GROUP BY 1
+"""
+
+LINES_UNKNOWN_PRODUCT_SQL = """
+SELECT ticket_line_id, product_id, ticket_identifier FROM ticket_line l
+WHERE product_id IS NULL OR NOT EXISTS (SELECT 1 FROM product_catalogue p WHERE p.product_id = l.product_id)
+"""
+
+LINE_TYPE_DISAGREEMENT_SQL = """
+SELECT p.product_type AS catalogue_type, l.product_type AS line_type, CAST(COUNT(*) AS BIGINT) AS lines
+FROM ticket_line l JOIN product_catalogue p ON p.product_id = l.product_id
+WHERE l.product_type IS NULL OR l.product_type <> p.product_type
+GROUP BY 1, 2
+"""
+
+TICKET_VOLUME_BY_PRODUCT_TYPE_SQL = f"""
+SELECT product_type, CAST(COUNT(*) AS BIGINT) AS lines, CAST(COUNT(*) FILTER (WHERE status_label = 'live') AS BIGINT) AS live_lines
+FROM ({CLEAN_TICKET_LINES_SQL}) GROUP BY product_type
+"""

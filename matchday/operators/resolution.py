@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.datetimes import with_clean_datetime
+from matchday.functions.sqltext import ATTENDANCE_SQL, RESOLVED_SQL, clean_cte_sql
 
 #: Number of shuffle keys the NULL-identifier scans are spread over.
 NULL_SPREAD = 512
@@ -255,3 +256,83 @@ def late_transfer_resolutions(scans: DataFrame, lines: DataFrame, transfers: Dat
         F.count_if(F.col("_transfer_t") > F.col("_scan_t")).alias("after_scan"),
         F.count_if(F.col("_transfer_t").isNull() | F.col("_scan_t").isNull()).alias("unknown"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# resolution queries return, by three plain left joins; tests compare the operators with it.
+
+LINKED_SCANS_SQL = """
+SELECT s.scan_id, s.product_id, s.ticket_identifier, s.gate, l.ticket_line_id, l.purchaser_fan_id
+FROM access_scan s LEFT JOIN ticket_line l ON l.ticket_identifier = s.ticket_identifier
+"""
+
+SCAN_OVERRIDES_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL})
+SELECT scan_id, product_id, ticket_identifier, gate, ticket_line_id, purchaser_fan_id, share_fan_id, whole_fan_id FROM resolved
+"""
+
+RESOLVED_SCANS_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL})
+SELECT scan_id, product_id, gate, ticket_identifier, ticket_line_id, purchaser_fan_id, attendee_fan_id, resolution FROM resolved
+"""
+
+RESOLUTION_BREAKDOWN_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL})
+SELECT resolution, CAST(COUNT(*) AS BIGINT) AS n FROM resolved GROUP BY resolution ORDER BY n DESC
+"""
+
+FAN_FIXTURE_ATTENDANCE_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL})
+{ATTENDANCE_SQL}
+"""
+
+FAN_ATTENDANCE_COUNTS_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL}), attendance AS ({ATTENDANCE_SQL})
+SELECT fan_id, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS fixtures_attended FROM attendance GROUP BY fan_id
+"""
+
+SCAN_FANOUT_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL}),
+a AS (SELECT scan_id, COUNT(*) AS scan_rows FROM access_scan GROUP BY scan_id),
+r AS (SELECT scan_id, COUNT(*) AS resolved_rows FROM resolved GROUP BY scan_id)
+SELECT a.scan_id, CAST(scan_rows AS BIGINT) AS scan_rows, CAST(resolved_rows AS BIGINT) AS resolved_rows
+FROM a JOIN r USING (scan_id) WHERE resolved_rows > scan_rows
+"""
+
+SHARE_TRANSFER_CONFLICTS_SQL = """
+SELECT ticket_line_id, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS shared_fixtures,
+       CAST(COUNT(*) FILTER (WHERE product_id IS NULL) AS BIGINT) AS whole_transfers
+FROM ticket_transfer WHERE ticket_line_id IS NOT NULL GROUP BY ticket_line_id
+HAVING COUNT(product_id) > 0 AND COUNT(*) FILTER (WHERE product_id IS NULL) > 0
+"""
+
+REENTRY_SCANS_SQL = """
+SELECT ticket_identifier, product_id, CAST(COUNT(DISTINCT scan_id) AS BIGINT) AS scans
+FROM access_scan WHERE ticket_identifier IS NOT NULL GROUP BY 1, 2 HAVING COUNT(DISTINCT scan_id) >= 2
+"""
+
+FIXTURE_ATTENDANCE_SUMMARY_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL}), attendance AS ({ATTENDANCE_SQL})
+SELECT p.product_id,
+       CAST((SELECT COUNT(*) FROM access_scan s WHERE s.product_id = p.product_id) AS BIGINT) AS scans,
+       CAST((SELECT COUNT(*) FROM resolved r WHERE r.product_id = p.product_id AND r.resolution LIKE 'unattributable%') AS BIGINT)
+         AS unattributable_scans,
+       CAST((SELECT COUNT(DISTINCT a.fan_id) FROM attendance a WHERE a.product_id = p.product_id) AS BIGINT) AS attributed_fans
+FROM product_catalogue p WHERE p.product_type = 'Match'
+"""
+
+LATE_TRANSFER_RESOLUTIONS_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL}),
+decided AS (
+  SELECT row_number() OVER () AS _rid, resolution, scanned_at,
+         CASE WHEN resolution = 'resolved_seat_share' THEN share_at ELSE whole_at END AS deciding_at
+  FROM resolved WHERE resolution IN ('resolved_seat_share', 'resolved_transfer')
+),
+{clean_cte_sql("decided", "scanned_at", "cs")},
+{clean_cte_sql("decided", "deciding_at", "ct")}
+SELECT d.resolution, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE ct_best.ts > cs_best.ts) AS BIGINT) AS after_scan,
+       CAST(COUNT(*) FILTER (WHERE ct_best.ts IS NULL OR cs_best.ts IS NULL) AS BIGINT) AS unknown
+FROM decided d LEFT JOIN cs_best USING (_rid) LEFT JOIN ct_best USING (_rid)
+GROUP BY d.resolution
+"""

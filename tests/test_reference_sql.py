@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchday.operators import audit
+from matchday.operators import audit, cleaning, resolution, segments
 from matchday.plans import jobs
 from tests.conftest import data_dir
 from tests.reference import assert_same
@@ -27,6 +27,47 @@ CASES = {
     "constraint_violations": (jobs.constraint_violations, audit.CONSTRAINT_VIOLATIONS_SQL),
     "audit_join_key_duplicates": (jobs.audit_join_key_duplicates, audit.JOIN_KEY_DUPLICATES_SQL),
     "defect_audit_report": (jobs.defect_audit_report, audit.DEFECT_AUDIT_REPORT_SQL),
+    "scrub_datetimes": (jobs.scrub_datetimes, cleaning.SCRUBBED_PAYMENT_DATES_SQL),
+    "clean_transactions": (jobs.clean_transactions, cleaning.CLEAN_PAYMENTS_SQL),
+    "timestamp_parse_coverage": (jobs.timestamp_parse_coverage, cleaning.PAYMENT_PARSE_COVERAGE_SQL),
+    "datetime_branch_profile": (jobs.datetime_branch_profile, cleaning.PAYMENT_BRANCH_PROFILE_SQL),
+    "clean_scan_times": (jobs.clean_scan_times, cleaning.CLEAN_SCAN_TIMES_SQL),
+    "clean_transfer_times": (jobs.clean_transfer_times, cleaning.CLEAN_TRANSFER_TIMES_SQL),
+    "clean_cashless_times": (jobs.clean_cashless_times, cleaning.CLEAN_CASHLESS_TIMES_SQL),
+    "canonicalise_labels": (jobs.canonicalise_labels, cleaning.CANONICAL_LABELS_SQL),
+    "label_status": (jobs.label_status, cleaning.STATUS_LABELS_SQL),
+    "clean_ticket_lines": (jobs.clean_ticket_lines, cleaning.CLEAN_TICKET_LINES_SQL),
+    "category_breakdown": (jobs.category_breakdown, cleaning.CATEGORY_BREAKDOWN_SQL),
+    "category_mapping_accuracy": (jobs.category_mapping_accuracy, cleaning.CATEGORY_MAPPING_ACCURACY_SQL),
+    "label_variant_inventory": (jobs.label_variant_inventory, cleaning.LABEL_VARIANT_INVENTORY_SQL),
+    "status_label_breakdown": (jobs.status_label_breakdown, cleaning.STATUS_LABEL_BREAKDOWN_SQL),
+    "lines_unknown_product": (jobs.lines_unknown_product, cleaning.LINES_UNKNOWN_PRODUCT_SQL),
+    "line_type_disagreement": (jobs.line_type_disagreement, cleaning.LINE_TYPE_DISAGREEMENT_SQL),
+    "ticket_volume_by_product_type": (jobs.ticket_volume_by_product_type, cleaning.TICKET_VOLUME_BY_PRODUCT_TYPE_SQL),
+    "link_scans": (jobs.link_scans, resolution.LINKED_SCANS_SQL),
+    "attach_overrides": (jobs.attach_overrides, resolution.SCAN_OVERRIDES_SQL),
+    "resolve_scans": (jobs.resolve_scans, resolution.RESOLVED_SCANS_SQL),
+    "resolution_breakdown": (jobs.resolution_breakdown, resolution.RESOLUTION_BREAKDOWN_SQL),
+    "fan_fixture_attendance": (jobs.fan_fixture_attendance, resolution.FAN_FIXTURE_ATTENDANCE_SQL),
+    "fan_attendance_counts": (jobs.fan_attendance_counts, resolution.FAN_ATTENDANCE_COUNTS_SQL),
+    "scan_fanout": (jobs.scan_fanout, resolution.SCAN_FANOUT_SQL),
+    "share_transfer_conflicts": (jobs.share_transfer_conflicts, resolution.SHARE_TRANSFER_CONFLICTS_SQL),
+    "reentry_scans": (jobs.reentry_scans, resolution.REENTRY_SCANS_SQL),
+    "fixture_attendance_summary": (jobs.fixture_attendance_summary, resolution.FIXTURE_ATTENDANCE_SUMMARY_SQL),
+    "late_transfer_resolutions": (jobs.late_transfer_resolutions, resolution.LATE_TRANSFER_RESOLUTIONS_SQL),
+    "recent_fixtures": (jobs.recent_fixtures, segments.RECENT_FIXTURES_SQL),
+    "season_holders": (jobs.season_holders, segments.SEASON_HOLDERS_SQL),
+    "naive_attendance": (jobs.naive_attendance, segments.NAIVE_ATTENDANCE_SQL),
+    "resolved_attendance": (jobs.resolved_attendance, segments.RESOLVED_ATTENDANCE_SQL),
+    "compare_segments": (jobs.compare_segments, segments.COMPARED_SEGMENTS_SQL),
+    "segment_impact": (jobs.segment_impact, segments.SEGMENT_IMPACT_SQL),
+    "unattributable_in_window": (jobs.unattributable_in_window, segments.UNATTRIBUTABLE_IN_WINDOW_SQL),
+    "unattributable_by_window_fixture": (jobs.unattributable_by_window_fixture, segments.UNATTRIBUTABLE_BY_WINDOW_FIXTURE_SQL),
+    "segment_impact_report": (jobs.segment_impact_report, segments.SEGMENT_IMPACT_REPORT_SQL),
+    "lapsed_only_in_naive": (jobs.lapsed_only_in_naive, segments.LAPSED_ONLY_IN_NAIVE_SQL),
+    "renewal_campaign_export": (jobs.renewal_campaign_export, segments.RENEWAL_CAMPAIGN_SQL),
+    "credited_visits_by_others": (jobs.credited_visits_by_others, segments.CREDITED_VISITS_BY_OTHERS_SQL),
+    "segment_impact_by_window_size": (jobs.segment_impact_by_window_size, segments.SEGMENT_IMPACT_BY_WINDOW_SIZE_SQL),
 }
 
 
