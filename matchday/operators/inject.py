@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from matchday.functions.datetimes import encode_timestamp, with_clean_datetime
 from matchday.functions.draws import draw_hash, draw_unit
 from matchday.functions.labels import canonical_category
+from matchday.functions.sqltext import category_sql, clean_cte_sql, hash_sql
 from matchday.session import cut_lineage
 
 #: Category weights of the planted true category, in this order.
@@ -235,3 +236,108 @@ def label_round_trip(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(canonical_category("category_label") == F.col("category_canonical")).alias("restored"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# injection queries return; tests compare the operators with it.
+
+PLANTED_MISSING_IDENTIFIERS_SQL = f"""
+SELECT scan_id, product_id,
+       CASE WHEN {hash_sql("'ident:' || CAST(scan_id AS VARCHAR)")} % 10000 < 620 THEN NULL ELSE ticket_identifier END AS ticket_identifier,
+       scanned_at, gate
+FROM access_scan
+"""
+
+
+def _encoded_sql(ts: str, key: str) -> str:
+    t = f"strftime({ts}, '%Y-%m-%d %H:%M:%S')"
+    return f"""CASE WHEN {ts} IS NULL THEN NULL ELSE CASE (({key} % 7) + 7) % 7
+      WHEN 0 THEN {t}
+      WHEN 1 THEN strftime({ts}, '%Y-%m-%d') || chr(160) || strftime({ts}, '%H:%M:%S')
+      WHEN 2 THEN strftime({ts}, '%Y-%m-%dT%H:%M:%SZ')
+      WHEN 3 THEN strftime({ts}, '%Y-%m-%dT%H:%M:%S') || '+02:00'
+      WHEN 4 THEN strftime({ts}, '%d/%m/%Y %H:%M:%S')
+      WHEN 5 THEN strftime({ts}, '%Y-%m-%d %H:%M')
+      ELSE '0000-00-00 00:00:00' END END"""
+
+
+_CLEAN_SCANS = f"""
+src AS (SELECT row_number() OVER () AS _rid, * FROM access_scan), {clean_cte_sql("src", "scanned_at")},
+clean AS (SELECT s._rid, s.scan_id, c_best.ts AS scanned_at_clean FROM src s LEFT JOIN c_best USING (_rid))"""
+
+SCRAMBLED_SCAN_TIMES_SQL = f"""
+WITH {_CLEAN_SCANS}
+SELECT scan_id, scanned_at_clean, {_encoded_sql("scanned_at_clean", "scan_id")} AS encoded FROM clean
+"""
+
+DATETIME_ROUND_TRIP_SQL = f"""
+WITH {_CLEAN_SCANS},
+enc AS (SELECT row_number() OVER () AS _rid2, scan_id, scanned_at_clean, {_encoded_sql("scanned_at_clean", "scan_id")} AS encoded
+        FROM clean WHERE scanned_at_clean IS NOT NULL),
+e2 AS (SELECT _rid2 AS _rid, encoded FROM enc), {clean_cte_sql("e2", "encoded", "r")},
+back AS (SELECT e.scan_id, e.scanned_at_clean AS t, r_best.ts AS b FROM enc e LEFT JOIN r_best ON r_best._rid = e._rid2)
+SELECT CAST(((scan_id % 7) + 7) % 7 AS INT) AS mode, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE b = t) AS BIGINT) AS exact,
+       CAST(COUNT(*) FILTER (WHERE b <> t AND b = date_trunc('minute', t)) AS BIGINT) AS to_minute,
+       CAST(COUNT(*) FILTER (WHERE b IS NULL) AS BIGINT) AS nulled
+FROM back GROUP BY 1
+"""
+
+_CATEGORY_DRAW = hash_sql("'cat:' || CAST(ticket_line_id AS VARCHAR)") + " % 10000"
+_SPELL_DRAW = hash_sql("'spell:' || CAST(ticket_line_id AS VARCHAR)")
+
+PLANTED_LABEL_VARIANTS_SQL = f"""
+WITH c AS (
+  SELECT ticket_line_id,
+         CASE WHEN {_CATEGORY_DRAW} < 6800 THEN 'Adult' WHEN {_CATEGORY_DRAW} < 8200 THEN 'Youth'
+              WHEN {_CATEGORY_DRAW} < 9300 THEN 'Senior' ELSE 'Invitation' END AS category_canonical,
+         {_SPELL_DRAW} AS h
+  FROM ticket_line
+)
+SELECT ticket_line_id, category_canonical,
+       CASE category_canonical
+         WHEN 'Adult' THEN ['Adult', 'adult', 'ADULT', 'Volwassene', 'Volwassene ', 'Adulte'][h % 6 + 1]
+         WHEN 'Youth' THEN ['Youth', 'Jeugd', 'youth', 'Jeune'][h % 4 + 1]
+         WHEN 'Senior' THEN ['Senior', 'Senior ', 'Senioren'][h % 3 + 1]
+         ELSE ['Invitation', 'Uitnodiging', 'INVITATION', 'Invitation '][h % 4 + 1] END AS category_label
+FROM c
+"""
+
+LABEL_ROUND_TRIP_SQL = f"""
+SELECT category_canonical, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE {category_sql("category_label")} = category_canonical) AS BIGINT) AS restored
+FROM ({PLANTED_LABEL_VARIANTS_SQL}) GROUP BY category_canonical
+"""
+
+_FAN_NUMBERS = "fans AS (SELECT fan_id, row_number() OVER (ORDER BY fan_id) - 1 AS k, COUNT(*) OVER () AS n FROM fan)"
+
+SAMPLED_TRANSFERS_SQL = f"""
+WITH {_FAN_NUMBERS},
+chosen AS (
+  SELECT l.ticket_line_id, l.purchaser_fan_id, {hash_sql("'to:' || CAST(l.ticket_line_id AS VARCHAR)")} AS h
+  FROM ticket_line l JOIN product_catalogue p ON p.product_id = l.product_id
+  WHERE p.product_type = 'Match' AND {hash_sql("'move:' || CAST(l.ticket_line_id AS VARCHAR)")} % 10000 < 1100
+)
+SELECT c.ticket_line_id, CAST(NULL AS BIGINT) AS product_id, c.purchaser_fan_id AS from_fan_id, f.fan_id AS to_fan_id
+FROM chosen c JOIN fans f ON f.k = c.h % f.n
+WHERE c.purchaser_fan_id IS NULL OR f.fan_id <> c.purchaser_fan_id
+"""
+
+SAMPLED_SEAT_SHARES_SQL = f"""
+WITH {_FAN_NUMBERS},
+season AS (
+  SELECT l.ticket_line_id, l.purchaser_fan_id FROM ticket_line l JOIN product_catalogue p ON p.product_id = l.product_id
+  WHERE p.product_type = 'SeasonTicket'
+),
+k AS (SELECT CAST(floor(COUNT(*) / 20) AS BIGINT) AS k FROM season),
+pairs AS (
+  SELECT s.ticket_line_id, s.purchaser_fan_id, m.product_id,
+         {hash_sql("'lend:' || CAST(s.ticket_line_id AS VARCHAR) || ':' || CAST(m.product_id AS VARCHAR)")} AS h,
+         {hash_sql("'to:' || CAST(s.ticket_line_id AS VARCHAR) || ':' || CAST(m.product_id AS VARCHAR)")} AS h_to
+  FROM season s CROSS JOIN (SELECT product_id FROM product_catalogue WHERE product_type = 'Match') m
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY h, ticket_line_id) AS r FROM pairs)
+SELECT r.ticket_line_id, r.product_id, r.purchaser_fan_id AS from_fan_id, f.fan_id AS to_fan_id
+FROM ranked r JOIN fans f ON f.k = r.h_to % f.n
+WHERE r.r <= (SELECT k FROM k)
+"""

@@ -159,3 +159,23 @@ def estate_ingest(spark: SparkSession, source_root: str, target_root: str, suffi
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _ingest_row_sql(name: str) -> str:
+    key = KEYS.get(name)
+    required = REQUIRED.get(name, ())
+    key_nulls = f"COUNT(*) FILTER (WHERE {key} IS NULL)" if key else "0"
+    dups = (
+        f"(SELECT COUNT(*) FROM (SELECT {key} FROM {name} WHERE {key} IS NOT NULL GROUP BY {key} HAVING COUNT(*) > 1))"
+        if key
+        else "0"
+    )
+    req = f"COUNT(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in required)})" if required else "0"
+    return (
+        f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows, CAST({key_nulls} AS BIGINT) AS key_nulls, "
+        f"CAST({dups} AS BIGINT) AS duplicate_keys, CAST({req} AS BIGINT) AS required_nulls FROM {name}"
+    )
+
+
+#: Reference SQL (DuckDB, tables registered as views under their names) for the ingest report.
+ESTATE_INGEST_REPORT_SQL = "\nUNION ALL ".join(_ingest_row_sql(name) for name in ESTATE_TABLES)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from matchday.functions.rates import pct
-from matchday.operators import resolution
+from matchday.operators import audit, resolution
 from matchday.sources.estate import load_table, stream_table
 
 _TOTALS = StructType([StructField("total", LongType(), True), StructField("flagged", LongType(), True)])
@@ -113,3 +113,12 @@ def cashless_audit_stream(
         F.when(F.col("total") > 0, F.col("flagged")).alias("unattributable"),
         pct(F.col("flagged"), F.col("total"), 2).alias("pct"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): once the feed is fully
+# consumed, each stream's result equals the batch query over the whole table.
+
+SCAN_RESOLUTION_STREAM_SQL = resolution.RESOLVED_SCANS_SQL
+FIXTURE_ATTENDANCE_STREAM_SQL = resolution.FAN_FIXTURE_ATTENDANCE_SQL
+MISSING_IDENTIFIER_STREAM_SQL = audit.MISSING_IDENTIFIER_SHARE_SQL
+CASHLESS_AUDIT_STREAM_SQL = audit.MISSING_ORDER_REF_SHARE_SQL

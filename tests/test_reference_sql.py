@@ -7,8 +7,11 @@ from __future__ import annotations
 
 import pytest
 
-from matchday.operators import audit, cleaning, resolution, segments
+from matchday.operators import audit, cleaning, inject, resolution, segments
 from matchday.plans import jobs
+from matchday.plans import layer
+from matchday.sources import estate
+from matchday.streaming import feeds
 from tests.conftest import data_dir
 from tests.reference import assert_same
 
@@ -68,6 +71,22 @@ CASES = {
     "renewal_campaign_export": (jobs.renewal_campaign_export, segments.RENEWAL_CAMPAIGN_SQL),
     "credited_visits_by_others": (jobs.credited_visits_by_others, segments.CREDITED_VISITS_BY_OTHERS_SQL),
     "segment_impact_by_window_size": (jobs.segment_impact_by_window_size, segments.SEGMENT_IMPACT_BY_WINDOW_SIZE_SQL),
+    "inject_nulls": (jobs.inject_nulls, inject.PLANTED_MISSING_IDENTIFIERS_SQL),
+    "scramble_timestamps": (jobs.scramble_timestamps, inject.SCRAMBLED_SCAN_TIMES_SQL),
+    "datetime_round_trip": (jobs.datetime_round_trip, inject.DATETIME_ROUND_TRIP_SQL),
+    "inject_label_variants": (jobs.inject_label_variants, inject.PLANTED_LABEL_VARIANTS_SQL),
+    "label_round_trip": (jobs.label_round_trip, inject.LABEL_ROUND_TRIP_SQL),
+    "sample_transfers": (jobs.sample_transfers, inject.SAMPLED_TRANSFERS_SQL),
+    "sample_seat_shares": (jobs.sample_seat_shares, inject.SAMPLED_SEAT_SHARES_SQL),
+    "estate_ingest": (jobs.estate_ingest, estate.ESTATE_INGEST_REPORT_SQL),
+    "resolved_layer_build": (jobs.resolved_layer_build, layer.LAYER_ROW_COUNTS_SQL),
+    "register_layer_views": (jobs.register_layer_views, layer.LAYER_VIEW_COUNTS_SQL),
+    "layer_summary_report": (jobs.layer_summary_report, layer.LAYER_SUMMARY_REPORT_SQL),
+    "full_estate_rebuild": (jobs.full_estate_rebuild, layer.FULL_REBUILD_REPORT_SQL),
+    "scan_resolution_stream": (jobs.scan_resolution_stream, feeds.SCAN_RESOLUTION_STREAM_SQL),
+    "fixture_attendance_stream": (jobs.fixture_attendance_stream, feeds.FIXTURE_ATTENDANCE_STREAM_SQL),
+    "missing_identifier_audit_stream": (jobs.missing_identifier_audit_stream, feeds.MISSING_IDENTIFIER_STREAM_SQL),
+    "cashless_audit_stream": (jobs.cashless_audit_stream, feeds.CASHLESS_AUDIT_STREAM_SQL),
 }
 
 
