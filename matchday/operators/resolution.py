@@ -38,7 +38,14 @@ RESOLUTIONS = (
 
 def _spread(key: Column, row_id: Column) -> Column:
     """Secondary join key: 0 for rows with a key, a hash bucket for rows without one."""
-    return F.when(key.isNull(), F.pmod(F.xxhash64(row_id), F.lit(NULL_SPREAD))).otherwise(F.lit(0))
+    return F.when(key.isNull(), F.pmod(F.xxhash64(row_id), F.lit(NULL_SPREAD))).otherwise(F.lit(0).cast("long"))
+
+
+def _zero(key: Column) -> Column:
+    """The secondary join key of the ticket side: always 0, written so that the optimizer cannot
+    fold it into a filter, which would drop it from the shuffle keys and send every scan without
+    an identifier to one partition."""
+    return F.pmod(F.xxhash64(key), F.lit(1))
 
 
 def link_scans(scans: DataFrame, lines: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def link_scans(scans: DataFrame, lines: DataFrame) -> DataFrame:
         "scan_id", "product_id", "ticket_identifier", "gate", _spread(F.col("ticket_identifier"), F.col("scan_id")).alias("_salt")
     )
     lk = lines.filter(F.col("ticket_identifier").isNotNull()).select(
-        F.col("ticket_identifier").alias("_lid"), "ticket_line_id", "purchaser_fan_id", F.lit(0).alias("_lsalt")
+        F.col("ticket_identifier").alias("_lid"), "ticket_line_id", "purchaser_fan_id", _zero(F.col("ticket_identifier")).alias("_lsalt")
     )
     joined = s.join(lk, (s["ticket_identifier"] == lk["_lid"]) & (s["_salt"] == lk["_lsalt"]), "left")
     return joined.select("scan_id", "product_id", "ticket_identifier", "gate", "ticket_line_id", "purchaser_fan_id")
@@ -90,7 +97,7 @@ def entitlements(lines: DataFrame, transfers: DataFrame, with_times: bool = Fals
 
 def _attach(scans: DataFrame, lines: DataFrame, transfers: DataFrame, scan_cols: list[str], with_times: bool = False) -> DataFrame:
     s = scans.select(*scan_cols, _spread(F.col("ticket_identifier"), F.col("scan_id")).alias("_salt"))
-    e = entitlements(lines, transfers, with_times).withColumn("_esalt", F.lit(0))
+    e = entitlements(lines, transfers, with_times).withColumn("_esalt", _zero(F.col("_eid")))
     cond = (
         (s["ticket_identifier"] == e["_eid"])
         & (s["_salt"] == e["_esalt"])
