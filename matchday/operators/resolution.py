@@ -79,20 +79,22 @@ def entitlements(lines: DataFrame, transfers: DataFrame, with_times: bool = Fals
     shares = tr.filter(F.col("product_id").isNotNull()).select("ticket_line_id", *share_cols)
     # At most one entry per fixture, so the set is bounded by the number of matches.
     shared = shares.groupBy("ticket_line_id").agg(F.collect_set("share_product_id").alias("shared_products"))
-    base = (
+    # Every ticket with shares gets its share rows plus one share-less row that carries the set
+    # (only that row is tested against it); a ticket without shares gets its share-less row
+    # from the outer join below. One pass over each input.
+    marker_cols = [F.lit(None).cast("long").alias("share_product_id"), F.lit(None).cast("long").alias("share_fan_id")]
+    if with_times:
+        marker_cols.append(F.lit(None).cast("string").alias("share_at"))
+    share_side = shared.select("ticket_line_id", "shared_products", *marker_cols).unionByName(
+        shares.select("*", F.lit(None).cast("array<bigint>").alias("shared_products"))
+    )
+    return (
         lines.filter(F.col("ticket_identifier").isNotNull())
         .select(F.col("ticket_identifier").alias("_eid"), "ticket_line_id", "purchaser_fan_id")
         .join(wholes, "ticket_line_id", "left")
-        .join(shared, "ticket_line_id", "left")
-    )
-    share_rows = base.join(shares, "ticket_line_id", "inner")
-    plain_rows = base.select(
-        "*",
-        F.lit(None).cast("long").alias("share_product_id"),
-        F.lit(None).cast("long").alias("share_fan_id"),
-        *([F.lit(None).cast("string").alias("share_at")] if with_times else []),
+        .join(share_side, "ticket_line_id", "left")
+        .withColumn("_hit", F.lit(True))
     )
-    return plain_rows.unionByName(share_rows).withColumn("_hit", F.lit(True))
 
 
 def _attach(scans: DataFrame, lines: DataFrame, transfers: DataFrame, scan_cols: list[str], with_times: bool = False) -> DataFrame:
@@ -208,20 +210,20 @@ def reentry_scans(scans: DataFrame) -> DataFrame:
     )
 
 
-def fixture_attendance_summary(products: DataFrame, scans: DataFrame, resolved: DataFrame, attendance: DataFrame) -> DataFrame:
+def fixture_attendance_summary(products: DataFrame, scans: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per match: scans, scans no query can attribute, and distinct fans attributed.
 
-    Each measure is aggregated per fixture before it meets the (small) list of matches.
+    Both resolved measures come from one aggregation of the resolved rows per fixture, so the
+    resolution runs once; each measure is aggregated before it meets the (small) match list.
     """
     matches = products.filter(F.col("product_type") == "Match").select("product_id")
     delivered = scans.groupBy("product_id").agg(F.count(F.lit(1)).alias("scans"))
-    unattributable = (
-        resolved.filter(F.col("resolution").startswith("unattributable"))
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("unattributable_scans"))
+    attributed = F.when(F.col("resolution").startswith("resolved"), F.col("attendee_fan_id"))
+    measured = resolved.groupBy("product_id").agg(
+        F.count_if(F.col("resolution").startswith("unattributable")).alias("unattributable_scans"),
+        F.count_distinct(attributed).alias("attributed_fans"),
     )
-    fans = attendance.groupBy("product_id").agg(F.count("fan_id").alias("attributed_fans"))
-    out = matches.join(delivered, "product_id", "left").join(unattributable, "product_id", "left").join(fans, "product_id", "left")
+    out = matches.join(delivered, "product_id", "left").join(measured, "product_id", "left")
     return out.select(
         "product_id",
         F.coalesce("scans", F.lit(0)).cast("long").alias("scans"),

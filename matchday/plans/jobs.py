@@ -264,10 +264,7 @@ def reentry_scans(spark: SparkSession, root: str) -> DataFrame:
 
 def fixture_attendance_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per match: scans, unattributable scans and attributed fans."""
-    resolved = _resolved(spark, root)
-    return resolution.fixture_attendance_summary(
-        _t(spark, root, "product_catalogue"), _t(spark, root, "access_scan"), resolved, resolution.fan_fixture_attendance(resolved)
-    )
+    return resolution.fixture_attendance_summary(_t(spark, root, "product_catalogue"), _t(spark, root, "access_scan"), _resolved(spark, root))
 
 
 def fixture_reach_approx(spark: SparkSession, root: str) -> DataFrame:
