@@ -368,7 +368,7 @@ def credited_visits_by_others(spark: SparkSession, root: str) -> DataFrame:
 def segment_impact_by_window_size(spark: SparkSession, root: str) -> DataFrame:
     """Segment impact for every window size."""
     products = _t(spark, root, "product_catalogue")
-    holders = segments.season_holders(cleaning.clean_ticket_lines(_t(spark, root, "ticket_line"), products))
+    holders = segments.holder_tickets(cleaning.clean_ticket_lines(_t(spark, root, "ticket_line"), products))
     return segments.segment_impact_by_window_size(products, holders, _t(spark, root, "access_scan"), _attendance(spark, root))
 
 

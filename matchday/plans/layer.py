@@ -123,7 +123,7 @@ class Segments:
 def build_segments(products: DataFrame, scans: DataFrame, clean_lines: DataFrame, attendance: DataFrame, n: int = segments.WINDOW_SIZE) -> Segments:
     """Window, holders, both attendance counts and the per-holder comparison."""
     window = segments.recent_fixtures(products, n)
-    holders = segments.season_holders(clean_lines)
+    holders = segments.holder_tickets(clean_lines)
     naive = segments.naive_attendance(holders, scans, window)
     resolved = segments.resolved_attendance(holders, attendance, window)
     return Segments(window, holders, naive, resolved, segments.compare_segments(naive, resolved))
