@@ -101,18 +101,23 @@ def scrub_datetime(raw: Column | str) -> Column:
     the zero-date ``0000-00-00``. Tabs, other Unicode spaces, case and inner spaces are kept.
     """
     raw = _col(raw)
-    d = F.trim(F.translate(raw, NBSP, " "), F.lit(" "))
+    d = F.trim(F.replace(raw, F.lit(NBSP), F.lit(" ")), F.lit(" "))
     return F.when(raw.isNull() | raw.startswith(ZERO_DATE_PREFIX) | (d == ""), F.lit(None)).otherwise(d)
 
 
 def _candidates(d: Column) -> list[Column]:
-    """Text each branch would read, or NULL where its guard does not hold."""
+    """Text each branch would read, or NULL where its guard does not hold.
+
+    Guards 1 and 4 test only their separators: a candidate is used only when its text also
+    reads, and reading requires the digits the full guard asks for, so the outcome is the same
+    while most rows skip two regular expressions.
+    """
     return [
-        F.when(d.rlike(r"^\d{4}-\d{2}-\d{2} "), d),
+        F.when(F.substring(d, 11, 1) == " ", d),
         F.when(d.contains("T") & d.endswith("Z"), F.replace(F.replace(d, F.lit("T"), F.lit(" ")), F.lit("Z"), F.lit(""))),
         F.when(d.rlike(r"T.*\+"), F.replace(F.substring_index(d, "+", 1), F.lit("T"), F.lit(" "))),
         F.when(
-            d.rlike(r"^\d{2}/\d{2}/\d{4}"),
+            (F.substring(d, 3, 1) == "/") & (F.substring(d, 6, 1) == "/"),
             F.concat(
                 F.substring(d, 7, 4),
                 F.lit("-"),
@@ -148,21 +153,29 @@ def _branch_label(raw: Column, index: Column) -> Column:
     return chain.when(zero, F.lit("zero_date")).otherwise(F.lit("unparsed"))
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row, however often ``body`` refers to it."""
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def clean_datetime(raw: Column | str) -> Column:
     """Scrub, then the five-branch cascade: a zone-less TIMESTAMP_NTZ or NULL.
 
-    A single column expression, for small inputs and ad-hoc use. Over large tables prefer
-    :func:`with_clean_datetime`, which computes each intermediate once.
+    A single column expression for ad-hoc use; the scrubbed and winning texts are bound once
+    per row. Over large tables prefer :func:`with_clean_datetime`, which keeps every step in
+    generated code.
     """
-    text, _ = _first_readable(scrub_datetime(raw))
-    return F.when(text.isNotNull(), _build(text))
+
+    def from_text(t: Column) -> Column:
+        return F.when(t.isNotNull(), _build(t))
+
+    return _let(scrub_datetime(raw), lambda d: _let(_first_readable(d)[0], from_text))
 
 
 def cleaning_branch(raw: Column | str) -> Column:
     """Name of the branch that cleaned ``raw``, ``zero_date`` or ``unparsed`` (column form)."""
     raw = _col(raw)
-    _, index = _first_readable(scrub_datetime(raw))
-    return _branch_label(raw, index)
+    return _branch_label(raw, _let(scrub_datetime(raw), lambda d: _first_readable(d)[1]))
 
 
 def with_clean_datetime(df: DataFrame, raw_col: str, out_col: str, branch_col: str | None = None) -> DataFrame:
