@@ -44,6 +44,23 @@ def audit_missing_identifier_by_fixture(scans: DataFrame) -> DataFrame:
     return defect_rate_by(scans, "product_id", F.col("ticket_identifier").isNull(), "total_scans", "unattributable")
 
 
+def gate_key(gate: Column | str) -> Column:
+    """A turnstile gate as one key: outer spaces removed and ASCII letters upper-cased."""
+    gate = F.col(gate) if isinstance(gate, str) else gate
+    return F.translate(F.trim(gate, F.lit(" ")), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def audit_missing_identifier_by_gate(scans: DataFrame) -> DataFrame:
+    """D1 per turnstile gate: where barcodes fail to be captured.
+
+    Gates arrive padded or in lower case, so they are grouped on :func:`gate_key`; scans with no
+    gate form their own row. An identifier lost at capture can never be recovered downstream, so
+    this points at the readers to fix.
+    """
+    keyed = scans.select(gate_key("gate").alias("gate"), "ticket_identifier")
+    return defect_rate_by(keyed, "gate", F.col("ticket_identifier").isNull(), "total_scans", "unattributable")
+
+
 def audit_null_status(lines: DataFrame) -> DataFrame:
     """D3: share of ticket lines whose status is NULL, which a filter on status 1 hides."""
     return defect_rate(lines, F.col("status").isNull(), "total_lines", "unclassified")
@@ -240,6 +257,16 @@ SELECT product_id, CAST(COUNT(*) AS BIGINT) AS total_scans,
 FROM access_scan GROUP BY product_id
 """
 
+MISSING_IDENTIFIER_SHARE_BY_GATE_SQL = f"""
+WITH g AS (
+  SELECT translate(trim(gate, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS gate, ticket_identifier FROM access_scan
+)
+SELECT gate, CAST(COUNT(*) AS BIGINT) AS total_scans,
+       CAST(SUM(CASE WHEN ticket_identifier IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unattributable,
+       {pct_sql("SUM(CASE WHEN ticket_identifier IS NULL THEN 1 ELSE 0 END)", "COUNT(*)", 2)} AS pct
+FROM g GROUP BY gate
+"""
+
 NULL_STATUS_SHARE_SQL = f"""
 SELECT CAST(COUNT(*) AS BIGINT) AS total_lines,
        CAST(SUM(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unclassified,

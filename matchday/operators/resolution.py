@@ -162,6 +162,12 @@ def resolution_breakdown(resolved: DataFrame) -> DataFrame:
     return resolved.groupBy("resolution").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("resolution"))
 
 
+def resolution_by_fixture(resolved: DataFrame) -> DataFrame:
+    """Resolved rows per fixture and outcome: a fixture whose profile departs from the others
+    (a feed that lost barcodes, a block of lent seats) stands out before it skews a segment."""
+    return resolved.groupBy("product_id", "resolution").agg(F.count(F.lit(1)).alias("n"))
+
+
 def fan_fixture_attendance(resolved: DataFrame) -> DataFrame:
     """Distinct (fan, fixture) pairs of resolved scans with a known attendee."""
     return (
@@ -290,6 +296,11 @@ WITH resolved AS ({RESOLVED_SQL})
 SELECT resolution, CAST(COUNT(*) AS BIGINT) AS n FROM resolved GROUP BY resolution ORDER BY n DESC
 """
 
+RESOLUTION_BY_FIXTURE_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL})
+SELECT product_id, resolution, CAST(COUNT(*) AS BIGINT) AS n FROM resolved GROUP BY product_id, resolution
+"""
+
 FAN_FIXTURE_ATTENDANCE_SQL = f"""
 WITH resolved AS ({RESOLVED_SQL})
 {ATTENDANCE_SQL}

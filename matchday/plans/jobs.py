@@ -71,6 +71,11 @@ def audit_missing_identifier_by_fixture(spark: SparkSession, root: str) -> DataF
     return audit.audit_missing_identifier_by_fixture(_t(spark, root, "access_scan"))
 
 
+def audit_missing_identifier_by_gate(spark: SparkSession, root: str) -> DataFrame:
+    """D1 per turnstile gate."""
+    return audit.audit_missing_identifier_by_gate(_t(spark, root, "access_scan"))
+
+
 def audit_null_status(spark: SparkSession, root: str) -> DataFrame:
     """D3: share of ticket lines with a NULL status."""
     return audit.audit_null_status(_t(spark, root, "ticket_line"))
@@ -237,6 +242,11 @@ def resolution_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return resolution.resolution_breakdown(_resolved(spark, root))
 
 
+def resolution_by_fixture(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved rows per fixture and outcome."""
+    return resolution.resolution_by_fixture(_resolved(spark, root))
+
+
 def fan_fixture_attendance(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (fan, fixture) attendance."""
     return _attendance(spark, root)

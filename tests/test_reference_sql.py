@@ -18,6 +18,7 @@ from tests.reference import assert_same
 CASES = {
     "audit_missing_identifier": (jobs.audit_missing_identifier, audit.MISSING_IDENTIFIER_SHARE_SQL),
     "audit_missing_identifier_by_fixture": (jobs.audit_missing_identifier_by_fixture, audit.MISSING_IDENTIFIER_SHARE_BY_FIXTURE_SQL),
+    "audit_missing_identifier_by_gate": (jobs.audit_missing_identifier_by_gate, audit.MISSING_IDENTIFIER_SHARE_BY_GATE_SQL),
     "audit_null_status": (jobs.audit_null_status, audit.NULL_STATUS_SHARE_SQL),
     "audit_label_cardinality": (jobs.audit_label_cardinality, audit.LABEL_CARDINALITY_SQL),
     "audit_uncastable_dates": (jobs.audit_uncastable_dates, audit.UNCASTABLE_DATE_SHARE_SQL),
@@ -51,6 +52,7 @@ CASES = {
     "attach_overrides": (jobs.attach_overrides, resolution.SCAN_OVERRIDES_SQL),
     "resolve_scans": (jobs.resolve_scans, resolution.RESOLVED_SCANS_SQL),
     "resolution_breakdown": (jobs.resolution_breakdown, resolution.RESOLUTION_BREAKDOWN_SQL),
+    "resolution_by_fixture": (jobs.resolution_by_fixture, resolution.RESOLUTION_BY_FIXTURE_SQL),
     "fan_fixture_attendance": (jobs.fan_fixture_attendance, resolution.FAN_FIXTURE_ATTENDANCE_SQL),
     "fan_attendance_counts": (jobs.fan_attendance_counts, resolution.FAN_ATTENDANCE_COUNTS_SQL),
     "scan_fanout": (jobs.scan_fanout, resolution.SCAN_FANOUT_SQL),
