@@ -14,7 +14,7 @@ from matchday.functions.datetimes import is_castable_datetime
 from matchday.functions.rates import pct
 from matchday.functions.sqltext import DATETIME_RE2, pct_sql
 from matchday.schemas import KEYS, REQUIRED
-from matchday.sources.estate import Estate, table_profile
+from matchday.sources.estate import Estate
 
 
 def _flag_sum(cond: Column) -> Column:
@@ -142,6 +142,30 @@ def table_row_counts(estate: Estate) -> DataFrame:
     return out
 
 
+def key_violations(df: DataFrame, table_name: str, key: str, not_null: tuple[str, ...] = ()) -> DataFrame:
+    """Rows ``table_name, rule, column_name, violations`` for one table's declared constraints.
+
+    ``duplicate_key`` counts distinct non-NULL ``key`` values held by two or more rows (repeated
+    rows count); ``not_null`` counts rows where the key or a column of ``not_null`` is NULL. One
+    aggregation by key, with partial counts before the shuffle.
+    """
+    req = [F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"_null_{c}") for c in not_null]
+    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *req)
+    prof = groups.agg(
+        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("_dup"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("_key_nulls"),
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in not_null],
+    )
+    checks = [
+        F.struct(F.lit("duplicate_key").alias("rule"), F.lit(key).alias("column_name"), F.col("_dup").cast("long").alias("violations")),
+        F.struct(F.lit("not_null").alias("rule"), F.lit(key).alias("column_name"), F.col("_key_nulls").cast("long").alias("violations")),
+    ] + [
+        F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"), F.col(f"_null_{c}").cast("long").alias("violations"))
+        for c in not_null
+    ]
+    return prof.select(F.lit(table_name).alias("table_name"), F.explode(F.array(*checks)).alias("c")).select("table_name", "c.*")
+
+
 def constraint_violations(estate: Estate) -> DataFrame:
     """Declared keys and required columns that Parquet does not enforce.
 
@@ -149,24 +173,13 @@ def constraint_violations(estate: Estate) -> DataFrame:
     held by two or more rows, ``not_null`` counts rows with a NULL key or required column.
     Transfers have no key and give no rows.
     """
-    parts = []
-    for name, df in estate.tables().items():
-        key = KEYS.get(name)
-        if key is None:
-            continue
-        required = REQUIRED.get(name, ())
-        prof = table_profile(df, name)
-        checks = [F.struct(F.lit("duplicate_key").alias("rule"), F.lit(key).alias("column_name"), F.col("duplicate_keys").alias("violations"))]
-        checks.append(F.struct(F.lit("not_null").alias("rule"), F.lit(key).alias("column_name"), F.col("key_nulls").alias("violations")))
-        for c in required:
-            checks.append(
-                F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"), F.col(f"_null_{c}").alias("violations"))
-            )
-        parts.append(prof.select("table_name", F.explode(F.array(*checks)).alias("c")).select("table_name", "c.*"))
+    parts = [
+        key_violations(df, name, KEYS[name], REQUIRED.get(name, ())) for name, df in estate.tables().items() if KEYS.get(name) is not None
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("table_name", "rule", "column_name", F.col("violations").cast("long"))
+    return out
 
 
 def audit_join_key_duplicates(lines: DataFrame, transfers: DataFrame) -> DataFrame:

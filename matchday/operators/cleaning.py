@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.datetimes import ZERO_DATE_PREFIX, scrub_datetime, with_clean_datetime
-from matchday.functions.labels import canonical_category, status_label
+from matchday.functions.labels import UNMAPPED, canonical_category, status_label
 from matchday.functions.sqltext import category_sql, clean_cte_sql, scrub_sql, status_label_sql
 
 
@@ -64,14 +64,20 @@ def clean_cashless_times(cashless: DataFrame) -> DataFrame:
     return clean.select(*cols, F.col("occurred_at").alias("raw_occurred_at"), "occurred_at_clean")
 
 
-def canonicalise_labels(lines: DataFrame, col: str = "category_label", mapping: dict | None = None) -> DataFrame:
-    """``ticket_line_id``, the raw label and its ``category`` (``Unmapped`` when no synonym matches)."""
-    return lines.select("ticket_line_id", col, canonical_category(col, mapping).alias("category"))
+def canonicalise_labels(
+    lines: DataFrame,
+    col: str = "category_label",
+    mapping: dict | None = None,
+    default: str = UNMAPPED,
+    key: str = "ticket_line_id",
+) -> DataFrame:
+    """``key``, the raw label and its ``category`` (``default`` when no synonym matches)."""
+    return lines.select(key, col, canonical_category(col, mapping, default).alias("category"))
 
 
-def label_status(lines: DataFrame) -> DataFrame:
-    """``ticket_line_id``, ``status`` and ``status_label``, in which NULL is its own state."""
-    return lines.select("ticket_line_id", "status", status_label("status").alias("status_label"))
+def label_status(lines: DataFrame, col: str = "status", key: str = "ticket_line_id") -> DataFrame:
+    """``key``, the status code and ``status_label``, in which NULL is its own state."""
+    return lines.select(key, col, status_label(col).alias("status_label"))
 
 
 def clean_ticket_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

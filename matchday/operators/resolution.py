@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from matchday.functions.datetimes import with_clean_datetime
 from matchday.functions.sqltext import ATTENDANCE_SQL, RESOLVED_SQL, clean_cte_sql
 
-#: Number of shuffle keys the NULL-identifier scans are spread over.
-NULL_SPREAD = 512
+#: Number of shuffle keys the NULL-identifier scans are spread over: enough that even a few
+#: percent of a very large scan table splits into partitions of ordinary size.
+NULL_SPREAD = 8192
 
 RESOLUTIONS = (
     "unattributable_no_identifier",
