@@ -145,6 +145,10 @@ def sample_transfers(
     return out.filter(F.col("from_fan_id").isNull() | (F.col("to_fan_id") != F.col("from_fan_id")))
 
 
+#: Buckets of the 32-bit draw used to find each match's selection boundary (draw >> 16).
+_DRAW_BUCKET_SHIFT = 16
+
+
 def sample_seat_shares(
     lines: DataFrame,
     products: DataFrame,
@@ -158,11 +162,11 @@ def sample_seat_shares(
     For each match the seats with the smallest ``draw_hash(salt, line:match)`` are chosen, ties
     by smaller line id; the recipient is fan number ``draw_hash(to_salt, line:match) mod N``.
 
-    The (seat, match) candidates are generated by exploding the list of matches (a catalogue
-    dimension) onto each seat and filtered on the draw in the same stage, keeping only a
-    margin above the rate; a match whose margin holds fewer than ``k`` candidates is ranked over
-    all its seats instead, so the result is exact. The ranking then runs per match on the
-    survivors only.
+    The (seat, match) pairs come from exploding the list of matches (a catalogue dimension)
+    onto each seat. The exact top ``k`` per match is found without ranking a whole match in one
+    task: a histogram of the draws over 65,536 buckets per match (a map-side partial count)
+    gives the bucket where the running count reaches ``k``; every pair below it is chosen, and
+    only the pairs inside that boundary bucket are ranked, to take the remainder.
     """
     season = lines.join(_catalogue_ids(products, "SeasonTicket"), "product_id", "left_semi").select(
         "ticket_line_id", "purchaser_fan_id"
@@ -180,15 +184,23 @@ def sample_seat_shares(
     pairs = season.select(
         "ticket_line_id", "purchaser_fan_id", F.explode(F.array(*[F.lit(int(m)) for m in match_ids])).alias("product_id")
     ).withColumn("_h", draw_hash(salt, "ticket_line_id", "product_id"))
-    share = min(1.0, rate + 6.0 * (rate * (1.0 - rate) / s) ** 0.5 + 16.0 / s)
-    cutoff = int(share * (1 << 32)) + 1
-    kept = pairs.filter(F.col("_h") < cutoff)
-    per_match = {r["product_id"]: r["n"] for r in kept.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    short = [m for m in match_ids if per_match.get(m, 0) < k]
-    if short:
-        kept = pairs.filter((F.col("_h") < cutoff) | F.col("product_id").isin(short))
+    pairs = pairs.withColumn("_bucket", F.shiftright("_h", _DRAW_BUCKET_SHIFT))
+    histogram = pairs.groupBy("product_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy("product_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    boundary = (
+        histogram.withColumn("_cum", F.sum("_n").over(running))
+        .filter(F.col("_cum") >= k)
+        .groupBy("product_id")
+        .agg(F.min(F.struct("_bucket", (F.col("_cum") - F.col("_n")).alias("_before"))).alias("_b"))
+        .select("product_id", F.col("_b._bucket").alias("_edge"), (F.lit(k) - F.col("_b._before")).alias("_take"))
+    )
+    # One row per match: the boundary table is bounded by the catalogue.
+    placed = pairs.join(F.broadcast(boundary), "product_id", "inner")
+    below = placed.filter(F.col("_bucket") < F.col("_edge"))
+    edge = placed.filter(F.col("_bucket") == F.col("_edge"))
     order = Window.partitionBy("product_id").orderBy("_h", "ticket_line_id")
-    chosen = kept.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= k)
+    edge = edge.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= F.col("_take")).drop("_rank")
+    chosen = below.unionByName(edge)
     fan_index, n = dense_index(fans, "fan_id")
     chosen = chosen.select(
         "ticket_line_id",
