@@ -99,8 +99,12 @@ def entitlements(lines: DataFrame, transfers: DataFrame, with_times: bool = Fals
 
 
 def _attach(scans: DataFrame, lines: DataFrame, transfers: DataFrame, scan_cols: list[str], with_times: bool = False) -> DataFrame:
+    return _attach_to(scans, entitlements(lines, transfers, with_times), scan_cols)
+
+
+def _attach_to(scans: DataFrame, ent: DataFrame, scan_cols: list[str]) -> DataFrame:
     s = scans.select(*scan_cols, _spread(F.col("ticket_identifier"), F.col("scan_id")).alias("_salt"))
-    e = entitlements(lines, transfers, with_times).withColumn("_esalt", _zero(F.col("_eid")))
+    e = ent.withColumn("_esalt", _zero(F.col("_eid")))
     cond = (
         (s["ticket_identifier"] == e["_eid"])
         & (s["_salt"] == e["_esalt"])
@@ -115,6 +119,12 @@ def _attach(scans: DataFrame, lines: DataFrame, transfers: DataFrame, scan_cols:
     return s.join(e, cond, "left")
 
 
+def resolve_with(scans: DataFrame, ent: DataFrame) -> DataFrame:
+    """:func:`resolve_scans` against entitlement rows built (or stored) beforehand."""
+    j = _attach_to(scans, ent, ["scan_id", "product_id", "ticket_identifier", "gate"])
+    return _resolved_columns(j)
+
+
 def attach_overrides(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
     """Linked scans with the seat-share and whole-transfer recipients of their ticket.
 
@@ -145,7 +155,10 @@ def resolve_scans(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> D
     purchaser. Line status, unknown products, the ticket's own fixture and transfer times are
     all ignored, as at the turnstile.
     """
-    j = _attach(scans, lines, transfers, ["scan_id", "product_id", "ticket_identifier", "gate"])
+    return resolve_with(scans, entitlements(lines, transfers))
+
+
+def _resolved_columns(j: DataFrame) -> DataFrame:
     return j.select(
         "scan_id",
         "product_id",

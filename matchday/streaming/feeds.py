@@ -7,9 +7,9 @@ idempotent overwrite of the running totals for audits. Run with an ``availableNo
 the job consumes what has arrived and stops; rerun with the same checkpoint it resumes where it
 stopped, without losing or repeating rows.
 
-Ticket lines and transfers are read whole as static tables: stream-static left joins keep
-every scan, so the streamed result equals the batch resolution of the same rows whatever the
-batch sizes or arrival order.
+Ticket lines and transfers are read whole as static tables, turned once per run into stored
+entitlement rows; stream-static left joins keep every scan, so the streamed result equals the
+batch resolution of the same rows whatever the batch sizes or arrival order.
 """
 
 from __future__ import annotations
@@ -41,12 +41,24 @@ def _append_rows(df: DataFrame, out_path: str, checkpoint: str) -> None:
     _run(writer)
 
 
+def _entitlement_snapshot(spark: SparkSession, root: str, checkpoint: str, suffix: str) -> DataFrame:
+    """Build the ticket-side entitlement rows once per run and store them beside the checkpoint.
+
+    Every micro-batch then joins its scans to the stored rows instead of recomputing the
+    ticket and transfer joins; a rerun rebuilds the snapshot from the tables as they are then.
+    """
+    path = f"{checkpoint.rstrip('/')}_entitlements"
+    ent = resolution.entitlements(load_table(spark, root, "ticket_line", suffix), load_table(spark, root, "ticket_transfer", suffix))
+    ent.write.mode("overwrite").parquet(path)
+    return spark.read.schema(ent.schema).parquet(path)
+
+
 def scan_resolution_stream(
     spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
     """Resolve scans as the feed delivers them, appending resolved rows to ``out_path``."""
     scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger)
-    resolved = resolution.resolve_scans(scans, load_table(spark, root, "ticket_line", suffix), load_table(spark, root, "ticket_transfer", suffix))
+    resolved = resolution.resolve_with(scans, _entitlement_snapshot(spark, root, checkpoint, suffix))
     _append_rows(resolved, out_path, checkpoint)
     return spark.read.schema(resolved.schema).parquet(out_path)
 
@@ -60,7 +72,7 @@ def fixture_attendance_stream(
     the output itself.
     """
     scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger)
-    resolved = resolution.resolve_scans(scans, load_table(spark, root, "ticket_line", suffix), load_table(spark, root, "ticket_transfer", suffix))
+    resolved = resolution.resolve_with(scans, _entitlement_snapshot(spark, root, checkpoint, suffix))
     pairs = (
         resolved.filter(F.col("resolution").startswith("resolved") & F.col("attendee_fan_id").isNotNull())
         .select(F.col("attendee_fan_id").alias("fan_id"), "product_id")
