@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchday.functions.sqltext import ATTENDANCE_SQL, RESOLVED_SQL
 from matchday.operators import audit, cleaning, resolution, segments
-from matchday.sources.estate import Estate, estate_ingest, load_estate
+from matchday.sources.estate import Estate, estate_ingest, load_estate, write_tables
 
 #: Names under which :func:`register_layer_views` publishes the layer for SQL.
 VIEW_NAMES = ("v_transaction_clean", "v_ticket_line_clean", "v_scan_resolved", "v_fan_fixture_attendance")
@@ -56,16 +56,13 @@ def write_layer(estate: Estate, path: str) -> Layer:
     spark = estate.access_scan.sparkSession
     root = path.rstrip("/")
     lazy = build_layer(estate)
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
-    payments = put("transaction_clean", lazy.transaction_clean)
-    lines = put("ticket_line_clean", lazy.ticket_line_clean)
-    resolved = put("scan_resolved", lazy.scan_resolved)
-    attendance = put("fan_fixture_attendance", resolution.fan_fixture_attendance(resolved))
-    return Layer(payments, lines, resolved, attendance)
+    written = write_tables(
+        {"transaction_clean": lazy.transaction_clean, "ticket_line_clean": lazy.ticket_line_clean, "scan_resolved": lazy.scan_resolved},
+        root,
+    )
+    resolved = spark.read.parquet(written["scan_resolved"])
+    written.update(write_tables({"fan_fixture_attendance": resolution.fan_fixture_attendance(resolved)}, root))
+    return Layer(*(spark.read.parquet(written[name]) for name in LAYER_TABLES))
 
 
 def layer_row_counts(layer: Layer) -> DataFrame:

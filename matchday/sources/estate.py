@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ __all__ = [
     "stream_table",
     "table_path",
     "write_estate",
+    "write_tables",
 ]
 
 
@@ -73,6 +75,30 @@ def load_estate(spark: SparkSession, root: str, suffix: str = ".parquet") -> Est
     return Estate(**{name: load_table(spark, root, name, suffix) for name in ESTATE_TABLES})
 
 
+def write_tables(tables: dict[str, DataFrame], path: str, mode: str = "overwrite", partition_by: dict[str, list[str]] | None = None) -> dict[str, str]:
+    """Write each DataFrame to ``path/<name>`` as Parquet; independent writes run as concurrent jobs.
+
+    Each table is its own Spark job; submitting them together lets small tables share the
+    cluster instead of queueing one behind another. Returns the written paths by name.
+    """
+    root = path.rstrip("/")
+
+    def put(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        name, df = item
+        target = f"{root}/{name}"
+        writer = df.write.mode(mode)
+        cols = (partition_by or {}).get(name)
+        if cols:
+            writer = writer.partitionBy(*cols)
+        writer.parquet(target)
+        return name, target
+
+    if len(tables) <= 1:
+        return dict(put(item) for item in tables.items())
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        return dict(pool.map(put, tables.items()))
+
+
 def write_estate(
     tables: Estate | dict[str, DataFrame],
     path: str,
@@ -85,16 +111,7 @@ def write_estate(
     scans and cashless rows so that fixture filters prune whole folders.
     """
     tables = tables.tables() if isinstance(tables, Estate) else dict(tables)
-    written = {}
-    for name, df in tables.items():
-        target = f"{path.rstrip('/')}/{name}"
-        writer = df.write.mode(mode)
-        cols = (partition_by or {}).get(name)
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(target)
-        written[name] = target
-    return written
+    return write_tables(tables, path, mode, partition_by)
 
 
 def table_profile(df: DataFrame, name: str) -> DataFrame:
