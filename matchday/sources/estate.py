@@ -115,43 +115,36 @@ def write_estate(
 
 
 def table_profile(df: DataFrame, name: str) -> DataFrame:
-    """One row for table ``name``: rows, key_nulls, duplicate_keys and NULLs per required column.
+    """One row for table ``name``: ``table_name, rows, key_nulls, duplicate_keys, required_nulls``.
 
-    Grouping on the key gives both key checks in one shuffle with map-side partial counts;
-    the required-column NULLs ride along as per-group sums.
+    Grouping on the declared key gives both key checks in one shuffle with map-side partial
+    counts; rows with a NULL required column ride along as a per-group sum. A table without a
+    key is counted without a shuffle and reports 0 for the key checks.
     """
     key = KEYS.get(name)
     required = REQUIRED.get(name, ())
-    req_nulls = [F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"_null_{c}") for c in required]
-    if required:
-        any_null = F.col(required[0]).isNull()
-        for c in required[1:]:
-            any_null = any_null | F.col(c).isNull()
-        req_nulls.append(F.sum(F.when(any_null, 1).otherwise(0)).alias("_null_any"))
-    required = tuple(required) + (("any",) if required else ())
+    missing = F.lit(False)
+    for c in required:
+        missing = missing | F.col(c).isNull()
     if key is None:
-        prof = df.agg(F.count(F.lit(1)).alias("rows"), *req_nulls)
-        prof = prof.select(
+        prof = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("required_nulls"))
+        return prof.select(
             F.lit(name).alias("table_name"),
-            F.col("rows"),
+            F.col("rows").cast("long"),
             F.lit(0).cast("long").alias("key_nulls"),
             F.lit(0).cast("long").alias("duplicate_keys"),
-            *[F.coalesce(F.col(f"_null_{c}"), F.lit(0)).cast("long").alias(f"_null_{c}") for c in required],
+            F.col("required_nulls").cast("long"),
         )
-        return prof
-    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *req_nulls)
+    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(missing).alias("_missing"))
     prof = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("key_nulls"),
         F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("duplicate_keys"),
-        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in required],
+        F.coalesce(F.sum("_missing"), F.lit(0)).alias("required_nulls"),
     )
     return prof.select(
         F.lit(name).alias("table_name"),
-        F.col("rows").cast("long"),
-        F.col("key_nulls").cast("long"),
-        F.col("duplicate_keys").cast("long"),
-        *[F.col(f"_null_{c}").cast("long").alias(f"_null_{c}") for c in required],
+        *[F.col(c).cast("long") for c in ("rows", "key_nulls", "duplicate_keys", "required_nulls")],
     )
 
 
@@ -164,14 +157,7 @@ def estate_ingest(spark: SparkSession, source_root: str, target_root: str, suffi
     required_nulls``, computed over the written tables.
     """
     written = write_estate(load_estate(spark, source_root, suffix), target_root)
-    parts = []
-    for name in ESTATE_TABLES:
-        df = spark.read.schema(SCHEMAS[name]).parquet(written[name])
-        prof = table_profile(df, name)
-        req_total = F.col("_null_any") if REQUIRED.get(name) else F.lit(0).cast("long")
-        parts.append(
-            prof.select("table_name", "rows", "key_nulls", "duplicate_keys", req_total.cast("long").alias("required_nulls"))
-        )
+    parts = [table_profile(spark.read.schema(SCHEMAS[name]).parquet(written[name]), name) for name in ESTATE_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
