@@ -17,19 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 _CONF = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (a Connect client)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, without a trailing slash."""
+    sc = _context(spark)
     folder = spark.conf.get(_CONF, None)
+    if not folder and sc is not None:
+        folder = sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        master = spark.sparkContext.master or ""
+        master = (sc.master if sc is not None else spark.conf.get("spark.master", "")) or ""
         if not master.startswith("local"):
             raise RuntimeError(f"set {_CONF} to a folder shared by the cluster before running this job")
         folder = tempfile.mkdtemp(prefix="matchday-")
         spark.conf.set(_CONF, folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
