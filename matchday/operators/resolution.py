@@ -196,6 +196,20 @@ def fan_attendance_counts(attendance: DataFrame) -> DataFrame:
     return attendance.groupBy("fan_id").agg(F.count("product_id").alias("fixtures_attended"))
 
 
+def attendance_by_ticket_source(resolved: DataFrame) -> DataFrame:
+    """Per attending fan: distinct fixtures attended on their own tickets and on others'.
+
+    A fan who only ever comes in on lent seats or transferred tickets has no purchase in the
+    ticketing system; resolution is what makes them visible. NULL fixtures are not counted.
+    """
+    attended = resolved.filter(F.col("resolution").startswith("resolved") & F.col("attendee_fan_id").isNotNull())
+    own = F.coalesce(F.col("attendee_fan_id") == F.col("purchaser_fan_id"), F.lit(False))
+    return attended.groupBy(F.col("attendee_fan_id").alias("fan_id")).agg(
+        F.count_distinct(F.when(own, F.col("product_id"))).alias("own_ticket_fixtures"),
+        F.count_distinct(F.when(~own, F.col("product_id"))).alias("others_ticket_fixtures"),
+    )
+
+
 def scan_fanout(scans: DataFrame, resolved: DataFrame) -> DataFrame:
     """Scans that resolution turns into more rows than were delivered.
 
@@ -325,6 +339,16 @@ WITH resolved AS ({RESOLVED_SQL}), attendance AS ({ATTENDANCE_SQL})
 SELECT fan_id, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS fixtures_attended FROM attendance GROUP BY fan_id
 """
 
+ATTENDANCE_BY_TICKET_SOURCE_SQL = f"""
+WITH resolved AS ({RESOLVED_SQL})
+SELECT attendee_fan_id AS fan_id,
+       CAST(COUNT(DISTINCT CASE WHEN attendee_fan_id = purchaser_fan_id THEN product_id END) AS BIGINT) AS own_ticket_fixtures,
+       CAST(COUNT(DISTINCT CASE WHEN purchaser_fan_id IS NULL OR attendee_fan_id <> purchaser_fan_id THEN product_id END) AS BIGINT)
+         AS others_ticket_fixtures
+FROM resolved WHERE resolution LIKE 'resolved%' AND attendee_fan_id IS NOT NULL
+GROUP BY attendee_fan_id
+"""
+
 SCAN_FANOUT_SQL = f"""
 WITH resolved AS ({RESOLVED_SQL}),
 a AS (SELECT scan_id, COUNT(*) AS scan_rows FROM access_scan GROUP BY scan_id),

@@ -257,6 +257,11 @@ def fan_attendance_counts(spark: SparkSession, root: str) -> DataFrame:
     return resolution.fan_attendance_counts(_attendance(spark, root))
 
 
+def attendance_by_ticket_source(spark: SparkSession, root: str) -> DataFrame:
+    """Per attending fan, fixtures on own tickets and on tickets bought by others."""
+    return resolution.attendance_by_ticket_source(_resolved(spark, root))
+
+
 def scan_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Scans that resolution multiplies."""
     return resolution.scan_fanout(_t(spark, root, "access_scan"), _resolved(spark, root))

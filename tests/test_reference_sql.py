@@ -55,6 +55,7 @@ CASES = {
     "resolution_by_fixture": (jobs.resolution_by_fixture, resolution.RESOLUTION_BY_FIXTURE_SQL),
     "fan_fixture_attendance": (jobs.fan_fixture_attendance, resolution.FAN_FIXTURE_ATTENDANCE_SQL),
     "fan_attendance_counts": (jobs.fan_attendance_counts, resolution.FAN_ATTENDANCE_COUNTS_SQL),
+    "attendance_by_ticket_source": (jobs.attendance_by_ticket_source, resolution.ATTENDANCE_BY_TICKET_SOURCE_SQL),
     "scan_fanout": (jobs.scan_fanout, resolution.SCAN_FANOUT_SQL),
     "share_transfer_conflicts": (jobs.share_transfer_conflicts, resolution.SHARE_TRANSFER_CONFLICTS_SQL),
     "reentry_scans": (jobs.reentry_scans, resolution.REENTRY_SCANS_SQL),
