@@ -35,12 +35,12 @@ def defect_rate_by(df: DataFrame, key: str, defect: Column, total_name: str, def
 
 
 def audit_missing_identifier(scans: DataFrame) -> DataFrame:
-    """D1: share of turnstile scans with a NULL ticket identifier (an empty string is not NULL)."""
+    """Share of turnstile scans with a NULL ticket identifier (an empty string is not NULL)."""
     return defect_rate(scans, F.col("ticket_identifier").isNull(), "total_scans", "unattributable")
 
 
 def audit_missing_identifier_by_fixture(scans: DataFrame) -> DataFrame:
-    """D1 per fixture (``product_id``, NULL its own row)."""
+    """Missing identifiers per fixture (``product_id``, NULL its own row)."""
     return defect_rate_by(scans, "product_id", F.col("ticket_identifier").isNull(), "total_scans", "unattributable")
 
 
@@ -51,7 +51,7 @@ def gate_key(gate: Column | str) -> Column:
 
 
 def audit_missing_identifier_by_gate(scans: DataFrame) -> DataFrame:
-    """D1 per turnstile gate: where barcodes fail to be captured.
+    """Missing identifiers per turnstile gate: where barcodes fail to be captured.
 
     Gates arrive padded or in lower case, so they are grouped on :func:`gate_key`; scans with no
     gate form their own row. An identifier lost at capture can never be recovered downstream, so
@@ -62,12 +62,12 @@ def audit_missing_identifier_by_gate(scans: DataFrame) -> DataFrame:
 
 
 def audit_null_status(lines: DataFrame) -> DataFrame:
-    """D3: share of ticket lines whose status is NULL, which a filter on status 1 hides."""
+    """Share of ticket lines whose status is NULL, which a filter on status 1 hides."""
     return defect_rate(lines, F.col("status").isNull(), "total_lines", "unclassified")
 
 
 def audit_label_cardinality(lines: DataFrame) -> DataFrame:
-    """D4: distinct raw labels against distinct true categories, compared exactly."""
+    """Distinct raw labels against distinct true categories, compared exactly."""
     return lines.agg(
         F.count_distinct("category_label").alias("labels_in_data"),
         F.count_distinct("category_canonical").alias("actual_categories"),
@@ -83,22 +83,22 @@ def label_cardinality_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def audit_uncastable_dates(payments: DataFrame) -> DataFrame:
-    """D5: share of payment dates that a plain date cast rejects (NULL and blanks included)."""
+    """Share of payment dates that a plain date cast rejects (NULL and blanks included)."""
     return defect_rate(payments, ~is_castable_datetime("payment_date"), "total_transactions", "uncastable")
 
 
 def audit_missing_order_ref(cashless: DataFrame) -> DataFrame:
-    """D7: share of cashless rows with no order reference back to a fan."""
+    """Share of cashless rows with no order reference back to a fan."""
     return defect_rate(cashless, F.col("order_reference").isNull(), "total_rows", "unattributable")
 
 
 def audit_missing_order_ref_by_fixture(cashless: DataFrame) -> DataFrame:
-    """D7 per fixture (``product_id``, NULL its own row)."""
+    """Missing order references per fixture (``product_id``, NULL its own row)."""
     return defect_rate_by(cashless, "product_id", F.col("order_reference").isNull(), "total_rows", "unattributable")
 
 
 def audit_catalogue_mix(products: DataFrame) -> DataFrame:
-    """D6: catalogue products per product type, largest first."""
+    """Catalogue products per product type, largest first."""
     return (
         products.groupBy("product_type")
         .agg(F.count(F.lit(1)).alias("products"))
@@ -107,7 +107,7 @@ def audit_catalogue_mix(products: DataFrame) -> DataFrame:
 
 
 def audit_transfer_kinds(transfers: DataFrame) -> DataFrame:
-    """D2 and D2b: whole-ticket transfers (NULL product) against single-fixture seat shares."""
+    """Whole-ticket transfers (NULL product) against single-fixture seat shares."""
     return transfers.agg(
         _flag_sum(F.col("product_id").isNull()).alias("whole_ticket_transfers"),
         _flag_sum(F.col("product_id").isNotNull()).alias("single_fixture_seat_shares"),

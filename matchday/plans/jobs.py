@@ -62,57 +62,57 @@ def estate_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_missing_identifier(spark: SparkSession, root: str) -> DataFrame:
-    """D1: share of scans without a ticket identifier."""
+    """Share of scans without a ticket identifier."""
     return audit.audit_missing_identifier(_t(spark, root, "access_scan"))
 
 
 def audit_missing_identifier_by_fixture(spark: SparkSession, root: str) -> DataFrame:
-    """D1 per fixture."""
+    """Share of scans without a ticket identifier, per fixture."""
     return audit.audit_missing_identifier_by_fixture(_t(spark, root, "access_scan"))
 
 
 def audit_missing_identifier_by_gate(spark: SparkSession, root: str) -> DataFrame:
-    """D1 per turnstile gate."""
+    """Share of scans without a ticket identifier, per turnstile gate."""
     return audit.audit_missing_identifier_by_gate(_t(spark, root, "access_scan"))
 
 
 def audit_null_status(spark: SparkSession, root: str) -> DataFrame:
-    """D3: share of ticket lines with a NULL status."""
+    """Share of ticket lines with a NULL status."""
     return audit.audit_null_status(_t(spark, root, "ticket_line"))
 
 
 def audit_label_cardinality(spark: SparkSession, root: str) -> DataFrame:
-    """D4: distinct raw labels against distinct true categories."""
+    """Distinct raw labels against distinct true categories."""
     return audit.audit_label_cardinality(_t(spark, root, "ticket_line"))
 
 
 def label_cardinality_approx(spark: SparkSession, root: str) -> DataFrame:
-    """D4 estimated with HyperLogLog++."""
+    """Distinct raw labels and true categories, estimated with HyperLogLog++."""
     return audit.label_cardinality_approx(_t(spark, root, "ticket_line"))
 
 
 def audit_uncastable_dates(spark: SparkSession, root: str) -> DataFrame:
-    """D5: share of payment dates a plain date cast rejects."""
+    """Share of payment dates a plain date cast rejects."""
     return audit.audit_uncastable_dates(_t(spark, root, "ticket_payment"))
 
 
 def audit_missing_order_ref(spark: SparkSession, root: str) -> DataFrame:
-    """D7: share of cashless rows without an order reference."""
+    """Share of cashless rows without an order reference."""
     return audit.audit_missing_order_ref(_t(spark, root, "cashless_transaction"))
 
 
 def audit_missing_order_ref_by_fixture(spark: SparkSession, root: str) -> DataFrame:
-    """D7 per fixture."""
+    """Share of cashless rows without an order reference, per fixture."""
     return audit.audit_missing_order_ref_by_fixture(_t(spark, root, "cashless_transaction"))
 
 
 def audit_catalogue_mix(spark: SparkSession, root: str) -> DataFrame:
-    """D6: catalogue products per type."""
+    """Catalogue products per type."""
     return audit.audit_catalogue_mix(_t(spark, root, "product_catalogue"))
 
 
 def audit_transfer_kinds(spark: SparkSession, root: str) -> DataFrame:
-    """D2, D2b: whole-ticket transfers against seat shares."""
+    """Whole-ticket transfers against one-fixture seat shares."""
     return audit.audit_transfer_kinds(_t(spark, root, "ticket_transfer"))
 
 

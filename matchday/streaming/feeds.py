@@ -25,13 +25,10 @@ from matchday.sources.estate import load_table, stream_table
 _TOTALS = StructType([StructField("total", LongType(), True), StructField("flagged", LongType(), True)])
 
 
-def _run(writer, available_now: bool = True, timeout_s: float | None = None) -> None:
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
-    if timeout_s is None:
-        query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_s)
-        query.stop()
+def _run(writer) -> None:
+    """Consume everything that has arrived, then stop; raise what the query raised."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
