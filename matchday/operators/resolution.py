@@ -28,6 +28,9 @@ from matchday.functions.sqltext import ATTENDANCE_SQL, RESOLVED_SQL, clean_cte_s
 #: percent of a very large scan table splits into partitions of ordinary size.
 NULL_SPREAD = 8192
 
+#: Rows per barcode above which the barcode's entitlement rows are split across buckets.
+HOT_KEY_ROWS = 100_000
+
 RESOLUTIONS = (
     "unattributable_no_identifier",
     "unattributable_orphan_identifier",
@@ -98,31 +101,75 @@ def entitlements(lines: DataFrame, transfers: DataFrame, with_times: bool = Fals
     )
 
 
-def _attach(scans: DataFrame, lines: DataFrame, transfers: DataFrame, scan_cols: list[str], with_times: bool = False) -> DataFrame:
-    return _attach_to(scans, entitlements(lines, transfers, with_times), scan_cols)
+def hot_barcodes(df: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
+    """Barcodes held by more than ``hot_rows`` rows of ``df``, with the bucket count to split them.
+
+    ``(_hot_id, _buckets)`` with ``_buckets = ceil(rows / hot_rows)``. At most
+    ``rows / hot_rows`` barcodes qualify, which bounds the table that is broadcast.
+    """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    return (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") > hot_rows)
+        .select(F.col(key).alias("_hot_id"), F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("long").alias("_buckets"))
+    )
+
+
+def _attach(
+    scans: DataFrame, lines: DataFrame, transfers: DataFrame, scan_cols: list[str], with_times: bool = False, hot_rows: int | None = None
+) -> DataFrame:
+    # Hot barcodes are counted on the ticket lines: a cheap aggregation of one table, instead of
+    # a second build of the entitlement rows.
+    hot = hot_barcodes(lines, "ticket_identifier", hot_rows)
+    return _attach_to(scans, entitlements(lines, transfers, with_times), scan_cols, hot)
 
 
-def _attach_to(scans: DataFrame, ent: DataFrame, scan_cols: list[str]) -> DataFrame:
-    s = scans.select(*scan_cols, _spread(F.col("ticket_identifier"), F.col("scan_id")).alias("_salt"))
-    e = ent.withColumn("_esalt", _zero(F.col("_eid")))
+def _attach_to(scans: DataFrame, ent: DataFrame, scan_cols: list[str], hot: DataFrame) -> DataFrame:
+    """Left-join scans to entitlement rows on the barcode, choosing the share for the fixture.
+
+    Barcodes listed in ``hot`` (see :func:`hot_barcodes`) are split: their entitlement rows are
+    spread over the barcode's buckets by ticket line, and each of their scans is copied once
+    per bucket, so no task receives all rows of one barcode. Such a barcode has rows for at
+    least one line, and every line of it matches a scan through its share or share-less rows,
+    so dropping the copies that found nothing loses no scan and adds none. Scans without a
+    barcode keep their spread salt.
+    """
+    marked = scans.select(*scan_cols).join(F.broadcast(hot), F.col("ticket_identifier") == F.col("_hot_id"), "left")
+    salts = F.when(F.col("_hot_id").isNull(), F.array(_spread(F.col("ticket_identifier"), F.col("scan_id")))).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1)
+    )
+    s = marked.select(*scan_cols, "_hot_id", F.explode(salts).alias("_salt"))
+    e = ent.join(F.broadcast(hot), F.col("_eid") == F.col("_hot_id"), "left").select(
+        *ent.columns,
+        F.when(F.col("_hot_id").isNotNull(), F.pmod(F.xxhash64("ticket_line_id"), F.col("_buckets")))
+        .otherwise(_zero(F.col("_eid")))
+        .alias("_esalt"),
+    )
+    # Column names on the two sides are distinct, so plain names are unambiguous even where the
+    # hot-barcode table is derived from the entitlement rows themselves.
+    c = F.col
     cond = (
-        (s["ticket_identifier"] == e["_eid"])
-        & (s["_salt"] == e["_esalt"])
+        (c("ticket_identifier") == c("_eid"))
+        & (c("_salt") == c("_esalt"))
         & (
-            (e["share_product_id"] == s["product_id"])
-            | (
-                e["share_product_id"].isNull()
-                & ~F.coalesce(F.array_contains(e["shared_products"], s["product_id"]), F.lit(False))
-            )
+            (c("share_product_id") == c("product_id"))
+            | (c("share_product_id").isNull() & ~F.coalesce(F.array_contains(c("shared_products"), c("product_id")), F.lit(False)))
         )
     )
-    return s.join(e, cond, "left")
+    # A copy of a hot scan meets only the lines in its bucket; copies in buckets without any of
+    # its lines find nothing and are dropped, the scan itself always matches in some bucket.
+    return s.join(e, cond, "left").filter(c("_hot_id").isNull() | c("_hit").isNotNull())
+
 
+def resolve_with(scans: DataFrame, ent: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """:func:`resolve_scans` against entitlement rows built (or stored) beforehand.
 
-def resolve_with(scans: DataFrame, ent: DataFrame) -> DataFrame:
-    """:func:`resolve_scans` against entitlement rows built (or stored) beforehand."""
-    j = _attach_to(scans, ent, ["scan_id", "product_id", "ticket_identifier", "gate"])
-    return _resolved_columns(j)
+    Hot barcodes are counted on the entitlement rows themselves, which suits a stored snapshot.
+    """
+    cols = ["scan_id", "product_id", "ticket_identifier", "gate"]
+    return _resolved_columns(_attach_to(scans, ent, cols, hot_barcodes(ent, "_eid", hot_rows)))
 
 
 def attach_overrides(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -148,14 +195,15 @@ def _resolution(ident: Column, hit: Column) -> Column:
     )
 
 
-def resolve_scans(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
+def resolve_scans(scans: DataFrame, lines: DataFrame, transfers: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Every scan resolved to its attendee, with one of five outcomes.
 
     ``attendee_fan_id`` is the first non-NULL of share recipient, whole-transfer recipient and
     purchaser. Line status, unknown products, the ticket's own fixture and transfer times are
     all ignored, as at the turnstile.
     """
-    return resolve_with(scans, entitlements(lines, transfers))
+    cols = ["scan_id", "product_id", "ticket_identifier", "gate"]
+    return _resolved_columns(_attach(scans, lines, transfers, cols, hot_rows=hot_rows))
 
 
 def _resolved_columns(j: DataFrame) -> DataFrame:

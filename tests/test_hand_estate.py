@@ -186,6 +186,21 @@ def test_no_holders(spark):
     assert tuple(segments.segment_impact(seg.compared).collect()[0]) == (None, None, None, None)
 
 
+def test_hot_barcodes_split_without_changing_results(spark):
+    e = _estate(spark, transfers=TRANSFERS + [(6, None, 5, 9, "2025-09-21 10:00:00")], scans=SCANS + [(13, 50, "e6"), (14, 40, "s4")])
+    # A reissued ticket repeats barcode s4 on a second line, which makes s4 a hot barcode below.
+    reissue = spark.createDataFrame([(8, 8, 500, "SeasonTicket", 1, 3, 420.0, 4, "Senior", "Senior", "s4")], e.ticket_line.schema)
+    lines = e.ticket_line.unionByName(reissue)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+    plain = rows(resolution.resolve_scans(e.access_scan, lines, e.ticket_transfer))
+    split = rows(resolution.resolve_scans(e.access_scan, lines, e.ticket_transfer, hot_rows=1))
+    assert plain == split
+    assert len(split) == 19
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_partitioning_does_not_change_results(spark, parts):
     e = _estate(spark)

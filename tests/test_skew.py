@@ -55,6 +55,14 @@ def skewed_root(spark, tmp_path_factory):
     return dst
 
 
+def test_hot_barcode_split_matches_reference_sql(spark, skewed_root):
+    root = skewed_root
+    resolved = resolution.resolve_scans(
+        load_table(spark, root, "access_scan"), load_table(spark, root, "ticket_line"), load_table(spark, root, "ticket_transfer"), hot_rows=1
+    )
+    assert_same(resolved, Path(root), resolution.RESOLVED_SCANS_SQL)
+
+
 @pytest.mark.parametrize(
     "name, sql",
     [
