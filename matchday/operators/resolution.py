@@ -52,16 +52,41 @@ def _zero(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(1))
 
 
-def link_scans(scans: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each scan with every ticket line of exactly its identifier; unmatched scans kept with NULLs."""
-    s = scans.select(
-        "scan_id", "product_id", "ticket_identifier", "gate", _spread(F.col("ticket_identifier"), F.col("scan_id")).alias("_salt")
+def _salted_scans(scans: DataFrame, scan_cols: list[str], hot: DataFrame) -> DataFrame:
+    """Scans with their join salt: one spread bucket if cold, one copy per bucket if hot."""
+    marked = scans.select(*scan_cols).join(F.broadcast(hot), F.col("ticket_identifier") == F.col("_hot_id"), "left")
+    salts = F.when(F.col("_hot_id").isNull(), F.array(_spread(F.col("ticket_identifier"), F.col("scan_id")))).otherwise(
+        F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1)
+    )
+    return marked.select(*scan_cols, "_hot_id", F.explode(salts).alias("_salt"))
+
+
+def _salted_side(df: DataFrame, key: str, hot: DataFrame, salt_name: str) -> DataFrame:
+    """Ticket-side rows with their join salt: the line's bucket for hot barcodes, else 0."""
+    return df.join(F.broadcast(hot), F.col(key) == F.col("_hot_id"), "left").select(
+        *df.columns,
+        F.when(F.col("_hot_id").isNotNull(), F.pmod(F.xxhash64("ticket_line_id"), F.col("_buckets")))
+        .otherwise(_zero(F.col(key)))
+        .alias(salt_name),
     )
+
+
+def link_scans(scans: DataFrame, lines: DataFrame, hot_rows: int | None = None) -> DataFrame:
+    """Each scan with every ticket line of exactly its identifier; unmatched scans kept with NULLs.
+
+    Barcodes held by more than ``hot_rows`` lines are split across buckets as in
+    :func:`resolve_scans`.
+    """
+    cols = ["scan_id", "product_id", "ticket_identifier", "gate"]
+    hot = hot_barcodes(lines, "ticket_identifier", hot_rows)
     lk = lines.filter(F.col("ticket_identifier").isNotNull()).select(
-        F.col("ticket_identifier").alias("_lid"), "ticket_line_id", "purchaser_fan_id", _zero(F.col("ticket_identifier")).alias("_lsalt")
+        F.col("ticket_identifier").alias("_lid"), "ticket_line_id", "purchaser_fan_id"
     )
-    joined = s.join(lk, (s["ticket_identifier"] == lk["_lid"]) & (s["_salt"] == lk["_lsalt"]), "left")
-    return joined.select("scan_id", "product_id", "ticket_identifier", "gate", "ticket_line_id", "purchaser_fan_id")
+    lk = _salted_side(lk, "_lid", hot, "_lsalt")
+    c = F.col
+    joined = _salted_scans(scans, cols, hot).join(lk, (c("ticket_identifier") == c("_lid")) & (c("_salt") == c("_lsalt")), "left")
+    joined = joined.filter(c("_hot_id").isNull() | c("_lid").isNotNull())
+    return joined.select(*cols, "ticket_line_id", "purchaser_fan_id")
 
 
 def entitlements(lines: DataFrame, transfers: DataFrame, with_times: bool = False) -> DataFrame:
@@ -136,17 +161,8 @@ def _attach_to(scans: DataFrame, ent: DataFrame, scan_cols: list[str], hot: Data
     so dropping the copies that found nothing loses no scan and adds none. Scans without a
     barcode keep their spread salt.
     """
-    marked = scans.select(*scan_cols).join(F.broadcast(hot), F.col("ticket_identifier") == F.col("_hot_id"), "left")
-    salts = F.when(F.col("_hot_id").isNull(), F.array(_spread(F.col("ticket_identifier"), F.col("scan_id")))).otherwise(
-        F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1)
-    )
-    s = marked.select(*scan_cols, "_hot_id", F.explode(salts).alias("_salt"))
-    e = ent.join(F.broadcast(hot), F.col("_eid") == F.col("_hot_id"), "left").select(
-        *ent.columns,
-        F.when(F.col("_hot_id").isNotNull(), F.pmod(F.xxhash64("ticket_line_id"), F.col("_buckets")))
-        .otherwise(_zero(F.col("_eid")))
-        .alias("_esalt"),
-    )
+    s = _salted_scans(scans, scan_cols, hot)
+    e = _salted_side(ent, "_eid", hot, "_esalt")
     # Column names on the two sides are distinct, so plain names are unambiguous even where the
     # hot-barcode table is derived from the entitlement rows themselves.
     c = F.col

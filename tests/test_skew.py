@@ -61,6 +61,8 @@ def test_hot_barcode_split_matches_reference_sql(spark, skewed_root):
         load_table(spark, root, "access_scan"), load_table(spark, root, "ticket_line"), load_table(spark, root, "ticket_transfer"), hot_rows=1
     )
     assert_same(resolved, Path(root), resolution.RESOLVED_SCANS_SQL)
+    linked = resolution.link_scans(load_table(spark, root, "access_scan"), load_table(spark, root, "ticket_line"), hot_rows=1)
+    assert_same(linked, Path(root), resolution.LINKED_SCANS_SQL)
 
 
 @pytest.mark.parametrize(
