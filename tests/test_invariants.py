@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchday.operators import cleaning, inject, resolution
+from matchday.plans import jobs
 from matchday.sources.estate import load_estate
 from tests.conftest import data_dir
 
@@ -56,3 +57,19 @@ def test_attendance_ignores_redelivered_copies(estate):
     a = {tuple(r) for r in resolution.fan_fixture_attendance(resolved).collect()}
     b = {tuple(r) for r in resolution.fan_fixture_attendance(once).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize(
+    "name", ["clean_transactions", "audit_uncastable_dates", "segment_impact_report", "datetime_round_trip", "sample_transfers"]
+)
+def test_results_do_not_depend_on_ansi_mode(spark, name):
+    root = str(data_dir() / "odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    results = {}
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results[mode] = sorted((tuple(r) for r in getattr(jobs, name)(spark, root).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert results["true"] == results["false"]
