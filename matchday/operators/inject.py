@@ -182,7 +182,7 @@ def sample_seat_shares(
             F.lit(None).cast("long").alias("to_fan_id"),
         )
     pairs = season.select(
-        "ticket_line_id", "purchaser_fan_id", F.explode(F.array(*[F.lit(int(m)) for m in match_ids])).alias("product_id")
+        "ticket_line_id", "purchaser_fan_id", F.explode(F.array(*[F.lit(int(m)).cast("long") for m in match_ids])).alias("product_id")
     ).withColumn("_h", draw_hash(salt, "ticket_line_id", "product_id"))
     pairs = pairs.withColumn("_bucket", F.shiftright("_h", _DRAW_BUCKET_SHIFT))
     histogram = pairs.groupBy("product_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -18,10 +18,13 @@ def duck(root: Path) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def run_sql(root: Path, sql: str) -> tuple[list[str], list[tuple]]:
+_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean"}
+
+
+def run_sql(root: Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     con = duck(root)
     cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
+    cols = [(d[0], _TYPES.get(str(d[1]), str(d[1]))) for d in cur.description]
     return cols, cur.fetchall()
 
 
@@ -47,7 +50,8 @@ def normalise(rows) -> list[tuple]:
 def assert_same(spark_df, root: Path, sql: str, ordered: bool = False) -> None:
     spark_rows = [tuple(r) for r in spark_df.collect()]
     cols, duck_rows = run_sql(root, sql)
-    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    spark_cols = [(f.name, f.dataType.simpleString()) for f in spark_df.schema.fields]
+    assert spark_cols == cols, (spark_cols, cols)
     if ordered:
         assert [tuple(_norm(v) for v in r) for r in spark_rows] == [tuple(_norm(v) for v in r) for r in duck_rows]
     else:
