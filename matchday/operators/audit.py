@@ -213,22 +213,45 @@ def audit_join_key_duplicates(lines: DataFrame, transfers: DataFrame) -> DataFra
 
 
 def _long_rows(check: str, df: DataFrame, metrics: list[str]) -> DataFrame:
-    cells = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
-    return df.select(F.explode(F.array(*cells)).alias("c")).select(
-        F.lit(check).alias("check_name"), F.lit(None).cast("string").alias("dimension"), "c.metric", "c.value"
+    return _long_rows_of(df, [(check, m) for m in metrics])
+
+
+def _long_rows_of(df: DataFrame, cells: list[tuple[str, str]]) -> DataFrame:
+    """One row per (check, column) of a one-row ``df``: ``check_name, dimension, metric, value``."""
+    structs = [
+        F.struct(F.lit(check).alias("check_name"), F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for check, m in cells
+    ]
+    return df.select(F.explode(F.array(*structs)).alias("c")).select(
+        "c.check_name", F.lit(None).cast("string").alias("dimension"), "c.metric", "c.value"
     )
 
 
+def _ticket_line_audits(lines: DataFrame) -> DataFrame:
+    """The NULL-status share and the label cardinality of ticket lines from one scan."""
+    agg = lines.agg(
+        F.count(F.lit(1)).alias("total_lines"),
+        _flag_sum(F.col("status").isNull()).alias("unclassified"),
+        F.count_distinct("category_label").alias("labels_in_data"),
+        F.count_distinct("category_canonical").alias("actual_categories"),
+    )
+    return agg.select("*", pct(F.col("unclassified"), F.col("total_lines"), 2).alias("pct"))
+
+
 def audit_report(estate: Estate) -> DataFrame:
     """The seven audits as one long table: ``check_name, dimension, metric, value``.
 
     Each audit column becomes a row with its value as DOUBLE; the catalogue mix gives one row
-    per product type, with the type as ``dimension``.
+    per product type, with the type as ``dimension``. The two ticket-line audits share one scan
+    and one aggregation of the ticket lines.
     """
+    lines = _ticket_line_audits(estate.ticket_line)
     parts = [
         _long_rows("audit_missing_identifier", audit_missing_identifier(estate.access_scan), ["total_scans", "unattributable", "pct"]),
-        _long_rows("audit_null_status", audit_null_status(estate.ticket_line), ["total_lines", "unclassified", "pct"]),
-        _long_rows("audit_label_cardinality", audit_label_cardinality(estate.ticket_line), ["labels_in_data", "actual_categories"]),
+        _long_rows_of(
+            lines,
+            [("audit_null_status", m) for m in ("total_lines", "unclassified", "pct")]
+            + [("audit_label_cardinality", m) for m in ("labels_in_data", "actual_categories")],
+        ),
         _long_rows(
             "audit_uncastable_dates", audit_uncastable_dates(estate.ticket_payment), ["total_transactions", "uncastable", "pct"]
         ),
