@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 from fractions import Fraction
 
 from matchday.operators import audit, inject, resolution
+from matchday.plans import jobs
 from matchday.plans import layer as layer_jobs
 from matchday.schemas import ESTATE_TABLES, SCHEMAS
 from matchday.sources.estate import estate_ingest, load_estate, load_table
@@ -110,3 +112,21 @@ def test_late_transfers_are_counted_by_deciding_row(spark):
     assert set(late) <= {"resolved_seat_share", "resolved_transfer"}
     for r in late.values():
         assert r["after_scan"] + r["unknown"] <= r["rows"]
+
+
+def test_every_query_runs_on_an_empty_estate(spark, tmp_path):
+    root = str(tmp_path / "empty")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    names = [n for n, f in inspect.getmembers(jobs, inspect.isfunction) if f.__module__ == jobs.__name__ and not n.startswith("_")]
+    single_rows = {}
+    for name in names:
+        rows = getattr(jobs, name)(spark, root).collect()
+        if len(rows) == 1:
+            single_rows[name] = tuple(rows[0])
+    assert single_rows["audit_missing_identifier"] == (0, None, None)
+    assert single_rows["segment_impact"] == (None, None, None, None)
+    assert single_rows["unattributable_in_window"] == (0, 0, None)
+    assert single_rows["timestamp_parse_coverage"] == (0, 0, 0, 0)
+    assert single_rows["audit_transfer_kinds"] == (None, None, 0)
+    assert single_rows["missing_identifier_audit_stream"] == (0, None, None)
