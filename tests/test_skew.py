@@ -78,3 +78,28 @@ def test_hot_barcode_split_matches_reference_sql(spark, skewed_root):
 )
 def test_skewed_estate_matches_reference_sql(spark, skewed_root, name, sql):
     assert_same(getattr(jobs, name)(spark, skewed_root), Path(skewed_root), sql)
+
+
+def test_scans_without_barcode_spread_over_partitions(spark, skewed_root):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        linked = resolution.link_scans(load_table(spark, skewed_root, "access_scan"), load_table(spark, skewed_root, "ticket_line"))
+        parts = (
+            linked.filter(F.col("ticket_identifier").isNull())
+            .select(F.spark_partition_id().alias("p"))
+            .groupBy("p")
+            .count()
+            .collect()
+        )
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(parts) == shuffle_partitions
+    assert max(r["count"] for r in parts) < 2 * sum(r["count"] for r in parts) / shuffle_partitions
