@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators import resolution, segments
 from matchday.plans import jobs
-from matchday.schemas import ESTATE_TABLES
+from matchday.schemas import ESTATE_TABLES, SCHEMAS
 from matchday.sources.estate import load_table
 from tests.conftest import data_dir
 from tests.reference import assert_same
@@ -103,3 +103,26 @@ def test_scans_without_barcode_spread_over_partitions(spark, skewed_root):
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(parts) == shuffle_partitions
     assert max(r["count"] for r in parts) < 2 * sum(r["count"] for r in parts) / shuffle_partitions
+
+
+def test_barcode_on_many_lines_spreads_over_partitions(spark):
+    # Made-up rows for the test: one barcode reissued on 64 lines and scanned 500 times.
+    lines = spark.createDataFrame(
+        [(i, i, 10, "Match", 1, 3, 25.0, i, "Adult", "Adult", "hot") for i in range(64)], SCHEMAS["ticket_line"]
+    )
+    scans = spark.createDataFrame([(i, 10, "hot", "2025-09-01 14:00:00", "N1") for i in range(500)], SCHEMAS["access_scan"])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        linked = resolution.link_scans(scans, lines, hot_rows=8)
+        counts = [r["count"] for r in linked.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()]
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert sum(counts) == 64 * 500
+    assert max(counts) < 0.5 * sum(counts)
