@@ -330,10 +330,15 @@ def fixture_attendance_summary(products: DataFrame, scans: DataFrame, resolved:
     )
 
 
-def fixture_reach_approx(products: DataFrame, attendance: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct attributed fans per match (HyperLogLog++), 0 where none attended."""
+def fixture_reach_approx(products: DataFrame, resolved: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct attributed fans per match (HyperLogLog++), 0 where none attended.
+
+    The sketch ignores repeats, so it reads the resolved rows directly: the fan-per-fixture
+    de-duplication, a shuffle of its own, is not needed for an estimate of the same set.
+    """
     matches = products.filter(F.col("product_type") == "Match").select("product_id")
-    reach = attendance.groupBy("product_id").agg(F.approx_count_distinct("fan_id", rsd).alias("_reach"))
+    attributed = resolved.filter(F.col("resolution").startswith("resolved") & F.col("attendee_fan_id").isNotNull())
+    reach = attributed.groupBy("product_id").agg(F.approx_count_distinct("attendee_fan_id", rsd).alias("_reach"))
     return matches.join(reach, "product_id", "left").select(
         "product_id", F.coalesce("_reach", F.lit(0)).cast("double").alias("attributed_fans")
     )

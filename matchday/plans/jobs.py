@@ -284,7 +284,7 @@ def fixture_attendance_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def fixture_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct fans attributed per match."""
-    return resolution.fixture_reach_approx(_t(spark, root, "product_catalogue"), _attendance(spark, root))
+    return resolution.fixture_reach_approx(_t(spark, root, "product_catalogue"), _resolved(spark, root))
 
 
 def late_transfer_resolutions(spark: SparkSession, root: str) -> DataFrame:

@@ -97,10 +97,9 @@ def test_approximate_counts_within_five_percent(spark):
     products = load_table(spark, root, "product_catalogue")
     resolved = resolution.resolve_scans(load_table(spark, root, "access_scan"), lines, load_table(spark, root, "ticket_transfer"))
     att = resolution.fan_fixture_attendance(resolved)
-    summary = resolution.fixture_attendance_summary(products, load_table(spark, root, "access_scan"), resolved)
-    exact_reach = {r[0]: r[1] for r in summary.select("product_id", "attributed_fans").collect()}
-    for r in resolution.fixture_reach_approx(products, att).collect():
-        want = exact_reach[r["product_id"]]
+    exact_reach = {r[0]: r[1] for r in att.groupBy("product_id").count().collect()}
+    for r in resolution.fixture_reach_approx(products, resolved).collect():
+        want = exact_reach.get(r["product_id"], 0)
         assert (r["attributed_fans"] == 0) if want == 0 else abs(r["attributed_fans"] - want) <= 0.05 * want
 
 
