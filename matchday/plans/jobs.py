@@ -376,8 +376,9 @@ def lapsed_only_in_naive(spark: SparkSession, root: str) -> DataFrame:
 
 def credited_visits_by_others(spark: SparkSession, root: str) -> DataFrame:
     """Window visits credited to holders who did not make them."""
-    seg = _segments(spark, root)
-    return segments.credited_visits_by_others(seg.holders, _t(spark, root, "access_scan"), _attendance(spark, root), seg.window)
+    products = _t(spark, root, "product_catalogue")
+    holders = segments.holder_tickets(cleaning.clean_ticket_lines(_t(spark, root, "ticket_line"), products))
+    return segments.credited_visits_by_others(holders, _t(spark, root, "access_scan"), _attendance(spark, root), _window(spark, root))
 
 
 def segment_impact_by_window_size(spark: SparkSession, root: str) -> DataFrame:
