@@ -153,6 +153,16 @@ def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes:
     return [r.text.encode() for r in rows], [r.quality for r in rows]
 
 
+def _scores(network: ByteNetwork, texts: pa.Array) -> np.ndarray:
+    data, borders = text_bytes(texts)
+    scores, at = [np.zeros(0)], 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(borders, borders[at] + _BATCH_BYTES, "right")) - 1)
+        scores.append(network.scores([data[a:b] for a, b in zip(borders[at:to], borders[at + 1 : to + 1], strict=True)]))
+        at = to
+    return np.concatenate(scores)
+
+
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """``doc_id, score`` for every row of ``docs``: the probability, from 0 to 1, that its text is good.
 
@@ -161,13 +171,17 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, borders = text_bytes(batch.column(1))
-            scores, at = [], 0
-            while at < batch.num_rows:
-                to = max(at + 1, int(np.searchsorted(borders, borders[at] + _BATCH_BYTES, "right")) - 1)
-                scores.append(network.scores([data[a:b] for a, b in zip(borders[at:to], borders[at + 1 : to + 1], strict=True)]))
-                at = to
-            if scores:
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(network, batch.column(1)))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, network: ByteNetwork, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
+    at = docs.columns.index("text")
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(network, batch.column(at)) >= least))
+
+    return docs.mapInArrow(of, docs.schema)

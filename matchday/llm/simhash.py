@@ -177,3 +177,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = placed.join(names, "component").select("bits", "component_id")
     return by_doc.join(groups, "bits").select("doc_id", "bits", "component_id")
+
+
+def first_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    All columns stay as they are. Of rows that share that ``doc_id``, one of the group's stays. A
+    row without a ``doc_id`` stays if no other document of its group has one.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct()
+    kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["id"]), "left_anti")
+    return kept.dropDuplicates(["doc_id"])
