@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontaminate, lines, mixing, quality, secrets, shards, simhash, topk
+from matchday.llm import decontaminate, domain_fit, lines, mixing, passages, quality, secrets, shards, simhash, topk
 
 #: Labelled texts that the quality network is trained on, at most.
 TRAINING_ROWS = 2000
@@ -20,6 +20,12 @@ def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
+def fit_to_good_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how much more like the texts labelled good it reads than like all others."""
+    good = _read(spark, root, "labels").where("quality = 1").select("doc_id")
+    return domain_fit.domain_fit(_read(spark, root, "documents"), good)
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, by inner product of components in 256ths."""
     vectors = _read(spark, root, "embeddings")
@@ -36,6 +42,12 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"), "spans")
 
 
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, those removed as part of 20 that stand earlier too, and a hash of the rest."""
+    kept = passages.without_repeated_passages(_read(spark, root, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def common_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its lines, those removed as found in ten documents or more, and a hash of the rest."""
     kept = lines.without_common_lines(_read(spark, root, "documents"), common=10)

@@ -182,10 +182,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def first_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    All columns stay as they are. Of rows that share that ``doc_id``, one of the group's stays. A
-    row without a ``doc_id`` stays if no other document of its group has one.
+    All columns stay as they are. Rows that share a ``doc_id`` are one document: one of them stays,
+    unless any of them is near a document with a smaller id. Rows without a ``doc_id`` all stay.
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
-    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct()
-    kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["id"]), "left_anti")
-    return kept.dropDuplicates(["doc_id"])
+    gone = groups.where("doc_id > component_id").select("doc_id").distinct()
+    named = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
