@@ -36,6 +36,16 @@ def in_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.withColumn("block", block("doc_id")), blocks
 
 
+def packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones, and so on; small numbers then compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
+
+
 def part_borders(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each index part begins among sorted 64-bit keys."""
     edges = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
@@ -46,8 +56,10 @@ def questions(block: int, parts: int, keys: np.ndarray, **facts: np.ndarray) ->
     """A block's sorted, distinct keys with a fact or more about each, cut by index part."""
     at = part_borders(keys, parts)
     full = np.flatnonzero(np.diff(at))
-    cut = lambda values: pa.array([values[at[i] : at[i + 1]].tobytes() for i in full], pa.binary())
-    columns = {"part": pa.array(full.astype(np.int32)), "block": pa.array([block] * len(full), pa.int32()), "keys": cut(keys)}
+    cut = lambda values: pa.array([packed(values[at[i] : at[i + 1]]) for i in full], pa.binary())
+    steps = np.diff(keys, prepend=np.uint64(0))  # smaller numbers than the keys
+    steps[at[full]] = keys[at[full]]
+    columns = {"part": pa.array(full.astype(np.int32)), "block": pa.array([block] * len(full), pa.int32()), "keys": cut(steps)}
     return pa.table(columns | {name: cut(values) for name, values in facts.items()})
 
 
@@ -60,10 +72,10 @@ def answered(asked: DataFrame, answer: Callable[..., Iterator[np.ndarray]], answ
 
     def of(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        borders = np.cumsum([0] + [len(k) // 8 for k in table["keys"].to_pylist()])
-        found = answer(joined("keys", np.uint64), *[joined(n, k) for n, k in facts.items()])
-        columns = {n: pa.array([v[a:b].astype(k).tobytes() for a, b in zip(borders, borders[1:], strict=False)], pa.binary()) for (n, k), v in zip(answers.items(), found, strict=True)}
+        keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
+        borders = np.cumsum([0, *map(len, keys)])
+        found = answer(np.concatenate(keys), *[np.concatenate([unpacked(x, k) for x in table[n].to_pylist()]) for n, k in facts.items()])
+        columns = {n: pa.array([packed(v[a:b].astype(k)) for a, b in zip(borders, borders[1:], strict=False)], pa.binary()) for (n, k), v in zip(answers.items(), found, strict=True)}
         return pa.table({"part": table["part"], "block": table["block"]} | columns)
 
     return asked.groupBy("part").applyInArrow(of, "part int, block int, " + ", ".join(f"{n} binary" for n in answers))
@@ -71,4 +83,4 @@ def answered(asked: DataFrame, answer: Callable[..., Iterator[np.ndarray]], answ
 
 def read_answers(table: pa.Table, name: str, kind: type) -> np.ndarray:
     """A block's answers, in the order of its keys."""
-    return np.frombuffer(b"".join(table.sort_by("part")[name].to_pylist()), kind)
+    return np.concatenate([np.zeros(0, kind), *[unpacked(x, kind) for x in table.sort_by("part")[name].to_pylist()]])
