@@ -13,7 +13,7 @@ fixed cascade on a scrubbed value ``d``:
 
 The first branch whose text reads as a valid time wins. Reading accepts ``yyyy-MM-dd``, then
 optionally a space or ``T`` and ``HH:mm``, ``HH:mm:ss`` or ``HH:mm:ss.fraction`` (midnight when
-absent), then optionally ``Z`` or ``+HH:MM``/``-HH:MM``, which is subtracted to give UTC; the
+absent), then optionally, after any spaces, ``Z`` or ``+HH:MM``/``-HH:MM``, which is subtracted to give UTC; the
 fraction is dropped and trailing spaces are ignored. The result is a zone-less
 ``TIMESTAMP_NTZ`` built with date and interval arithmetic only, so it never depends on the session
 time zone, and it never raises under ANSI mode.
@@ -31,10 +31,14 @@ _YEAR = r"(?!0000)\d{4}"
 _MONTH = r"(?:0[1-9]|1[0-2])"
 _DAY = r"(?:0[1-9]|[12]\d|3[01])"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
-_ZONE = r"(?:Z|[+-]\d{2}:\d{2})?"
+_ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
+_DATE_AND_CLOCK = r"\A" + _YEAR + "-" + _MONTH + "-" + _DAY + "(?:[ T]" + _CLOCK + ")?"
 
 #: Whole-text grammar of a valid datetime value, ranges included: what a plain date cast accepts.
-CASTABLE_PATTERN = "^" + _YEAR + "-" + _MONTH + "-" + _DAY + "(?:[ T]" + _CLOCK + ")?" + _ZONE + "$"
+CASTABLE_PATTERN = _DATE_AND_CLOCK + _ZONE + r"?\z"
+
+#: What cleaning reads: the same, with spaces allowed before the zone.
+READABLE_PATTERN = _DATE_AND_CLOCK + "(?: *" + _ZONE + r")?\z"
 
 #: Cleaning branches in cascade order, with the names reports use for them.
 BRANCH_NAMES = ("space_form", "iso_z", "iso_offset", "day_first", "no_seconds")
@@ -50,18 +54,18 @@ def _num(text: Column, pos: int, length: int) -> Column:
 
 def _readable(text: Column) -> Column:
     """Text with trailing spaces removed, when the rest follows the grammar; else NULL."""
-    return F.nullif(F.regexp_extract(F.rtrim(text, F.lit(" ")), "(" + CASTABLE_PATTERN + ")", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(F.rtrim(text, F.lit(" ")), "(" + READABLE_PATTERN + ")", 1), F.lit(""))
 
 
 def _build(t: Column) -> Column:
     """The UTC time of a text already known to follow the grammar.
 
     Every part sits at a known place: the date at 1-10, a time at 12-16 when character 11 is a
-    space or ``T``, seconds at 18-19 when character 17 is ``:``, and an offset as the last six
+    space or ``T`` and character 14 a colon, seconds at 18-19 when character 17 is ``:``, and an offset as the last six
     characters when they read ``+HH:MM`` or ``-HH:MM``. The offset is folded into the minutes,
     so the timestamp is assembled once.
     """
-    has_time = F.substring(t, 11, 1).isin(" ", "T")
+    has_time = F.substring(t, 11, 1).isin(" ", "T") & (F.substring(t, 14, 1) == ":")
     has_sec = has_time & (F.substring(t, 17, 1) == ":")
     tail = F.substring(t, -6, 6)
     offset = _num(tail, 2, 2) * 60 + _num(tail, 5, 2)

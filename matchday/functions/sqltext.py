@@ -45,8 +45,9 @@ def clean_cte_sql(source: str, raw: str, prefix: str = "c") -> str:
   UNION ALL SELECT _rid, 5, CASE WHEN length({d}) = 16 THEN {d} || ':00' END FROM {prefix}_s
 ),
 {prefix}_v AS (
-  SELECT _rid, b, rtrim(t, ' ') AS t FROM {prefix}_c
-  WHERE t IS NOT NULL AND regexp_full_match(rtrim(t, ' '), '{DATETIME_RE2}') AND substr(t, 1, 4) <> '0000'
+  SELECT _rid, b, t FROM (
+    SELECT _rid, b, regexp_replace(rtrim(t, ' '), ' +(Z|[+-]\\d{{2}}:\\d{{2}})$', '\\1') AS t FROM {prefix}_c
+  ) WHERE t IS NOT NULL AND regexp_full_match(t, '{DATETIME_RE2}') AND substr(t, 1, 4) <> '0000'
 ),
 {prefix}_p AS (
   SELECT _rid, b,
@@ -88,66 +89,3 @@ def status_label_sql(status: str) -> str:
 def hash_sql(expr: str) -> str:
     """First 8 hex digits of md5(expr) as an integer."""
     return f"CAST(('0x' || substr(md5({expr}), 1, 8)) AS BIGINT)"
-
-
-#: The window of the 4 latest matches, as a CTE body.
-WINDOW_SQL = (
-    "SELECT product_id FROM product_catalogue WHERE product_type = 'Match' "
-    "ORDER BY product_date DESC, product_id DESC LIMIT 4"
-)
-
-#: Resolution of every scan by three plain left joins, as a CTE body.
-RESOLVED_SQL = """
-SELECT s.scan_id, s.product_id, s.gate, s.ticket_identifier, l.ticket_line_id, l.purchaser_fan_id,
-       COALESCE(sh.to_fan_id, w.to_fan_id, l.purchaser_fan_id) AS attendee_fan_id,
-       CASE WHEN s.ticket_identifier IS NULL THEN 'unattributable_no_identifier'
-            WHEN l.ticket_line_id IS NULL THEN 'unattributable_orphan_identifier'
-            WHEN sh.to_fan_id IS NOT NULL THEN 'resolved_seat_share'
-            WHEN w.to_fan_id IS NOT NULL THEN 'resolved_transfer'
-            ELSE 'resolved_purchaser' END AS resolution,
-       sh.to_fan_id AS share_fan_id, w.to_fan_id AS whole_fan_id,
-       s.scanned_at, sh.transferred_at AS share_at, w.transferred_at AS whole_at
-FROM access_scan s
-LEFT JOIN ticket_line l ON l.ticket_identifier = s.ticket_identifier
-LEFT JOIN ticket_transfer sh ON sh.ticket_line_id = l.ticket_line_id AND sh.product_id = s.product_id
-LEFT JOIN ticket_transfer w ON w.ticket_line_id = l.ticket_line_id AND w.product_id IS NULL
-"""
-
-#: Distinct (fan, fixture) attendance over RESOLVED_SQL, as a CTE body (needs CTE ``resolved``).
-ATTENDANCE_SQL = (
-    "SELECT DISTINCT attendee_fan_id AS fan_id, product_id FROM resolved "
-    "WHERE resolution LIKE 'resolved%' AND attendee_fan_id IS NOT NULL"
-)
-
-#: Season-ticket holders, as a CTE body.
-HOLDERS_SQL = """
-SELECT DISTINCT l.purchaser_fan_id AS fan_id, l.ticket_line_id, l.ticket_identifier
-FROM ticket_line l JOIN product_catalogue p ON p.product_id = l.product_id
-WHERE p.product_type = 'SeasonTicket'
-"""
-
-
-def segment_ctes_sql(window: str = WINDOW_SQL) -> str:
-    """CTEs resolved, attendance, win, holders, naive, resolved_att and compared."""
-    return f"""
-resolved AS ({RESOLVED_SQL}),
-attendance AS ({ATTENDANCE_SQL}),
-win AS ({window}),
-holders AS ({HOLDERS_SQL}),
-naive AS (
-  SELECT h.fan_id, COUNT(DISTINCT s.product_id) AS fixtures_attended
-  FROM holders h
-  LEFT JOIN access_scan s ON s.ticket_identifier = h.ticket_identifier AND s.product_id IN (SELECT product_id FROM win)
-  GROUP BY h.fan_id
-),
-resolved_att AS (
-  SELECT h.fan_id, COUNT(DISTINCT a.product_id) AS fixtures_attended
-  FROM (SELECT DISTINCT fan_id FROM holders) h
-  LEFT JOIN attendance a ON a.fan_id = h.fan_id AND a.product_id IN (SELECT product_id FROM win)
-  GROUP BY h.fan_id
-),
-compared AS (
-  SELECT n.fan_id, CAST(n.fixtures_attended AS BIGINT) AS naive_fixtures, CAST(r.fixtures_attended AS BIGINT) AS resolved_fixtures,
-         CAST(n.fixtures_attended = 0 AS INT) AS in_naive_segment, CAST(r.fixtures_attended = 0 AS INT) AS in_resolved_segment
-  FROM naive n JOIN resolved_att r ON r.fan_id = n.fan_id
-)"""

@@ -16,6 +16,9 @@ from matchday.functions.sqltext import DATETIME_RE2, pct_sql
 from matchday.schemas import KEYS, REQUIRED
 from matchday.sources.estate import Estate
 
+#: Size of distinct-count sketches: 2**14 registers, an error of about 0.8%.
+SKETCH_BITS = 14
+
 
 def _flag_sum(cond: Column) -> Column:
     # SUM over a 0/1 flag: NULL on an empty input, unlike count_if.
@@ -74,11 +77,11 @@ def audit_label_cardinality(lines: DataFrame) -> DataFrame:
     )
 
 
-def label_cardinality_approx(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of :func:`audit_label_cardinality`, for very large ticket tables."""
+def label_cardinality_approx(lines: DataFrame) -> DataFrame:
+    """HyperLogLog estimates (within about 1%) of :func:`audit_label_cardinality`, for very large ticket tables."""
     return lines.agg(
-        F.approx_count_distinct("category_label", rsd).cast("double").alias("labels_in_data"),
-        F.approx_count_distinct("category_canonical", rsd).cast("double").alias("actual_categories"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("category_label", SKETCH_BITS)).cast("double").alias("labels_in_data"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("category_canonical", SKETCH_BITS)).cast("double").alias("actual_categories"),
     )
 
 

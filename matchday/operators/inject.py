@@ -184,7 +184,8 @@ def sample_seat_shares(
     pairs = season.select(
         "ticket_line_id", "purchaser_fan_id", F.explode(F.array(*[F.lit(int(m)).cast("long") for m in match_ids])).alias("product_id")
     ).withColumn("_h", draw_hash(salt, "ticket_line_id", "product_id"))
-    pairs = pairs.withColumn("_bucket", F.shiftright("_h", _DRAW_BUCKET_SHIFT))
+    # Drawn once and stored: the histogram and both parts of the choice read the same pairs.
+    pairs = cut_lineage(pairs).withColumn("_bucket", F.shiftright("_h", _DRAW_BUCKET_SHIFT))
     histogram = pairs.groupBy("product_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy("product_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     boundary = (

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.datetimes import with_clean_datetime
-from matchday.functions.sqltext import ATTENDANCE_SQL, RESOLVED_SQL, clean_cte_sql
 
 #: Number of shuffle keys the NULL-identifier scans are spread over: enough that even a few
 #: percent of a very large scan table splits into partitions of ordinary size.
@@ -179,13 +178,14 @@ def _attach_to(scans: DataFrame, ent: DataFrame, scan_cols: list[str], hot: Data
     return s.join(e, cond, "left").filter(c("_hot_id").isNull() | c("_hit").isNotNull())
 
 
-def resolve_with(scans: DataFrame, ent: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def resolve_with(scans: DataFrame, ent: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """:func:`resolve_scans` against entitlement rows built (or stored) beforehand.
 
-    Hot barcodes are counted on the entitlement rows themselves, which suits a stored snapshot.
+    ``hot`` lists the barcodes to split, from :func:`hot_barcodes`; without it they are counted on
+    the entitlement rows.
     """
     cols = ["scan_id", "product_id", "ticket_identifier", "gate"]
-    return _resolved_columns(_attach_to(scans, ent, cols, hot_barcodes(ent, "_eid", hot_rows)))
+    return _resolved_columns(_attach_to(scans, ent, cols, hot_barcodes(ent, "_eid") if hot is None else hot))
 
 
 def attach_overrides(scans: DataFrame, lines: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -330,15 +330,15 @@ def fixture_attendance_summary(products: DataFrame, scans: DataFrame, resolved:
     )
 
 
-def fixture_reach_approx(products: DataFrame, resolved: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct attributed fans per match (HyperLogLog++), 0 where none attended.
+def fixture_reach_approx(products: DataFrame, resolved: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct attributed fans per match (HyperLogLog), 0 where none attended.
 
     The sketch ignores repeats, so it reads the resolved rows directly: the fan-per-fixture
     de-duplication, a shuffle of its own, is not needed for an estimate of the same set.
     """
     matches = products.filter(F.col("product_type") == "Match").select("product_id")
     attributed = resolved.filter(F.col("resolution").startswith("resolved") & F.col("attendee_fan_id").isNotNull())
-    reach = attributed.groupBy("product_id").agg(F.approx_count_distinct("attendee_fan_id", rsd).alias("_reach"))
+    reach = attributed.groupBy("product_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("attendee_fan_id", sketch_bits)).alias("_reach"))
     return matches.join(reach, "product_id", "left").select(
         "product_id", F.coalesce("_reach", F.lit(0)).cast("double").alias("attributed_fans")
     )
@@ -370,61 +370,9 @@ def late_transfer_resolutions(scans: DataFrame, lines: DataFrame, transfers: Dat
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the
-# resolution queries return, by three plain left joins; tests compare the operators with it.
+# Reference SQL (DuckDB, tables registered as views under their names) stating what two of the
+# queries return; tests compare the operators with it.
 
-LINKED_SCANS_SQL = """
-SELECT s.scan_id, s.product_id, s.ticket_identifier, s.gate, l.ticket_line_id, l.purchaser_fan_id
-FROM access_scan s LEFT JOIN ticket_line l ON l.ticket_identifier = s.ticket_identifier
-"""
-
-SCAN_OVERRIDES_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL})
-SELECT scan_id, product_id, ticket_identifier, gate, ticket_line_id, purchaser_fan_id, share_fan_id, whole_fan_id FROM resolved
-"""
-
-RESOLVED_SCANS_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL})
-SELECT scan_id, product_id, gate, ticket_identifier, ticket_line_id, purchaser_fan_id, attendee_fan_id, resolution FROM resolved
-"""
-
-RESOLUTION_BREAKDOWN_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL})
-SELECT resolution, CAST(COUNT(*) AS BIGINT) AS n FROM resolved GROUP BY resolution ORDER BY n DESC
-"""
-
-RESOLUTION_BY_FIXTURE_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL})
-SELECT product_id, resolution, CAST(COUNT(*) AS BIGINT) AS n FROM resolved GROUP BY product_id, resolution
-"""
-
-FAN_FIXTURE_ATTENDANCE_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL})
-{ATTENDANCE_SQL}
-"""
-
-FAN_ATTENDANCE_COUNTS_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL}), attendance AS ({ATTENDANCE_SQL})
-SELECT fan_id, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS fixtures_attended FROM attendance GROUP BY fan_id
-"""
-
-ATTENDANCE_BY_TICKET_SOURCE_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL})
-SELECT attendee_fan_id AS fan_id,
-       CAST(COUNT(DISTINCT CASE WHEN attendee_fan_id = purchaser_fan_id THEN product_id END) AS BIGINT) AS own_ticket_fixtures,
-       CAST(COUNT(DISTINCT CASE WHEN purchaser_fan_id IS NULL OR attendee_fan_id <> purchaser_fan_id THEN product_id END) AS BIGINT)
-         AS others_ticket_fixtures
-FROM resolved WHERE resolution LIKE 'resolved%' AND attendee_fan_id IS NOT NULL
-GROUP BY attendee_fan_id
-"""
-
-SCAN_FANOUT_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL}),
-a AS (SELECT scan_id, COUNT(*) AS scan_rows FROM access_scan GROUP BY scan_id),
-r AS (SELECT scan_id, COUNT(*) AS resolved_rows FROM resolved GROUP BY scan_id)
-SELECT a.scan_id, CAST(scan_rows AS BIGINT) AS scan_rows, CAST(resolved_rows AS BIGINT) AS resolved_rows
-FROM a JOIN r USING (scan_id) WHERE resolved_rows > scan_rows
-"""
 
 SHARE_TRANSFER_CONFLICTS_SQL = """
 SELECT ticket_line_id, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS shared_fixtures,
@@ -437,29 +385,3 @@ REENTRY_SCANS_SQL = """
 SELECT ticket_identifier, product_id, CAST(COUNT(DISTINCT scan_id) AS BIGINT) AS scans
 FROM access_scan WHERE ticket_identifier IS NOT NULL GROUP BY 1, 2 HAVING COUNT(DISTINCT scan_id) >= 2
 """
-
-FIXTURE_ATTENDANCE_SUMMARY_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL}), attendance AS ({ATTENDANCE_SQL})
-SELECT p.product_id,
-       CAST((SELECT COUNT(*) FROM access_scan s WHERE s.product_id = p.product_id) AS BIGINT) AS scans,
-       CAST((SELECT COUNT(*) FROM resolved r WHERE r.product_id = p.product_id AND r.resolution LIKE 'unattributable%') AS BIGINT)
-         AS unattributable_scans,
-       CAST((SELECT COUNT(DISTINCT a.fan_id) FROM attendance a WHERE a.product_id = p.product_id) AS BIGINT) AS attributed_fans
-FROM product_catalogue p WHERE p.product_type = 'Match'
-"""
-
-LATE_TRANSFER_RESOLUTIONS_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL}),
-decided AS (
-  SELECT row_number() OVER () AS _rid, resolution, scanned_at,
-         CASE WHEN resolution = 'resolved_seat_share' THEN share_at ELSE whole_at END AS deciding_at
-  FROM resolved WHERE resolution IN ('resolved_seat_share', 'resolved_transfer')
-),
-{clean_cte_sql("decided", "scanned_at", "cs")},
-{clean_cte_sql("decided", "deciding_at", "ct")}
-SELECT d.resolution, CAST(COUNT(*) AS BIGINT) AS rows,
-       CAST(COUNT(*) FILTER (WHERE ct_best.ts > cs_best.ts) AS BIGINT) AS after_scan,
-       CAST(COUNT(*) FILTER (WHERE ct_best.ts IS NULL OR cs_best.ts IS NULL) AS BIGINT) AS unknown
-FROM decided d LEFT JOIN cs_best USING (_rid) LEFT JOIN ct_best USING (_rid)
-GROUP BY d.resolution
-"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.operators import audit, cleaning, inject, resolution, segments
+from matchday.operators import audit, cleaning, inject, people, resolution, segments
 from matchday.plans import layer as layer_jobs
 from matchday.session import job_folder
 from matchday.sources.estate import estate_ingest as _estate_ingest, load_estate, load_table
@@ -30,10 +30,16 @@ def _attendance(spark: SparkSession, root: str) -> DataFrame:
     return resolution.fan_fixture_attendance(_resolved(spark, root))
 
 
+def _window_attendance(spark: SparkSession, root: str, window: DataFrame) -> DataFrame:
+    """Attendance at the window's fixtures; no other scan is resolved."""
+    scans = segments.window_scans(_t(spark, root, "access_scan"), window)
+    return resolution.fan_fixture_attendance(resolution.resolve_scans(scans, _t(spark, root, "ticket_line"), _t(spark, root, "ticket_transfer")))
+
+
 def _segments(spark: SparkSession, root: str, n: int = segments.WINDOW_SIZE) -> layer_jobs.Segments:
     products = _t(spark, root, "product_catalogue")
     clean_lines = cleaning.clean_ticket_lines(_t(spark, root, "ticket_line"), products)
-    return layer_jobs.build_segments(products, _t(spark, root, "access_scan"), clean_lines, _attendance(spark, root), n)
+    return layer_jobs.build_segments(products, _t(spark, root, "access_scan"), clean_lines, _window_attendance(spark, root, segments.recent_fixtures(products, n)), n)
 
 
 def _window(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +93,7 @@ def audit_label_cardinality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_cardinality_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct raw labels and true categories, estimated with HyperLogLog++."""
+    """Distinct raw labels and true categories, estimated with HyperLogLog."""
     return audit.label_cardinality_approx(_t(spark, root, "ticket_line"))
 
 
@@ -366,7 +372,7 @@ def segment_impact_report(spark: SparkSession, root: str) -> DataFrame:
     """The flagship row: segment impact and unattributable scans over the same window."""
     products = _t(spark, root, "product_catalogue")
     clean_lines = cleaning.clean_ticket_lines(_t(spark, root, "ticket_line"), products)
-    return layer_jobs.segment_impact_report(products, _t(spark, root, "access_scan"), clean_lines, _attendance(spark, root))
+    return layer_jobs.segment_impact_report(products, _t(spark, root, "access_scan"), clean_lines, _window_attendance(spark, root, _window(spark, root)))
 
 
 def lapsed_only_in_naive(spark: SparkSession, root: str) -> DataFrame:
@@ -378,7 +384,7 @@ def credited_visits_by_others(spark: SparkSession, root: str) -> DataFrame:
     """Window visits credited to holders who did not make them."""
     products = _t(spark, root, "product_catalogue")
     holders = segments.holder_tickets(cleaning.clean_ticket_lines(_t(spark, root, "ticket_line"), products))
-    return segments.credited_visits_by_others(holders, _t(spark, root, "access_scan"), _attendance(spark, root), _window(spark, root))
+    return segments.credited_visits_by_others(holders, _t(spark, root, "access_scan"), _window_attendance(spark, root, _window(spark, root)), _window(spark, root))
 
 
 def segment_impact_by_window_size(spark: SparkSession, root: str) -> DataFrame:
@@ -393,6 +399,32 @@ def renewal_campaign_export(spark: SparkSession, root: str) -> DataFrame:
     return layer_jobs.renewal_campaign_export(_segments(spark, root).compared, job_folder(spark, "renewal_campaign_export", root))
 
 
+# --- people ------------------------------------------------------------------------------
+
+
+def duplicate_fan_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Fan ids that share an email."""
+    return people.duplicate_fan_emails(_t(spark, root, "fan"))
+
+
+def final_ticket_holders(spark: SparkSession, root: str) -> DataFrame:
+    """Who ends up with each ticket that was handed over whole."""
+    return people.final_ticket_holders(_t(spark, root, "ticket_transfer"))
+
+
+def holder_attendance_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Season-ticket holders' attendance by month."""
+    products = _t(spark, root, "product_catalogue")
+    holders = segments.holder_tickets(clean_ticket_lines(spark, root))
+    matches = products.filter("product_type = 'Match'").select("product_id").distinct()
+    return people.holder_attendance_trend(holders, products, _window_attendance(spark, root, matches))
+
+
+def cashless_spend_per_attendee(spark: SparkSession, root: str) -> DataFrame:
+    """Cashless value per attendee and match, with the remainder in rows of its own."""
+    return people.cashless_spend_per_attendee(_t(spark, root, "cashless_transaction"), _attendance(spark, root))
+
+
 # --- defect injection and round trips ----------------------------------------------------
 
 

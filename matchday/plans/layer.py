@@ -13,9 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.functions.sqltext import ATTENDANCE_SQL, RESOLVED_SQL
 from matchday.operators import audit, cleaning, resolution, segments
-from matchday.sources.estate import Estate, estate_ingest, load_estate, write_tables
+from matchday.sources.estate import Estate, load_estate, write_estate, write_tables
 
 #: Names under which :func:`register_layer_views` publishes the layer for SQL.
 VIEW_NAMES = ("v_transaction_clean", "v_ticket_line_clean", "v_scan_resolved", "v_fan_fixture_attendance")
@@ -23,6 +22,10 @@ VIEW_NAMES = ("v_transaction_clean", "v_ticket_line_clean", "v_scan_resolved", "
 LAYER_TABLES = ("transaction_clean", "ticket_line_clean", "scan_resolved", "fan_fixture_attendance")
 
 
+#: Columns of the full report.
+REPORT_SCHEMA = "section string, check_name string, dimension string, metric string, value double"
+
+
 @dataclass(frozen=True)
 class Layer:
     """The four layer tables as DataFrames (lazy, or read back from storage)."""
@@ -153,12 +156,15 @@ def renewal_campaign_export(compared: DataFrame, path: str) -> DataFrame:
 def full_estate_rebuild(spark: SparkSession, source_root: str, out_root: str) -> DataFrame:
     """The whole season run: reload, audit, build the layer, report segment impact.
 
-    Every output under ``out_root`` is written with overwrite, in order: the typed estate, the
-    layer, then the report, so a restart reruns from the start and replaces what an earlier
-    or interrupted run left. All parts are computed on the freshly loaded tables.
+    The report and the layer of an earlier run are emptied first, so that a run that stops on the
+    way never leaves them beside a newer estate. Then come the typed estate, the layer and the
+    report, each computed on the freshly written tables; a restart begins again.
     """
     root = out_root.rstrip("/")
-    estate_ingest(spark, source_root, f"{root}/estate", ).collect()
+    source = load_estate(spark, source_root)
+    spark.createDataFrame([], REPORT_SCHEMA).write.mode("overwrite").parquet(f"{root}/report")
+    write_tables({name: df.limit(0) for name, df in build_layer(source).tables().items()}, f"{root}/layer")
+    write_estate(source, f"{root}/estate")
     estate = load_estate(spark, f"{root}/estate", suffix="")
     layer = write_layer(estate, f"{root}/layer")
     audit_rows = audit.audit_report(estate).select(F.lit("audit").alias("section"), "*")
@@ -175,61 +181,3 @@ def full_estate_rebuild(spark: SparkSession, source_root: str, out_root: str) ->
     )
     report = audit_rows.unionByName(layer_rows).unionByName(segment_rows)
     return write_report(report, f"{root}/report")
-
-
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the layer
-# jobs return; tests compare the jobs with it.
-
-LAYER_ROW_COUNTS_SQL = f"""
-WITH resolved AS ({RESOLVED_SQL}), attendance AS ({ATTENDANCE_SQL})
-SELECT 'transaction_clean' AS layer, CAST(COUNT(*) AS BIGINT) AS rows FROM ticket_payment
-UNION ALL SELECT 'ticket_line_clean', CAST(COUNT(*) AS BIGINT) FROM ticket_line l JOIN product_catalogue p ON p.product_id = l.product_id
-UNION ALL SELECT 'scan_resolved', CAST(COUNT(*) AS BIGINT) FROM resolved
-UNION ALL SELECT 'fan_fixture_attendance', CAST(COUNT(*) AS BIGINT) FROM attendance
-"""
-
-LAYER_VIEW_COUNTS_SQL = "\nUNION ALL ".join(
-    f"SELECT '{view}' AS view_name, rows FROM ({LAYER_ROW_COUNTS_SQL}) WHERE layer = '{table}'" for view, table in zip(VIEW_NAMES, LAYER_TABLES)
-)
-
-
-def _summary_sql() -> str:
-    metrics = ("total", "parsed", "zero_dates", "unparsed")
-    dates = "\nUNION ALL ".join(
-        f"SELECT 'payment_dates' AS check_name, CAST(NULL AS VARCHAR) AS dimension, '{m}' AS metric, CAST({m} AS DOUBLE) AS value "
-        f"FROM ({cleaning.PAYMENT_PARSE_COVERAGE_SQL})"
-        for m in metrics
-    )
-    outcomes = (
-        "SELECT 'resolution' AS check_name, resolution AS dimension, 'scans' AS metric, CAST(n AS DOUBLE) AS value "
-        f"FROM ({resolution.RESOLUTION_BREAKDOWN_SQL})"
-    )
-    return outcomes + "\nUNION ALL " + dates
-
-
-LAYER_SUMMARY_REPORT_SQL = _summary_sql()
-
-
-def _rebuild_sql() -> str:
-    flagship_cols = (
-        "naive_segment_size",
-        "resolved_segment_size",
-        "missed_by_naive",
-        "pct_of_true_segment_missed",
-        "unattributable_scans_in_window",
-        "total_scans_in_window",
-        "pct_of_window",
-    )
-    segment_rows = "\nUNION ALL ".join(
-        f"SELECT 'segment' AS section, 'segment_impact_report' AS check_name, CAST(NULL AS VARCHAR) AS dimension, '{c}' AS metric, "
-        f"CAST({c} AS DOUBLE) AS value FROM ({segments.SEGMENT_IMPACT_REPORT_SQL})"
-        for c in flagship_cols
-    )
-    return (
-        f"SELECT 'audit' AS section, * FROM ({audit.DEFECT_AUDIT_REPORT_SQL})\n"
-        f"UNION ALL SELECT 'layer', * FROM ({LAYER_SUMMARY_REPORT_SQL})\n"
-        f"UNION ALL {segment_rows}"
-    )
-
-
-FULL_REBUILD_REPORT_SQL = _rebuild_sql()

@@ -5,7 +5,8 @@ stream, keeps its progress and state in a checkpoint folder, and writes to a sin
 every micro-batch exactly-once: the Parquet file sink (append) for row outputs, and an
 idempotent overwrite of the running totals for audits. Run with an ``availableNow`` trigger
 the job consumes what has arrived and stops; rerun with the same checkpoint it resumes where it
-stopped, without losing or repeating rows.
+stopped, without losing or repeating rows. If a file that was consumed has since been replaced or
+removed, the job starts over in a new checkpoint and output folder.
 
 Ticket lines and transfers are read whole as static tables, turned once per run into stored
 entitlement rows; stream-static left joins keep every scan, so the streamed result equals the
@@ -20,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from matchday.functions.rates import pct
 from matchday.operators import audit, resolution
-from matchday.sources.estate import load_table, stream_table
+from matchday.sources.estate import load_table, stream_table, table_path
 
 _TOTALS = StructType([StructField("total", LongType(), True), StructField("flagged", LongType(), True)])
 
@@ -38,24 +39,58 @@ def _append_rows(df: DataFrame, out_path: str, checkpoint: str) -> None:
     _run(writer)
 
 
-def _entitlement_snapshot(spark: SparkSession, root: str, checkpoint: str, suffix: str) -> DataFrame:
+def _exists(spark: SparkSession, path: str) -> bool:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
+def _unchanged(spark: SparkSession, source: str, checkpoint: str) -> bool:
+    """Whether every file that the checkpoint has consumed is still there as it was."""
+    log = f"{checkpoint}/sources/0"
+    if not _exists(spark, log):
+        return True
+    seen = spark.read.text(log).select(F.from_json("value", "path string, timestamp long").alias("f")).select("f.*").where("path IS NOT NULL")
+    files = spark.read.format("binaryFile").load(source).select("path", F.unix_millis("modificationTime").alias("timestamp"))
+    return seen.join(files, ["path", "timestamp"], "left_anti").isEmpty()
+
+
+def _resume(spark: SparkSession, root: str, table: str, suffix: str, out_path: str, checkpoint: str) -> tuple[str, str]:
+    """Output and checkpoint folders of the run to go on with.
+
+    A stream reads each file once, by name. New files continue the last run; if a file that it has
+    consumed was replaced or removed, its output is out of date, and a new run starts over.
+    """
+    run = 0
+    while _exists(spark, f"{checkpoint.rstrip('/')}/{run + 1}"):
+        run += 1
+    if not _unchanged(spark, table_path(root, table, suffix), f"{checkpoint.rstrip('/')}/{run}"):
+        run += 1
+    return f"{out_path.rstrip('/')}/{run}", f"{checkpoint.rstrip('/')}/{run}"
+
+
+def _entitlement_snapshot(spark: SparkSession, root: str, checkpoint: str, suffix: str) -> tuple[DataFrame, DataFrame]:
     """Build the ticket-side entitlement rows once per run and store them beside the checkpoint.
 
     Every micro-batch then joins its scans to the stored rows instead of recomputing the
     ticket and transfer joins; a rerun rebuilds the snapshot from the tables as they are then.
+    The barcodes that must be split are counted once, too, and stored beside it.
     """
     path = f"{checkpoint.rstrip('/')}_entitlements"
     ent = resolution.entitlements(load_table(spark, root, "ticket_line", suffix), load_table(spark, root, "ticket_transfer", suffix))
     ent.write.mode("overwrite").parquet(path)
-    return spark.read.schema(ent.schema).parquet(path)
+    ent = spark.read.schema(ent.schema).parquet(path)
+    hot = resolution.hot_barcodes(ent, "_eid")
+    hot.write.mode("overwrite").parquet(f"{path}_hot")
+    return ent, spark.read.schema(hot.schema).parquet(f"{path}_hot")
 
 
 def scan_resolution_stream(
     spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
     """Resolve scans as the feed delivers them, appending resolved rows to ``out_path``."""
+    out_path, checkpoint = _resume(spark, root, "access_scan", suffix, out_path, checkpoint)
     scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger)
-    resolved = resolution.resolve_with(scans, _entitlement_snapshot(spark, root, checkpoint, suffix))
+    resolved = resolution.resolve_with(scans, *_entitlement_snapshot(spark, root, checkpoint, suffix))
     _append_rows(resolved, out_path, checkpoint)
     return spark.read.schema(resolved.schema).parquet(out_path)
 
@@ -68,8 +103,9 @@ def fixture_attendance_stream(
     De-duplication state holds one entry per (fan, fixture) ever seen, which is the size of
     the output itself.
     """
+    out_path, checkpoint = _resume(spark, root, "access_scan", suffix, out_path, checkpoint)
     scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger)
-    resolved = resolution.resolve_with(scans, _entitlement_snapshot(spark, root, checkpoint, suffix))
+    resolved = resolution.resolve_with(scans, *_entitlement_snapshot(spark, root, checkpoint, suffix))
     pairs = (
         resolved.filter(F.col("resolution").startswith("resolved") & F.col("attendee_fan_id").isNotNull())
         .select(F.col("attendee_fan_id").alias("fan_id"), "product_id")
@@ -91,17 +127,16 @@ def _running_share(stream: DataFrame, flag, out_path: str, checkpoint: str) -> D
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     _run(writer)
     spark = stream.sparkSession
-    try:
-        return spark.read.schema(_TOTALS).parquet(out_path)
-    except Exception:
-        # Nothing has arrived yet: the totals of an empty feed.
+    if not _exists(spark, out_path):  # nothing has arrived yet
         return spark.createDataFrame([(0, None)], _TOTALS)
+    return spark.read.schema(_TOTALS).parquet(out_path)
 
 
 def missing_identifier_audit_stream(
     spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
     """Keep the missing-identifier audit current while scans arrive."""
+    out_path, checkpoint = _resume(spark, root, "access_scan", suffix, out_path, checkpoint)
     scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger)
     t = _running_share(scans, F.col("ticket_identifier").isNull(), out_path, checkpoint)
     return t.select(
@@ -115,6 +150,7 @@ def cashless_audit_stream(
     spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
     """Keep the cashless missing-order-reference audit current while payment rows arrive."""
+    out_path, checkpoint = _resume(spark, root, "cashless_transaction", suffix, out_path, checkpoint)
     rows = stream_table(spark, root, "cashless_transaction", suffix, max_files_per_trigger)
     t = _running_share(rows, F.col("order_reference").isNull(), out_path, checkpoint)
     return t.select(
@@ -127,7 +163,5 @@ def cashless_audit_stream(
 # Reference SQL (DuckDB, tables registered as views under their names): once the feed is fully
 # consumed, each stream's result equals the batch query over the whole table.
 
-SCAN_RESOLUTION_STREAM_SQL = resolution.RESOLVED_SCANS_SQL
-FIXTURE_ATTENDANCE_STREAM_SQL = resolution.FAN_FIXTURE_ATTENDANCE_SQL
 MISSING_IDENTIFIER_STREAM_SQL = audit.MISSING_IDENTIFIER_SHARE_SQL
 CASHLESS_AUDIT_STREAM_SQL = audit.MISSING_ORDER_REF_SHARE_SQL

@@ -48,6 +48,11 @@ VECTORS = [
     ("2024-13-05 14:07:09", None, "unparsed", True),
     ("2024-03-05 24:00:00", None, "unparsed", True),
     ("\t2024-03-05 14:07:09", None, "unparsed", True),
+    ("2024-03-05 14:07:09\n", None, "unparsed", True),
+    ("2024-03-05 14:07:09\r\n", None, "unparsed", True),
+    ("2024-03-05 14:07:09\u2028", None, "unparsed", True),
+    ("2024-03-05 14:07:09 +02:00", T(2024, 3, 5, 12, 7, 9), "space_form", True),
+    ("2024-03-05 +02:00", T(2024, 3, 4, 22, 0, 0), "space_form", True),
 ]
 
 

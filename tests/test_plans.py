@@ -61,3 +61,29 @@ def test_scans_shuffled_once_for_resolution(spark):
     assert len(scan_exchanges) == 1
     other_scan_keys = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "scan_id" in line]
     assert other_scan_keys == []
+
+
+def depth(line: str) -> int:
+    return len(line) - len(line.lstrip(" :+-"))
+
+
+@pytest.mark.parametrize(
+    "name", ["resolved_attendance", "compare_segments", "segment_impact", "segment_impact_report", "lapsed_only_in_naive", "credited_visits_by_others"]
+)
+def test_only_window_scans_are_shuffled(spark, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(getattr(jobs, name)(spark, str(data_dir() / "sf0.001"))).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for at, line in enumerate(lines):
+        if "_salt" in line and "Exchange hashpartitioning(ticket_identifier" in line:
+            below = []
+            for other in lines[at + 1 :]:
+                if depth(other) <= depth(line):
+                    break
+                below.append(other)
+            assert any("LeftSemi" in x for x in below)
+            break
+    else:
+        raise AssertionError("no scan shuffle found")

@@ -48,32 +48,8 @@ CASES = {
     "lines_unknown_product": (jobs.lines_unknown_product, cleaning.LINES_UNKNOWN_PRODUCT_SQL),
     "line_type_disagreement": (jobs.line_type_disagreement, cleaning.LINE_TYPE_DISAGREEMENT_SQL),
     "ticket_volume_by_product_type": (jobs.ticket_volume_by_product_type, cleaning.TICKET_VOLUME_BY_PRODUCT_TYPE_SQL),
-    "link_scans": (jobs.link_scans, resolution.LINKED_SCANS_SQL),
-    "attach_overrides": (jobs.attach_overrides, resolution.SCAN_OVERRIDES_SQL),
-    "resolve_scans": (jobs.resolve_scans, resolution.RESOLVED_SCANS_SQL),
-    "resolution_breakdown": (jobs.resolution_breakdown, resolution.RESOLUTION_BREAKDOWN_SQL),
-    "resolution_by_fixture": (jobs.resolution_by_fixture, resolution.RESOLUTION_BY_FIXTURE_SQL),
-    "fan_fixture_attendance": (jobs.fan_fixture_attendance, resolution.FAN_FIXTURE_ATTENDANCE_SQL),
-    "fan_attendance_counts": (jobs.fan_attendance_counts, resolution.FAN_ATTENDANCE_COUNTS_SQL),
-    "attendance_by_ticket_source": (jobs.attendance_by_ticket_source, resolution.ATTENDANCE_BY_TICKET_SOURCE_SQL),
-    "scan_fanout": (jobs.scan_fanout, resolution.SCAN_FANOUT_SQL),
     "share_transfer_conflicts": (jobs.share_transfer_conflicts, resolution.SHARE_TRANSFER_CONFLICTS_SQL),
     "reentry_scans": (jobs.reentry_scans, resolution.REENTRY_SCANS_SQL),
-    "fixture_attendance_summary": (jobs.fixture_attendance_summary, resolution.FIXTURE_ATTENDANCE_SUMMARY_SQL),
-    "late_transfer_resolutions": (jobs.late_transfer_resolutions, resolution.LATE_TRANSFER_RESOLUTIONS_SQL),
-    "recent_fixtures": (jobs.recent_fixtures, segments.RECENT_FIXTURES_SQL),
-    "season_holders": (jobs.season_holders, segments.SEASON_HOLDERS_SQL),
-    "naive_attendance": (jobs.naive_attendance, segments.NAIVE_ATTENDANCE_SQL),
-    "resolved_attendance": (jobs.resolved_attendance, segments.RESOLVED_ATTENDANCE_SQL),
-    "compare_segments": (jobs.compare_segments, segments.COMPARED_SEGMENTS_SQL),
-    "segment_impact": (jobs.segment_impact, segments.SEGMENT_IMPACT_SQL),
-    "unattributable_in_window": (jobs.unattributable_in_window, segments.UNATTRIBUTABLE_IN_WINDOW_SQL),
-    "unattributable_by_window_fixture": (jobs.unattributable_by_window_fixture, segments.UNATTRIBUTABLE_BY_WINDOW_FIXTURE_SQL),
-    "segment_impact_report": (jobs.segment_impact_report, segments.SEGMENT_IMPACT_REPORT_SQL),
-    "lapsed_only_in_naive": (jobs.lapsed_only_in_naive, segments.LAPSED_ONLY_IN_NAIVE_SQL),
-    "renewal_campaign_export": (jobs.renewal_campaign_export, segments.RENEWAL_CAMPAIGN_SQL),
-    "credited_visits_by_others": (jobs.credited_visits_by_others, segments.CREDITED_VISITS_BY_OTHERS_SQL),
-    "segment_impact_by_window_size": (jobs.segment_impact_by_window_size, segments.SEGMENT_IMPACT_BY_WINDOW_SIZE_SQL),
     "inject_nulls": (jobs.inject_nulls, inject.PLANTED_MISSING_IDENTIFIERS_SQL),
     "scramble_timestamps": (jobs.scramble_timestamps, inject.SCRAMBLED_SCAN_TIMES_SQL),
     "datetime_round_trip": (jobs.datetime_round_trip, inject.DATETIME_ROUND_TRIP_SQL),
@@ -82,12 +58,6 @@ CASES = {
     "sample_transfers": (jobs.sample_transfers, inject.SAMPLED_TRANSFERS_SQL),
     "sample_seat_shares": (jobs.sample_seat_shares, inject.SAMPLED_SEAT_SHARES_SQL),
     "estate_ingest": (jobs.estate_ingest, estate.ESTATE_INGEST_REPORT_SQL),
-    "resolved_layer_build": (jobs.resolved_layer_build, layer.LAYER_ROW_COUNTS_SQL),
-    "register_layer_views": (jobs.register_layer_views, layer.LAYER_VIEW_COUNTS_SQL),
-    "layer_summary_report": (jobs.layer_summary_report, layer.LAYER_SUMMARY_REPORT_SQL),
-    "full_estate_rebuild": (jobs.full_estate_rebuild, layer.FULL_REBUILD_REPORT_SQL),
-    "scan_resolution_stream": (jobs.scan_resolution_stream, feeds.SCAN_RESOLUTION_STREAM_SQL),
-    "fixture_attendance_stream": (jobs.fixture_attendance_stream, feeds.FIXTURE_ATTENDANCE_STREAM_SQL),
     "missing_identifier_audit_stream": (jobs.missing_identifier_audit_stream, feeds.MISSING_IDENTIFIER_STREAM_SQL),
     "cashless_audit_stream": (jobs.cashless_audit_stream, feeds.CASHLESS_AUDIT_STREAM_SQL),
 }

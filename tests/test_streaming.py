@@ -93,3 +93,28 @@ def test_empty_feed_gives_empty_audit(spark, scratch_dir):
     spark.createDataFrame([], SCHEMAS["access_scan"]).write.parquet(f"{root}/access_scan.parquet")
     got = feeds.missing_identifier_audit_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/cp").collect()
     assert [tuple(r) for r in got] == [(0, None, None)]
+
+
+def test_streams_start_over_when_a_consumed_file_is_replaced(spark, scratch_dir):
+    src, root = str(data_dir() / "odd"), f"{scratch_dir}/static"
+    tables = ("access_scan", "ticket_line", "ticket_transfer", "cashless_transaction")
+
+    def write(rows: int | None) -> None:
+        for name in tables:
+            table = load_table(spark, src, name)
+            target = f"{root}/{name}.parquet"
+            (table.limit(rows) if rows and name in ("access_scan", "cashless_transaction") else table).coalesce(1).write.mode("overwrite").parquet(target)
+
+    def run() -> list:
+        jobs = (feeds.scan_resolution_stream, feeds.fixture_attendance_stream, feeds.missing_identifier_audit_stream, feeds.cashless_audit_stream)
+        return [_rows(job(spark, root, f"{scratch_dir}/out/{i}", f"{scratch_dir}/cp/{i}")) for i, job in enumerate(jobs)]
+
+    write(20)
+    run()
+    write(None)
+    scans, lines, transfers, cashless = (load_table(spark, src, t) for t in tables)
+    resolved = resolution.resolve_scans(scans, lines, transfers)
+    batch = [resolved, resolution.fan_fixture_attendance(resolved), audit.audit_missing_identifier(scans), audit.audit_missing_order_ref(cashless)]
+    expected = [_rows(df) for df in batch]
+    assert run() == expected
+    assert run() == expected
