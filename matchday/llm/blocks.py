@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 8 << 20
 
 
-def in_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
+def in_blocks(rows: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:
     """``rows`` with a ``block`` number that rises with ``doc_id``, and the number of blocks.
 
-    Blocks hold about eight megabytes of text each. Rows without a ``doc_id`` are in the last one.
+    Blocks hold about ``block_bytes`` of text each, eight megabytes unless told otherwise. Rows without a ``doc_id`` are in the last one.
     """
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(0))).first()[0]
-    blocks = size // BLOCK_BYTES + 1
+    blocks = size // (block_bytes or BLOCK_BYTES) + 1
     shares = [i / blocks for i in range(1, blocks)]
     starts = np.array(rows.approxQuantile("doc_id", shares, 0.1 / blocks) if shares else [], np.float64)
 

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from matchday.llm.blocks import answered, in_blocks, questions, read_answers
 from matchday.llm.tokens import Words, window_hashes, words_of
 
+#: Counts of words and pairs take more memory than the texts: smaller blocks than usual.
+BLOCK_BYTES = 6 << 20
+
 #: Weight of a word's frequency against its count after the word before, in words.
 PAIR_PRIOR = 4.0
 #: Weight of the whole corpus against one side's counts, in words.
@@ -52,7 +55,7 @@ def domain_fit(docs: DataFrame, target: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(False).alias("marked"))
     marks = target.select(F.col("doc_id").cast("long"), F.lit(None).cast("string"), F.lit(True)).where("doc_id IS NOT NULL")
-    rows, parts = in_blocks(texts.union(marks))
+    rows, parts = in_blocks(texts.union(marks), BLOCK_BYTES)
 
     def ask(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         own, in_target = _texts_and_marks(table)

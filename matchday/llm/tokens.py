@@ -17,7 +17,9 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _IS_SPACE_OR_MARK = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _BYTE_VALUE = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64)
-_LETTER_VALUE = _BYTE_VALUE[[c + 32 if 65 <= c <= 90 else c for c in range(256)]]
+#: Capitals of the Latin alphabet, accented ones included, count as small letters. The last bytes of
+#: some other characters fall together, too.
+_LETTER_VALUE = _BYTE_VALUE[[c + 32 if 65 <= c <= 90 or 128 <= c <= 158 else c for c in range(256)]]
 _BASE = 0x9E3779B97F4A7C15
 _WORDS_AT_ONCE = 1 << 18
 _powers = np.ones((2, 1), np.uint64)
@@ -83,7 +85,7 @@ def word_borders(data: np.ndarray, borders: np.ndarray, between: np.ndarray = _I
 
 
 def words_of(column: pa.Array | pa.ChunkedArray, plain: bool = False) -> Words:
-    """Hash every word of a string column; ``plain`` ignores ASCII case and punctuation."""
+    """Hash every word of a string column; ``plain`` ignores the case of Latin letters and ASCII punctuation."""
     data, borders = text_bytes(column)
     starts, ends, first = word_borders(data, borders, _IS_SPACE_OR_MARK if plain else _IS_SPACE)
     values = _LETTER_VALUE if plain else _BYTE_VALUE
