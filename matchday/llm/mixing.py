@@ -22,7 +22,7 @@ MOST_REPEATS = 3
 #: Weights by source, in the order of their names, over and over.
 WEIGHTS = (5, 2, 1)
 #: Documents whose order is settled in one window.
-_LANE_ROWS = 20_000
+_LANE_ROWS = 2_000
 _SLOTS_AT_ONCE = 50_000
 
 
@@ -111,12 +111,16 @@ class Mix:
             F.pmod(F.col("slot") * F.col("step") + F.col("shift"), F.col("blocks")).alias("block"),
         )
 
+    def _times(self) -> DataFrame:
+        """How often each block is taken: as many rows as the mix has blocks, which the plan can't tell."""
+        return self.slots().groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times")).hint("merge")
+
     def taken(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken`` for every row: how many of its words the mix takes.
 
         Repeats count each time. ``taken`` is at most three times ``size``.
         """
-        times = self.slots().groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
+        times = self._times()
         docs = self.positions()
         end = F.col("start") + F.col("size")
         pieces = docs.withColumn("block", F.explode(F.sequence(F.expr(f"start div {BLOCK}"), F.expr(f"(start + greatest(size, 1) - 1) div {BLOCK}"))))
@@ -130,7 +134,7 @@ class Mix:
 
         For a mix of whole documents. Of rows that share a ``doc_id``, the first decides for all.
         """
-        times = self.slots().groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
+        times = self._times()
         docs = self.positions().withColumn("block", F.expr(f"start div {BLOCK}"))
         first = docs.join(times, ["source_no", "block"], "left").groupBy("doc_id").agg(F.min_by(F.coalesce("times", F.lit(0)), F.struct("source_no", "start")).alias("times"))
         return first.where("times > 0")
