@@ -97,7 +97,9 @@ def without_common_lines(docs: DataFrame, common: int = 10, batches: int = 4) ->
     index = LineIndex(spark, f"{folder}/runs", common)
     for i in range(batches):
         index.add(keys.where(F.col("batch") == i))
-    drop = keys.join(index.common_lines(), "line").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("drop"))
+    # Stored, so that the join may split a line that a large share of the documents has.
+    index.common_lines().write.parquet(f"{folder}/common")
+    drop = keys.join(spark.read.schema("line binary").parquet(f"{folder}/common"), "line").groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("drop"))
 
     def keep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
