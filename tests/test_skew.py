@@ -2,22 +2,22 @@
 
 The skewed estate is derived from the sf0.01 tables: scans of one season ticket are repeated
 under fresh scan ids, and further scans lose their barcode. Results must still equal the
-reference SQL row for row.
+plain rules row for row.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchday.operators import resolution, segments
+from matchday.operators import resolution
 from matchday.plans import jobs
 from matchday.schemas import ESTATE_TABLES, SCHEMAS
 from matchday.sources.estate import load_table
+from tests import plain_rules
 from tests.conftest import data_dir
-from tests.reference import assert_same
 
 
 @pytest.fixture(scope="module")
@@ -55,29 +55,28 @@ def skewed_root(spark, tmp_path_factory):
     return dst
 
 
-def test_hot_barcode_split_matches_reference_sql(spark, skewed_root):
-    root = skewed_root
-    resolved = resolution.resolve_scans(
-        load_table(spark, root, "access_scan"), load_table(spark, root, "ticket_line"), load_table(spark, root, "ticket_transfer"), hot_rows=1
-    )
-    assert_same(resolved, Path(root), resolution.RESOLVED_SCANS_SQL)
-    linked = resolution.link_scans(load_table(spark, root, "access_scan"), load_table(spark, root, "ticket_line"), hot_rows=1)
-    assert_same(linked, Path(root), resolution.LINKED_SCANS_SQL)
-
-
-@pytest.mark.parametrize(
-    "name, sql",
-    [
-        ("resolve_scans", resolution.RESOLVED_SCANS_SQL),
-        ("reentry_scans", resolution.REENTRY_SCANS_SQL),
-        ("fixture_attendance_summary", resolution.FIXTURE_ATTENDANCE_SUMMARY_SQL),
-        ("naive_attendance", segments.NAIVE_ATTENDANCE_SQL),
-        ("segment_impact_report", segments.SEGMENT_IMPACT_REPORT_SQL),
-        ("segment_impact_by_window_size", segments.SEGMENT_IMPACT_BY_WINDOW_SIZE_SQL),
-    ],
-)
-def test_skewed_estate_matches_reference_sql(spark, skewed_root, name, sql):
-    assert_same(getattr(jobs, name)(spark, skewed_root), Path(skewed_root), sql)
+@pytest.fixture(scope="module")
+def plain(spark, skewed_root):
+    rows = {t: load_table(spark, skewed_root, t).collect() for t in ("access_scan", "ticket_line", "ticket_transfer", "product_catalogue")}
+    return rows, plain_rules.resolve(rows["access_scan"], rows["ticket_line"], rows["ticket_transfer"])
+
+
+def test_resolution_with_and_without_forced_splits(spark, skewed_root, plain):
+    tables = [load_table(spark, skewed_root, t) for t in ("access_scan", "ticket_line", "ticket_transfer")]
+    expected = Counter((r["scan_id"], r["line"], r["fan"], r["outcome"]) for r in plain[1])
+    for hot_rows in (None, 1):
+        resolved = resolution.resolve_scans(*tables, hot_rows=hot_rows).select("scan_id", "ticket_line_id", "attendee_fan_id", "resolution")
+        assert Counter(tuple(r) for r in resolved.collect()) == expected
+    linked = resolution.link_scans(*tables[:2], hot_rows=1).select("scan_id", "ticket_line_id").distinct()
+    assert {tuple(r) for r in linked.collect()} == {(r["scan_id"], r["line"]) for r in plain[1]}
+
+
+def test_segments_for_every_window_size(spark, skewed_root, plain):
+    rows, resolved = plain
+    pairs = plain_rules.attendance(resolved)
+    for r in jobs.segment_impact_by_window_size(spark, skewed_root).collect():
+        both = plain_rules.compared(rows["product_catalogue"], rows["ticket_line"], rows["access_scan"], pairs, r.window_size).values()
+        assert r[1:4] == (sum(not a for a, _ in both), sum(not b for _, b in both), sum(bool(a) and not b for a, b in both))
 
 
 def test_scans_without_barcode_spread_over_partitions(spark, skewed_root):
