@@ -7,18 +7,30 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.operators.segments import WINDOW_SIZE, ranked_matches
+
 #: An order reference that names a fan: ``ORD-26-<fan id>-<product id>``, then nothing or ``|`` and more.
 ORDER_PATTERN = r"(?is)\AORD-26-([0-9]+)-[0-9]+(?:\|.*)?\z"
 
 
+#: How alike a holder's visits are taken to be where earlier matches can't tell: between 0 (all
+#: holders come equally often) and 1 (each comes always or never).
+USUAL_LIKENESS = 0.3
+
+
+def _fan_emails(fans: DataFrame) -> DataFrame:
+    """``fan_id, email`` of the fans that have one, without outer spaces and in lower case."""
+    email = F.translate(F.trim("email", F.lit(" ")), string.ascii_uppercase, string.ascii_lowercase)
+    return fans.select("fan_id", email.alias("email")).filter(F.col("email") != "")
+
+
 def duplicate_fan_emails(fans: DataFrame) -> DataFrame:
     """Fan ids whose email others have too, apart from case and outer spaces: ``fan_id, email, fans``.
 
     These are the CRM's duplicates, which split one person's history. Missing and blank emails
     never match.
     """
-    email = F.translate(F.trim("email", F.lit(" ")), string.ascii_uppercase, string.ascii_lowercase)
-    known = fans.select("fan_id", email.alias("email")).filter(F.col("email") != "")
+    known = _fan_emails(fans)
     shared = known.groupBy("email").agg(F.count(F.lit(1)).alias("fans")).filter(F.col("fans") > 1)
     return known.join(shared, "email").select("fan_id", "email", "fans")
 
@@ -61,6 +73,12 @@ def holder_attendance_trend(holders: DataFrame, products: DataFrame, attendance:
     )
 
 
+def _payments(cashless: DataFrame) -> DataFrame:
+    """``product_id, fan_id, value_cents`` of every payment once; ``fan_id`` is who its reference names, if anyone."""
+    named = F.regexp_extract(F.trim("order_reference", F.lit(" ")), ORDER_PATTERN, 1).try_cast("bigint")
+    return cashless.dropDuplicates(["cashless_id"]).select("product_id", named.alias("fan_id"), "value_cents")
+
+
 def cashless_spend_per_attendee(cashless: DataFrame, attendance: DataFrame) -> DataFrame:
     """Cashless payments by match and attendee: ``product_id, fan_id, link, payments, total_cents``.
 
@@ -69,9 +87,7 @@ def cashless_spend_per_attendee(cashless: DataFrame, attendance: DataFrame) -> D
     wasn't there, ``unreferenced`` for those that name nobody. Re-sent payments count once, and each
     counts in exactly one row.
     """
-    named = F.regexp_extract(F.trim("order_reference", F.lit(" ")), ORDER_PATTERN, 1).try_cast("bigint")
-    once = cashless.dropDuplicates(["cashless_id"]).select("product_id", named.alias("fan_id"), "value_cents")
-    spent = once.groupBy("product_id", "fan_id").agg(F.count(F.lit(1)).alias("_payments"), F.sum("value_cents").alias("_cents"))
+    spent = _payments(cashless).groupBy("product_id", "fan_id").agg(F.count(F.lit(1)).alias("_payments"), F.sum("value_cents").alias("_cents"))
     there = attendance.filter("product_id IS NOT NULL").select("product_id", "fan_id", F.lit(True).alias("_there"))
     joined = there.join(spent, ["product_id", "fan_id"], "full")
     link = F.when(F.col("_there"), "attendee").when(F.col("fan_id").isNotNull(), "not_attending").otherwise("unreferenced")
@@ -79,3 +95,80 @@ def cashless_spend_per_attendee(cashless: DataFrame, attendance: DataFrame) -> D
     return rows.groupBy("product_id", "fan_id", "link").agg(
         F.coalesce(F.sum("_payments"), F.lit(0)).cast("long").alias("payments"), F.coalesce(F.sum("_cents"), F.lit(0)).cast("long").alias("total_cents")
     )
+
+
+def fan_facts(fans: DataFrame, lines: DataFrame, holders: DataFrame, attendance: DataFrame, cashless: DataFrame) -> DataFrame:
+    """What the systems know about each fan id: ``fan_id, in_crm, email, season_tickets, spend_cents``.
+
+    An id counts wherever it turns up: in the CRM, as a purchaser, as an attendee or in the order
+    reference of a payment.
+    """
+    emails = _fan_emails(fans).groupBy("fan_id").agg(F.min("email").alias("email"))
+    tickets = holders.groupBy("fan_id").agg(F.count_distinct("ticket_line_id").alias("season_tickets"))
+    spend = _payments(cashless).groupBy("fan_id").agg(F.sum("value_cents").alias("spend_cents"))
+    parts = [emails, tickets, spend, lines.select(F.col("purchaser_fan_id").alias("fan_id")), attendance.select("fan_id")]
+    every = fans.select("fan_id", F.lit(True).alias("in_crm"))
+    for part in parts:
+        every = every.unionByName(part, allowMissingColumns=True)
+    return every.filter("fan_id IS NOT NULL").groupBy("fan_id").agg(
+        F.coalesce(F.bool_or("in_crm"), F.lit(False)).alias("in_crm"),
+        F.min("email").alias("email"),
+        F.coalesce(F.sum("season_tickets"), F.lit(0)).alias("season_tickets"),
+        F.coalesce(F.sum("spend_cents"), F.lit(0)).alias("spend_cents"),
+    )
+
+
+def same_person(facts: DataFrame) -> DataFrame:
+    """``facts`` with a ``person_id``: the smallest of the fan ids that share the email, or the id itself.
+
+    Only emails that several ids have are joined, so ids without one don't gather in one task.
+    """
+    shared = facts.filter("email IS NOT NULL").groupBy("email").agg(F.min("fan_id").alias("person_id"), F.count(F.lit(1)).alias("_ids"))
+    others = facts.join(shared.filter("_ids > 1"), "email").filter("fan_id != person_id").select("fan_id", "person_id")
+    return facts.join(others, "fan_id", "left").withColumn("person_id", F.coalesce("person_id", "fan_id"))
+
+
+def person_records(facts: DataFrame, products: DataFrame, attendance: DataFrame) -> DataFrame:
+    """One row for each ``person_id`` of ``facts``, with tickets, visits and spend of all their fan ids.
+
+    A match that two ids of one person attended counts once.
+    """
+    matches = products.filter(F.col("product_type") == "Match").select("product_id")
+    visits = attendance.join(F.broadcast(matches), "product_id", "left_semi").join(facts.select("fan_id", "person_id"), "fan_id")
+    attended = visits.groupBy("person_id").agg(F.count_distinct("product_id").alias("matches_attended"))
+    people = facts.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("fan_ids"),
+        F.bool_or("in_crm").alias("in_crm"),
+        F.min("email").alias("email"),
+        F.sum("season_tickets").alias("season_tickets"),
+        F.sum("spend_cents").alias("spend_cents"),
+    )
+    return people.join(attended, "person_id", "left").select(
+        "person_id", "fan_ids", "in_crm", "email", "season_tickets", F.coalesce("matches_attended", F.lit(0)).alias("matches_attended"), "spend_cents"
+    )
+
+
+def renewal_risk(holders: DataFrame, products: DataFrame, attendance: DataFrame, n: int = WINDOW_SIZE) -> DataFrame:
+    """Each season-ticket holder's risk of missing all of the latest ``n`` matches: ``fan_id, risk, lapsed``.
+
+    Each holder is taken to come to any match with a chance of their own, and these chances to
+    follow a beta distribution. Its mean and spread are learned from all holders' attendance before
+    the window; the risk is then the chance, given how often a holder came until then, that they
+    stay away ``n`` times. The window's own attendance only decides ``lapsed``.
+    """
+    ranks = ranked_matches(products)
+    visits = attendance.join(F.broadcast(ranks), "product_id").groupBy("fan_id")
+    visits = visits.agg(F.count_if(F.col("rank") > n).alias("_before"), F.count_if(F.col("rank") <= n).alias("_latest"))
+    known = holders.select("fan_id").filter("fan_id IS NOT NULL").distinct().join(visits, "fan_id", "left").fillna(0, ["_before", "_latest"])
+    matches = ranks.count()
+    window, before = min(n, matches), max(0, matches - n)
+    seen = known.agg(F.count(F.lit(1)).alias("fans"), F.sum("_before").alias("visits"), F.var_pop("_before").alias("spread")).first()
+    mean = ((seen.visits or 0) + 1) / (seen.fans * before + 2)
+    likeness = USUAL_LIKENESS
+    if before > 1 and seen.fans:
+        likeness = (seen.spread / (before * mean * (1 - mean)) - 1) / (before - 1)
+    weight = 1 / min(0.99, max(0.01, likeness)) - 1
+    risk = F.lit(1.0)
+    for i in range(window):
+        risk = risk * (F.lit(weight * (1 - mean) + before + i) - F.col("_before")) / F.lit(weight + before + i)
+    return known.select("fan_id", risk.alias("risk"), (F.col("_latest") == 0).cast("int").alias("lapsed"))

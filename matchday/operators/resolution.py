@@ -255,6 +255,32 @@ def fan_fixture_attendance(resolved: DataFrame) -> DataFrame:
     )
 
 
+def attendance_support(resolved: DataFrame) -> DataFrame:
+    """The pairs of :func:`fan_fixture_attendance` with the number of distinct ``tickets`` that show each."""
+    known = resolved.filter(F.col("resolution").startswith("resolved") & F.col("attendee_fan_id").isNotNull())
+    tickets = known.select(F.col("attendee_fan_id").alias("fan_id"), "product_id", "ticket_line_id").distinct()
+    return tickets.groupBy("fan_id", "product_id").agg(F.count(F.lit(1)).alias("tickets"))
+
+
+def support_change(scans: DataFrame, lines: DataFrame, known: DataFrame, late: DataFrame) -> DataFrame:
+    """By how many tickets each pair's support changes when ``late`` transfers join the ``known`` ones.
+
+    A ticket's transfers decide only who used that ticket, so no other tickets are looked at.
+    """
+    touched = lines.join(late.select("ticket_line_id").distinct(), "ticket_line_id", "left_semi").select(lines.columns)
+    scans = scans.join(touched.select("ticket_identifier").distinct(), "ticket_identifier", "left_semi").select(scans.columns)
+    now = attendance_support(resolve_scans(scans, touched, known.unionByName(late)))
+    then = attendance_support(resolve_scans(scans, touched, known)).withColumn("tickets", -F.col("tickets"))
+    return now.unionByName(then).groupBy("fan_id", "product_id").agg(F.sum("tickets").alias("tickets"))
+
+
+def merged_support(support: DataFrame, change: DataFrame) -> DataFrame:
+    """Every pair's number of tickets ``before`` and ``after`` a change."""
+    old = support.select("fan_id", "product_id", F.col("tickets").alias("before"), F.col("tickets").alias("after"))
+    new = change.select("fan_id", "product_id", F.lit(0).cast("long").alias("before"), F.col("tickets").alias("after"))
+    return old.unionByName(new).groupBy("fan_id", "product_id").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+
+
 def fan_attendance_counts(attendance: DataFrame) -> DataFrame:
     """Distinct fixtures per fan; the pairs are already distinct, so a non-NULL count suffices."""
     return attendance.groupBy("fan_id").agg(F.count("product_id").alias("fixtures_attended"))

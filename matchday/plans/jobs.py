@@ -425,6 +425,28 @@ def cashless_spend_per_attendee(spark: SparkSession, root: str) -> DataFrame:
     return people.cashless_spend_per_attendee(_t(spark, root, "cashless_transaction"), _attendance(spark, root))
 
 
+def fan_record_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the one record per person that the CRM should hold, and which fan ids are whose."""
+    return layer_jobs.fan_record_build(load_estate(spark, root), job_folder(spark, "fan_record_build", root))
+
+
+def attendance_correction_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write attendance as known from seat shares alone, then correct it by the whole-ticket transfers."""
+    scans, lines, transfers = (_t(spark, root, t) for t in ("access_scan", "ticket_line", "ticket_transfer"))
+    folder = job_folder(spark, "attendance_correction_run", root)
+    shares = transfers.filter("product_id IS NOT NULL")
+    layer_jobs.write_attendance(scans, lines, shares, folder)
+    return layer_jobs.correct_attendance(scans, lines, shares, transfers.filter("product_id IS NULL"), folder)
+
+
+def renewal_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Season-ticket holders' risk of missing the four latest matches, learned from earlier ones."""
+    products = _t(spark, root, "product_catalogue")
+    holders = segments.holder_tickets(clean_ticket_lines(spark, root))
+    matches = products.filter("product_type = 'Match'").select("product_id").distinct()
+    return people.renewal_risk(holders, products, _window_attendance(spark, root, matches))
+
+
 # --- defect injection and round trips ----------------------------------------------------
 
 

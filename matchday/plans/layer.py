@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import audit, cleaning, resolution, segments
+from matchday.operators import audit, cleaning, people, resolution, segments
 from matchday.sources.estate import Estate, load_estate, write_estate, write_tables
 
 #: Names under which :func:`register_layer_views` publishes the layer for SQL.
@@ -181,3 +181,41 @@ def full_estate_rebuild(spark: SparkSession, source_root: str, out_root: str) ->
     )
     report = audit_rows.unionByName(layer_rows).unionByName(segment_rows)
     return write_report(report, f"{root}/report")
+
+
+def fan_record_build(estate: Estate, path: str) -> DataFrame:
+    """Write one record per person to ``path/person``, replacing the previous ones; returns it read back.
+
+    ``path/fan_person`` maps every fan id to its ``person_id``. Both rest on facts about each fan id
+    that are stored first, so the raw tables are read and resolved once.
+    """
+    spark, root = estate.fan.sparkSession, path.rstrip("/")
+    resolved = resolution.resolve_scans(estate.access_scan, estate.ticket_line, estate.ticket_transfer)
+    attendance = write_report(resolution.fan_fixture_attendance(resolved), f"{root}/attendance")
+    holders = segments.holder_tickets(cleaning.clean_ticket_lines(estate.ticket_line, estate.product_catalogue))
+    facts = people.fan_facts(estate.fan, estate.ticket_line, holders, attendance, estate.cashless_transaction)
+    facts = write_report(people.same_person(write_report(facts, f"{root}/fan_facts")), f"{root}/fan_person_facts")
+    write_tables({"fan_person": facts.select("fan_id", "person_id"), "person": people.person_records(facts, estate.product_catalogue, attendance)}, root)
+    return spark.read.parquet(f"{root}/person")
+
+
+def write_attendance(scans: DataFrame, lines: DataFrame, transfers: DataFrame, path: str) -> DataFrame:
+    """Write who attended what to ``path/attendance``, with the number of tickets that show it."""
+    return write_report(resolution.attendance_support(resolution.resolve_scans(scans, lines, transfers)), f"{path.rstrip('/')}/attendance")
+
+
+def correct_attendance(scans: DataFrame, lines: DataFrame, known: DataFrame, late: DataFrame, path: str) -> DataFrame:
+    """Bring the attendance under ``path`` up to date with ``late`` transfers; returns the visits added or removed.
+
+    ``known`` are the transfers that the written attendance rests on. Only scans of tickets that
+    ``late`` speaks of are resolved again. The corrections are written to ``path/corrections``,
+    replacing the previous ones. Transfers that are known already change nothing.
+    """
+    root = path.rstrip("/")
+    before = scans.sparkSession.read.parquet(f"{root}/attendance")
+    merged = write_report(resolution.merged_support(before, resolution.support_change(scans, lines, known, late)), f"{root}/merged")
+    changed = merged.filter((F.col("before") > 0) != (F.col("after") > 0))
+    change = F.when(F.col("after") > 0, "added").otherwise("removed").alias("change")
+    corrections = write_report(changed.select("fan_id", "product_id", change), f"{root}/corrections")
+    write_report(merged.filter("after > 0").select("fan_id", "product_id", F.col("after").alias("tickets")), f"{root}/attendance")
+    return corrections

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 
-from matchday.plans import jobs
+from matchday.plans import jobs, layer
 from matchday.sources.estate import load_table
 from tests import plain_rules
 from tests.conftest import data_dir
@@ -15,7 +16,7 @@ from tests.conftest import data_dir
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
 def case(spark, request):
     root = str(data_dir() / request.param)
-    rows = {t: load_table(spark, root, t).collect() for t in ("access_scan", "ticket_line", "ticket_transfer", "product_catalogue", "cashless_transaction")}
+    rows = {t: load_table(spark, root, t).collect() for t in ("access_scan", "ticket_line", "ticket_transfer", "product_catalogue", "cashless_transaction", "fan")}
     return root, rows, plain_rules.resolve(rows["access_scan"], rows["ticket_line"], rows["ticket_transfer"])
 
 
@@ -72,3 +73,61 @@ def test_attendance_trend_and_spend(spark, case):
     assert sum(r.payments for r in spend) == len(payments)
     assert sum(r.total_cents for r in spend) == sum(payments.values())
     assert {(r.fan_id, r.product_id) for r in spend if r.link == "attendee"} == {p for p in pairs if p[1] is not None}
+
+
+def test_person_records(spark, case):
+    root, rows, resolved = case
+    pairs = plain_rules.attendance(resolved)
+    named = {c.cashless_id: (re.fullmatch(r"(?is)ORD-26-([0-9]+)-[0-9]+(\|.*)?", (c.order_reference or "").strip(" ")), c.value_cents or 0) for c in rows["cashless_transaction"]}
+    spend = Counter()
+    for found, cents in named.values():
+        if found and int(found[1]) < 2**63:
+            spend[int(found[1])] += cents
+    emails = {f.fan_id: "".join(c.lower() if c.isascii() else c for c in (f.email or "").strip(" ")) or None for f in rows["fan"]}
+    ids = {*emails, *spend, *(line.purchaser_fan_id for line in rows["ticket_line"]), *(f for f, _ in pairs)} - {None}
+    first = {}
+    for i in sorted(ids):
+        first.setdefault(emails.get(i) or i, i)
+    of = {i: first[emails.get(i) or i] for i in ids}
+    types = {p.product_id: p.product_type for p in rows["product_catalogue"]}
+    tickets = Counter(of[line.purchaser_fan_id] for line in rows["ticket_line"] if types.get(line.product_id) == "SeasonTicket" and line.purchaser_fan_id is not None)
+    visits = Counter(person for person, _ in {(of[f], p) for f, p in pairs if types.get(p) == "Match"})
+    spent = Counter()
+    for i, cents in spend.items():
+        spent[of[i]] += cents
+    sizes = Counter(of.values())
+    in_crm = {of[i] for i in emails}
+    _same(jobs.fan_record_build(spark, root), [(p, sizes[p], p in in_crm, emails.get(p), tickets[p], visits[p], spent[p]) for p in sizes])
+
+
+def test_attendance_correction(spark, case):
+    root, rows, resolved = case
+    after = plain_rules.attendance(resolved)
+    before = plain_rules.attendance(plain_rules.resolve(rows["access_scan"], rows["ticket_line"], [t for t in rows["ticket_transfer"] if t.product_id is not None]))
+    _same(jobs.attendance_correction_run(spark, root), [(*p, "added") for p in after - before] + [(*p, "removed") for p in before - after])
+
+
+def test_known_transfers_correct_nothing(spark, case, scratch_dir):
+    root = case[0]
+    scans, lines, transfers = (load_table(spark, root, t) for t in ("access_scan", "ticket_line", "ticket_transfer"))
+    layer.write_attendance(scans, lines, transfers, scratch_dir)
+    assert layer.correct_attendance(scans, lines, transfers, transfers.filter("product_id IS NULL"), scratch_dir).isEmpty()
+    _same(spark.read.parquet(f"{scratch_dir}/attendance").drop("tickets"), plain_rules.attendance(case[2]))
+
+
+def test_renewal_risk(spark, case):
+    root, rows, resolved = case
+    latest = plain_rules.window(rows["product_catalogue"])
+    earlier = plain_rules.window(rows["product_catalogue"], None) - latest
+    pairs = plain_rules.attendance(resolved)
+    came, before = {f for f, p in pairs if p in latest}, Counter(f for f, p in pairs if p in earlier)
+    holders = plain_rules.compared(rows["product_catalogue"], rows["ticket_line"], [], [])
+    risks = {r.fan_id: r for r in jobs.renewal_risk_scores(spark, root).collect()}
+    assert {f: r.lapsed for f, r in risks.items()} == {f: int(f not in came) for f in holders}
+    by_visits = {before[f]: r.risk for f, r in risks.items()}
+    assert all(0 < r.risk < 1 and r.risk == by_visits[before[f]] for f, r in risks.items())
+    ordered = [by_visits[k] for k in sorted(by_visits)]
+    assert ordered == sorted(ordered, reverse=True) and len(set(ordered)) == len(ordered)
+    # The chances are right on average, too, up to what changes from one match to the next.
+    if len(risks) > 1000:
+        assert abs(sum(r.risk - r.lapsed for r in risks.values())) < 0.1 * len(risks)
