@@ -46,20 +46,23 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
 
 
-def part_borders(keys: np.ndarray, parts: int) -> np.ndarray:
-    """Where each index part begins among sorted 64-bit keys."""
-    edges = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
-    return np.append(np.searchsorted(keys, edges), len(keys))
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The index part of each 64-bit key; parts share out the range of keys evenly, in order."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
 
 def questions(block: int, parts: int, keys: np.ndarray, **facts: np.ndarray) -> pa.Table:
     """A block's sorted, distinct keys with a fact or more about each, cut by index part."""
-    at = part_borders(keys, parts)
-    full = np.flatnonzero(np.diff(at))
-    cut = lambda values: pa.array([packed(values[at[i] : at[i + 1]]) for i in full], pa.binary())
+    part = part_of(keys, parts)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = np.append(first[1:], len(keys))
+
+    def cut(values: np.ndarray) -> pa.Array:
+        return pa.array([packed(values[a:b]) for a, b in zip(first, ends, strict=False)], pa.binary())
+
     steps = np.diff(keys, prepend=np.uint64(0))  # smaller numbers than the keys
-    steps[at[full]] = keys[at[full]]
-    columns = {"part": pa.array(full.astype(np.int32)), "block": pa.array([block] * len(full), pa.int32()), "keys": cut(steps)}
+    steps[first] = keys[first]
+    columns = {"part": pa.array(part[first]), "block": pa.array([block] * len(first), pa.int32()), "keys": cut(steps)}
     return pa.table(columns | {name: cut(values) for name, values in facts.items()})
 
 

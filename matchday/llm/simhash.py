@@ -45,15 +45,16 @@ def fingerprint(text: bytes, shingle_words: int) -> bytes:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id, bits`` (the fingerprint as a signed long) for every row of ``docs``."""
+    """``doc_id, text_hash, bits`` (the fingerprint as a signed long) for every row of ``docs``."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = (b"" if not t.is_valid else t.as_buffer().to_pybytes() for t in batch.column(1))
+            texts = (b"" if not t.is_valid else t.as_buffer().to_pybytes() for t in batch.column(2))
             bits = np.frombuffer(b"".join([fingerprint(t, shingle_words) for t in texts]), ">i8").astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bits)], ["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of, "doc_id long, bits long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(of, "doc_id long, text_hash long, bits long")
 
 
 class Ring:
@@ -157,6 +158,16 @@ def _outward(ring: Ring, start: int, bits: np.ndarray) -> Iterator[tuple[np.ndar
                     left = np.delete(left, near)
 
 
+def with_component(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` (one row for each value of ``bits``) with ``component``, one of the fingerprints linked to it."""
+    if not 0 <= max_bits <= 15:
+        raise ValueError("max_bits must be from 0 to 15")
+    if max_bits == 0:
+        return distinct.withColumn("component", F.col("bits"))
+    places = connected_components(links(distinct.select("bits"), max_bits)).withColumnRenamed("node", "bits")
+    return distinct.join(places, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id, bits, component_id`` for every row of ``docs``: its fingerprint and its group.
 
@@ -165,27 +176,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     fingerprint meet once, as one node, however many there are. A row without a ``doc_id``
     belongs to its group but never names it; a group of only such rows has no name.
     """
-    if not 0 <= max_bits <= 15:
-        raise ValueError("max_bits must be from 0 to 15")
     by_doc = cut_lineage(fingerprints(docs, shingle_words))
-    distinct = by_doc.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    if max_bits == 0:
-        groups = distinct.select("bits", F.col("first_id").alias("component_id"))
-        return by_doc.join(groups, "bits").select("doc_id", "bits", "component_id")
-    places = connected_components(links(distinct.select("bits"), max_bits)).withColumnRenamed("node", "bits")
-    placed = distinct.join(places, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    placed = with_component(by_doc.groupBy("bits").agg(F.min("doc_id").alias("first_id")), max_bits)
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = placed.join(names, "component").select("bits", "component_id")
     return by_doc.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    All columns stay as they are. Rows that share a ``doc_id`` are one document: one of them stays,
-    unless any of them is near a document with a smaller id. Rows without a ``doc_id`` all stay.
+    All columns stay as they are. Rows that share a ``doc_id`` are judged by their own texts, so
+    different texts under one id both stay. A row without a ``doc_id`` stays only for a group that
+    has no other.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    gone = groups.where("doc_id > component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    by_doc = cut_lineage(fingerprints(docs, shingle_words))
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("first id"), F.col("text_hash").alias("first text"))
+    placed = with_component(by_doc.groupBy("bits").agg(F.min(order).alias("first")), max_bits)
+    first = placed.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    same = docs["doc_id"].cast("long").eqNullSafe(first["first id"]) & (F.xxhash64(docs["text"]) == first["first text"])
+    return docs.join(first, same).dropDuplicates(["first id", "first text"]).select(docs.columns)
