@@ -2,8 +2,8 @@
 
 The access-control and cashless feeds arrive as files. Each job reads its feed as a file
 stream, keeps its progress and state in a checkpoint folder, and writes to a sink that makes
-every micro-batch exactly-once: the Parquet file sink (append) for row outputs, and an
-idempotent overwrite of the running totals for audits. Run with an ``availableNow`` trigger
+every micro-batch exactly-once: the Parquet file sink (append) for resolved scans, a folder for
+each batch for attendance, and an idempotent overwrite of the running totals for audits. Run with an ``availableNow`` trigger
 the job consumes what has arrived and stops; rerun with the same checkpoint it resumes where it
 stopped, without losing or repeating rows. If a file that was consumed has since been replaced or
 removed, the job starts over in a new checkpoint and output folder.
@@ -100,19 +100,29 @@ def fixture_attendance_stream(
 ) -> DataFrame:
     """Maintain the fan-per-fixture grain as scans arrive; each pair is emitted once.
 
-    De-duplication state holds one entry per (fan, fixture) ever seen, which is the size of
-    the output itself.
+    Every micro-batch is first reduced to its distinct barcodes per fixture, before anything is
+    shuffled by barcode, so a barcode that fills a batch costs no more than any other. Pairs that
+    earlier batches have written are left out; a batch that is repeated replaces its own output.
     """
     out_path, checkpoint = _resume(spark, root, "access_scan", suffix, out_path, checkpoint)
+    ent, hot = _entitlement_snapshot(spark, root, checkpoint, suffix)
+    columns = "fan_id long, product_id long"
+
+    def written() -> DataFrame:
+        if not _exists(spark, out_path):
+            return spark.createDataFrame([], f"{columns}, batch long")
+        return spark.read.schema(f"{columns}, batch long").parquet(out_path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        scans = batch.dropDuplicates(["ticket_identifier", "product_id"])
+        pairs = resolution.fan_fixture_attendance(resolution.resolve_with(scans, ent, hot))
+        old = written().filter(F.col("batch") < batch_id).select(F.col("fan_id").alias("_fan"), F.col("product_id").alias("_product"))
+        new = pairs.join(old, (F.col("fan_id") == F.col("_fan")) & F.col("product_id").eqNullSafe(F.col("_product")), "left_anti")
+        new.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
     scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger)
-    resolved = resolution.resolve_with(scans, *_entitlement_snapshot(spark, root, checkpoint, suffix))
-    pairs = (
-        resolved.filter(F.col("resolution").startswith("resolved") & F.col("attendee_fan_id").isNotNull())
-        .select(F.col("attendee_fan_id").alias("fan_id"), "product_id")
-        .dropDuplicates(["fan_id", "product_id"])
-    )
-    _append_rows(pairs, out_path, checkpoint)
-    return spark.read.schema(pairs.schema).parquet(out_path)
+    _run(scans.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
+    return written().drop("batch")
 
 
 def _running_share(stream: DataFrame, flag, out_path: str, checkpoint: str) -> DataFrame:

@@ -67,6 +67,24 @@ def test_attendance_stream_emits_each_pair_once(spark, scratch_dir):
     assert got.count() == got.distinct().count()
 
 
+def test_attendance_stream_joins_a_hot_barcode_once_per_fixture(spark, scratch_dir, monkeypatch):
+    src, root = str(data_dir() / "odd"), f"{scratch_dir}/static"
+    for name in ("ticket_line", "ticket_transfer"):
+        load_table(spark, src, name).write.parquet(f"{root}/{name}.parquet")
+    one = load_table(spark, src, "ticket_line").filter("length(ticket_identifier) > 0").first().ticket_identifier
+    scans = spark.range(5000).select(F.col("id").alias("scan_id"), (F.col("id") % 2).alias("product_id"), F.lit(one).alias("ticket_identifier"), F.lit(None).cast("string").alias("scanned_at"), F.lit(None).cast("string").alias("gate"))
+    scans.select(SCHEMAS["access_scan"].fieldNames()).coalesce(1).write.parquet(f"{root}/access_scan.parquet")
+    met, resolve = [], resolution.resolve_with
+
+    def counted(batch, *tickets):
+        met.append(batch.count())
+        return resolve(batch, *tickets)
+
+    monkeypatch.setattr(resolution, "resolve_with", counted)
+    assert not feeds.fixture_attendance_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/cp").isEmpty()
+    assert met == [2]
+
+
 def test_audit_streams_resume_without_double_counting(spark, scratch_dir):
     src = data_dir() / "odd"
     parts = _split_feed(spark, src, scratch_dir, "access_scan", 3)
