@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.session import cut_lineage
@@ -21,12 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = cut_lineage(_between_places(links, F.col("a"), F.col("b")))
     places, turn = None, 0
     while places is None or not links.isEmpty():
-        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), c), c.alias("node"))  # noqa: B023
         ends = links.union(links.select("b", "a"))
         moves = cut_lineage(
             ends.groupBy(F.col("a").alias("node"))
-            .agg(F.min(rank(F.col("b"))).alias("lowest"))
-            .select("node", F.least("lowest", rank(F.col("node")))["node"].alias("to"))
+            .agg(F.min(_rank(turn, F.col("b"))).alias("lowest"))
+            .select("node", F.least("lowest", _rank(turn, F.col("node")))["node"].alias("to"))
         )
         if places is None:
             places = moves.select("node", F.col("to").alias("component"))
@@ -41,5 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return places
 
 
-def _between_places(links: DataFrame, a, b) -> DataFrame:
+def _rank(turn: int, node: Column) -> Column:
+    """Where a node stands in a round's random order."""
+    return F.struct(F.xxhash64(F.lit(turn), node), node.alias("node"))
+
+
+def _between_places(links: DataFrame, a: Column, b: Column) -> DataFrame:
     return links.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()

@@ -214,10 +214,9 @@ def finders(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> Ite
     while block := list(islice(rows, ITEMS_AT_ONCE)):
         words = words_of(pa.array([r.text for r in block], pa.string()), plain=True)
         answers = words_of(pa.array([r.answer for r in block], pa.string()), plain=True)
-        cut = lambda w, i: w.hashes[w.first[i] : w.first[i + 1]].tolist()
-        known = [(_item(r.item_id, cut(words, i), cut(answers, i)), i) for i, r in enumerate(block) if words.first[i] < words.first[i + 1]]
+        known = [(_item(r.item_id, words.of(i).tolist(), answers.of(i).tolist()), i) for i, r in enumerate(block) if words.first[i] < words.first[i + 1]]
         if known:
-            sums = np.array([space.vectors[space.row[_features(words.hashes[words.first[i] : words.first[i + 1]])]].sum(0) for _, i in known])
+            sums = np.array([space.vectors[space.row[_features(words.of(i))]].sum(0) for _, i in known])
             yield _finder(space, [x for x, _ in known], sums, limits)
 
 

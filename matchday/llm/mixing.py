@@ -99,11 +99,10 @@ class Mix:
 
     def slots(self) -> DataFrame:
         """The mix itself: ``shard, source_no, turn, block``, a row for every block taken."""
-        last = lambda c: F.greatest(c - 1, F.lit(0))
         parts = self._passes.where("slots > 0").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(slots - 1) div {_SLOTS_AT_ONCE}"))))
         parts = parts.repartition("source_no", "turn", "part")
         first = F.col("part") * _SLOTS_AT_ONCE
-        each = parts.withColumn("slot", F.explode(F.sequence(first, F.least(first + _SLOTS_AT_ONCE - 1, last(F.col("slots"))))))
+        each = parts.withColumn("slot", F.explode(F.sequence(first, F.least(first + _SLOTS_AT_ONCE, F.col("slots")) - 1)))
         return each.select(
             F.pmod(F.xxhash64(F.lit(self.seed), "source_no", "turn", "slot"), F.lit(self.shards)).cast("int").alias("shard"),
             "source_no",

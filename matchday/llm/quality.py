@@ -47,7 +47,10 @@ class ByteNetwork:
 
     def __init__(self, filters: int = 24, detectors: int = 24, embedding: int = 8, seed: int = 7):
         draw = np.random.default_rng(seed)
-        normal = lambda *shape: draw.normal(0, 1 / np.sqrt(shape[0]), shape).astype(np.float32)
+
+        def normal(*shape: int) -> np.ndarray:
+            return draw.normal(0, 1 / np.sqrt(shape[0]), shape).astype(np.float32)
+
         self.weights = {
             "bytes": draw.normal(0, 1, (256, embedding)).astype(np.float32),
             "filters": normal(STEP * embedding, 2 * filters),

@@ -112,8 +112,10 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     postings = trigram_postings(docs, sorted({t for q in queries.values() for need in q for s in need for t in s}))
     lists = postings.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("trigram").alias("held"))
 
+    def full(trigrams: frozenset[str]) -> Column:
+        return reduce(Column.__and__, [F.array_contains("held", t) for t in sorted(trigrams)])
+
     def matches(query: list[set[frozenset[str]]]) -> Column:
-        full = lambda s: reduce(Column.__and__, [F.array_contains("held", t) for t in sorted(s)])
         return reduce(Column.__and__, [reduce(Column.__or__, [full(s) for s in sorted(need, key=sorted)]) for need in query])
 
     kinds = F.array_compact(F.array(*[F.when(matches(q), F.lit(k)) for k, q in queries.items()]))

@@ -32,6 +32,10 @@ class Words:
     hashes: np.ndarray
     first: np.ndarray
 
+    def of(self, text: int) -> np.ndarray:
+        """The hashes of one text's words."""
+        return self.hashes[self.first[text] : self.first[text + 1]]
+
     def text_of(self) -> np.ndarray:
         """The index of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))

@@ -42,7 +42,11 @@ def test_quality_gradients():
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
     network.weights["filter_bias"] += 0.1  # at zero, padding sits on the bend of the response
     good = np.array([1, 0, 1])
-    loss = lambda: -np.mean(np.log(np.where(good == 1, s := network.scores(texts), 1 - s)))
+
+    def loss():
+        score = network.scores(texts)
+        return -np.mean(np.log(np.where(good == 1, score, 1 - score)))
+
     for name, slope in network.gradients(texts, good).items():
         at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
         before = loss()
