@@ -21,19 +21,22 @@ BLOCK_BYTES = 8 << 20
 def in_blocks(rows: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:
     """``rows`` with a ``block`` number that rises with ``doc_id``, and the number of blocks.
 
-    Blocks hold about ``block_bytes`` of text each, eight megabytes unless told otherwise. Rows without a ``doc_id`` are in the last one.
+    Blocks hold about ``block_bytes`` of text each, eight megabytes unless told otherwise. Rows
+    without a ``doc_id`` have the last blocks to themselves, dealt by a hash of their text.
     """
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(0))).first()[0]
-    blocks = size // (block_bytes or BLOCK_BYTES) + 1
+    size, unnamed = F.octet_length("text") + 16, F.isnull("doc_id")
+    sizes = rows.agg(*[F.coalesce(F.sum(F.when(x, size)), F.lit(0)) for x in (~unnamed, unnamed)]).first()
+    blocks, more = (s // (block_bytes or BLOCK_BYTES) + 1 for s in sizes)
     shares = [i / blocks for i in range(1, blocks)]
     starts = np.array(rows.approxQuantile("doc_id", shares, 0.1 / blocks) if shares else [], np.float64)
 
     @F.arrow_udf("int")
     def block(ids: pa.Array) -> pa.Array:
-        known = ids.fill_null(2**63 - 1).to_numpy(zero_copy_only=False)
+        known = ids.fill_null(0).to_numpy(zero_copy_only=False)
         return pa.array(np.searchsorted(starts, known.astype(np.float64), "right").astype(np.int32))
 
-    return rows.withColumn("block", block("doc_id")), blocks
+    of_text = (blocks + F.pmod(F.xxhash64("text"), F.lit(more))).cast("int")
+    return rows.withColumn("block", F.when(unnamed, of_text).otherwise(block("doc_id"))), blocks + more
 
 
 def packed(values: np.ndarray) -> bytes:

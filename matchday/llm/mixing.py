@@ -89,7 +89,7 @@ class Mix:
     def positions(self) -> DataFrame:
         """Each row with the place of its first word in its source: ``doc_id, size, source_no, source_size, target, start``."""
         named = self._sized.join(F.broadcast(self.sources), F.col("source").eqNullSafe(F.col("name")))
-        named = named.withColumn("lane", F.pmod(F.xxhash64(F.lit(self.seed), "doc_id"), F.col("lanes")))
+        named = named.withColumn("lane", F.pmod(F.xxhash64(F.lit(self.seed), "doc_id", "size"), F.col("lanes")))
         lanes = named.groupBy("source_no", "lane").agg(F.sum("size").alias("words"))
         before = Window.partitionBy("source_no").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
         lanes = lanes.select("source_no", "lane", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("lane_start"))

@@ -46,7 +46,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     A word goes if it is in ``window`` consecutive words that also start earlier: in a document with
     a smaller ``doc_id``, or earlier in its own. The first copy stays. What counts is the input, not
     what is left of it. ``kept`` has the remaining words with single spaces between them. Rows that
-    share a ``doc_id`` follow one another by their text; rows without one come last.
+    share a ``doc_id`` follow one another by their text; rows without one come last, in an order that
+    depends on their texts alone.
     """
     rows, parts = in_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
 

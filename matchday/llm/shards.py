@@ -1,7 +1,7 @@
 """Uniformly shuffled shards by a two-pass external shuffle.
 
 The first pass scatters the rows over buckets that fit in a task's memory, by a seeded hash of
-their id; the second shuffles every bucket by Fisher-Yates. Read one after another, the buckets
+their id and text; the second shuffles every bucket by Fisher-Yates. Read one after another, the buckets
 are one random order of all rows, which is dealt to the shards in turn.
 """
 
@@ -20,13 +20,13 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFram
     """``docs`` with two more columns: ``shard`` (from 0) and ``slot``, the place in it, without gaps.
 
     Shard sizes differ by one row at most. The order depends on the rows and the seed alone, so a
-    lost task is made again as it was. Rows that share a ``doc_id`` meet in one bucket, and so do
-    rows without one. Input columns called ``shard`` or ``slot`` are replaced.
+    lost task is made again as it was. Only rows that share both ``doc_id`` and text are sure to meet in
+    one bucket. Input columns called ``shard`` or ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text") + 64), F.lit(0))).first()[0]
     buckets = size // BUCKET_BYTES + 1
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets))
     rows = np.zeros(buckets + 1, np.int64)  # one number for each 16 MB of text
     for r in docs.groupBy(bucket.alias("bucket")).count().collect():
         rows[r["bucket"] + 1] = r["count"]
