@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matchday.functions.datetimes import encode_timestamp, with_clean_datetime
 from matchday.functions.draws import draw_hash, draw_unit
 from matchday.functions.labels import canonical_category
-from matchday.functions.sqltext import category_sql, clean_cte_sql, hash_sql
+from matchday.functions.sqltext import clean_cte_sql, hash_sql
 from matchday.session import cut_lineage
 
 #: Category weights of the planted true category, in this order.
@@ -217,16 +217,15 @@ def sample_seat_shares(
     )
 
 
-def datetime_round_trip(clean_scans: DataFrame) -> DataFrame:
-    """Encode clean scan times in the seven encodings, clean them again, count what returns.
+def restored_datetimes(scans: DataFrame) -> DataFrame:
+    """Clean the ``encoded`` times of ``scans`` again and count those that equal ``scanned_at_clean``.
 
-    Per mode (``scan_id mod 7``): rows, exact returns, returns to the minute, and NULLs.
+    ``scans`` has the columns that ``scramble_timestamps`` gives. Per mode (``scan_id mod 7``): rows, exact returns, returns to the minute, and NULLs.
     """
     # Rows without a clean time are counted out inside the aggregation rather than filtered
     # first: a filter on the cleaned column would be pushed below the cleaning projection and
     # inline the whole cascade into the predicate.
-    encoded = scramble_timestamps(clean_scans.select("scan_id", "scanned_at_clean"), "scanned_at_clean", "scan_id")
-    back = with_clean_datetime(encoded, "encoded", "b")
+    back = with_clean_datetime(scans, "encoded", "b")
     t, b = F.col("scanned_at_clean"), F.col("b")
     minute = t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.second(t))
     flags = back.select(
@@ -242,10 +241,9 @@ def datetime_round_trip(clean_scans: DataFrame) -> DataFrame:
     return counted.filter(F.col("rows") > 0)
 
 
-def label_round_trip(lines: DataFrame) -> DataFrame:
-    """Plant label variants on every line, map them back, count the lines restored per category."""
-    planted = inject_label_variants(lines)
-    return planted.groupBy("category_canonical").agg(
+def restored_labels(lines: DataFrame) -> DataFrame:
+    """Map each ``category_label`` and count, per true category, the lines mapped to it."""
+    return lines.groupBy("category_canonical").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(canonical_category("category_label") == F.col("category_canonical")).alias("restored"),
     )
@@ -283,19 +281,6 @@ WITH {_CLEAN_SCANS}
 SELECT scan_id, scanned_at_clean, {_encoded_sql("scanned_at_clean", "scan_id")} AS encoded FROM clean
 """
 
-DATETIME_ROUND_TRIP_SQL = f"""
-WITH {_CLEAN_SCANS},
-enc AS (SELECT row_number() OVER () AS _rid2, scan_id, scanned_at_clean, {_encoded_sql("scanned_at_clean", "scan_id")} AS encoded
-        FROM clean WHERE scanned_at_clean IS NOT NULL),
-e2 AS (SELECT _rid2 AS _rid, encoded FROM enc), {clean_cte_sql("e2", "encoded", "r")},
-back AS (SELECT e.scan_id, e.scanned_at_clean AS t, r_best.ts AS b FROM enc e LEFT JOIN r_best ON r_best._rid = e._rid2)
-SELECT CAST(((scan_id % 7) + 7) % 7 AS INT) AS mode, CAST(COUNT(*) AS BIGINT) AS rows,
-       CAST(COUNT(*) FILTER (WHERE b = t) AS BIGINT) AS exact,
-       CAST(COUNT(*) FILTER (WHERE b <> t AND b = date_trunc('minute', t)) AS BIGINT) AS to_minute,
-       CAST(COUNT(*) FILTER (WHERE b IS NULL) AS BIGINT) AS nulled
-FROM back GROUP BY 1
-"""
-
 _CATEGORY_DRAW = hash_sql("'cat:' || CAST(ticket_line_id AS VARCHAR)") + " % 10000"
 _SPELL_DRAW = hash_sql("'spell:' || CAST(ticket_line_id AS VARCHAR)")
 
@@ -316,12 +301,6 @@ SELECT ticket_line_id, category_canonical,
 FROM c
 """
 
-LABEL_ROUND_TRIP_SQL = f"""
-SELECT category_canonical, CAST(COUNT(*) AS BIGINT) AS rows,
-       CAST(COUNT(*) FILTER (WHERE {category_sql("category_label")} = category_canonical) AS BIGINT) AS restored
-FROM ({PLANTED_LABEL_VARIANTS_SQL}) GROUP BY category_canonical
-"""
-
 _FAN_NUMBERS = "fans AS (SELECT fan_id, row_number() OVER (ORDER BY fan_id) - 1 AS k, COUNT(*) OVER () AS n FROM fan)"
 
 SAMPLED_TRANSFERS_SQL = f"""

@@ -430,15 +430,6 @@ def fan_record_build(spark: SparkSession, root: str) -> DataFrame:
     return layer_jobs.fan_record_build(load_estate(spark, root), job_folder(spark, "fan_record_build", root))
 
 
-def attendance_correction_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write attendance as known from seat shares alone, then correct it by the whole-ticket transfers."""
-    scans, lines, transfers = (_t(spark, root, t) for t in ("access_scan", "ticket_line", "ticket_transfer"))
-    folder = job_folder(spark, "attendance_correction_run", root)
-    shares = transfers.filter("product_id IS NOT NULL")
-    layer_jobs.write_attendance(scans, lines, shares, folder)
-    return layer_jobs.correct_attendance(scans, lines, shares, transfers.filter("product_id IS NULL"), folder)
-
-
 def renewal_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     """Season-ticket holders' risk of missing the four latest matches, learned from earlier ones."""
     products = _t(spark, root, "product_catalogue")
@@ -447,7 +438,7 @@ def renewal_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return people.renewal_risk(holders, products, _window_attendance(spark, root, matches))
 
 
-# --- defect injection and round trips ----------------------------------------------------
+# --- defect injection --------------------------------------------------------------------
 
 
 def inject_nulls(spark: SparkSession, root: str) -> DataFrame:
@@ -476,16 +467,6 @@ def sample_seat_shares(spark: SparkSession, root: str) -> DataFrame:
     return inject.sample_seat_shares(_t(spark, root, "ticket_line"), _t(spark, root, "product_catalogue"), _t(spark, root, "fan"))
 
 
-def datetime_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Encode and re-clean scan times, per encoding."""
-    return inject.datetime_round_trip(clean_scan_times(spark, root))
-
-
-def label_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Plant and map back labels, per true category."""
-    return inject.label_round_trip(_t(spark, root, "ticket_line"))
-
-
 # --- streaming ---------------------------------------------------------------------------
 
 

@@ -38,7 +38,8 @@ def test_coverage_parts_sum_to_total(estate):
 
 
 def test_datetime_round_trip_laws(estate):
-    got = {r["mode"]: r for r in inject.datetime_round_trip(cleaning.clean_scan_times(estate.access_scan)).collect()}
+    encoded = inject.scramble_timestamps(cleaning.clean_scan_times(estate.access_scan), "scanned_at_clean", "scan_id")
+    got = {r["mode"]: r for r in inject.restored_datetimes(encoded).collect()}
     assert set(got) == set(range(7))
     for mode in range(5):
         assert got[mode]["exact"] == got[mode]["rows"], mode
@@ -47,7 +48,7 @@ def test_datetime_round_trip_laws(estate):
 
 
 def test_label_round_trip_law(estate):
-    for r in inject.label_round_trip(estate.ticket_line).collect():
+    for r in inject.restored_labels(inject.inject_label_variants(estate.ticket_line)).collect():
         assert r["restored"] == r["rows"]
 
 
@@ -60,7 +61,7 @@ def test_attendance_ignores_redelivered_copies(estate):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_transactions", "audit_uncastable_dates", "segment_impact_report", "datetime_round_trip", "sample_transfers"]
+    "name", ["clean_transactions", "audit_uncastable_dates", "segment_impact_report", "scramble_timestamps", "sample_transfers"]
 )
 def test_results_do_not_depend_on_ansi_mode(spark, name):
     root = str(data_dir() / "odd")

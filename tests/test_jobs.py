@@ -60,9 +60,9 @@ def test_inject_nulls_rate_and_stability(spark):
 
 def test_label_round_trip_restores_everything(spark):
     lines = load_table(spark, str(data_dir() / "sf0.01"), "ticket_line")
-    for row in inject.label_round_trip(lines).collect():
-        assert row["rows"] == row["restored"]
-    weights = {r["category_canonical"]: r["rows"] for r in inject.label_round_trip(lines).collect()}
+    restored = inject.restored_labels(inject.inject_label_variants(lines)).collect()
+    assert all(r["rows"] == r["restored"] for r in restored)
+    weights = {r["category_canonical"]: r["rows"] for r in restored}
     total = sum(weights.values())
     assert abs(weights["Adult"] / total - 0.68) < 0.03
 

@@ -100,11 +100,14 @@ def test_person_records(spark, case):
     _same(jobs.fan_record_build(spark, root), [(p, sizes[p], p in in_crm, emails.get(p), tickets[p], visits[p], spent[p]) for p in sizes])
 
 
-def test_attendance_correction(spark, case):
+def test_attendance_correction(spark, case, scratch_dir):
     root, rows, resolved = case
     after = plain_rules.attendance(resolved)
     before = plain_rules.attendance(plain_rules.resolve(rows["access_scan"], rows["ticket_line"], [t for t in rows["ticket_transfer"] if t.product_id is not None]))
-    _same(jobs.attendance_correction_run(spark, root), [(*p, "added") for p in after - before] + [(*p, "removed") for p in before - after])
+    scans, lines, transfers = (load_table(spark, root, t) for t in ("access_scan", "ticket_line", "ticket_transfer"))
+    shares, late = transfers.filter("product_id IS NOT NULL"), transfers.filter("product_id IS NULL")
+    layer.write_attendance(scans, lines, shares, scratch_dir)
+    _same(layer.correct_attendance(scans, lines, shares, late, scratch_dir), [(*p, "added") for p in after - before] + [(*p, "removed") for p in before - after])
 
 
 def test_known_transfers_correct_nothing(spark, case, scratch_dir):

@@ -52,9 +52,7 @@ CASES = {
     "reentry_scans": (jobs.reentry_scans, resolution.REENTRY_SCANS_SQL),
     "inject_nulls": (jobs.inject_nulls, inject.PLANTED_MISSING_IDENTIFIERS_SQL),
     "scramble_timestamps": (jobs.scramble_timestamps, inject.SCRAMBLED_SCAN_TIMES_SQL),
-    "datetime_round_trip": (jobs.datetime_round_trip, inject.DATETIME_ROUND_TRIP_SQL),
     "inject_label_variants": (jobs.inject_label_variants, inject.PLANTED_LABEL_VARIANTS_SQL),
-    "label_round_trip": (jobs.label_round_trip, inject.LABEL_ROUND_TRIP_SQL),
     "sample_transfers": (jobs.sample_transfers, inject.SAMPLED_TRANSFERS_SQL),
     "sample_seat_shares": (jobs.sample_seat_shares, inject.SAMPLED_SEAT_SHARES_SQL),
     "estate_ingest": (jobs.estate_ingest, estate.ESTATE_INGEST_REPORT_SQL),
