@@ -1,7 +1,8 @@
 """Benchmark passages in training documents, found by latent semantic retrieval.
 
-The benchmark's items are weighted by TF-IDF, with word frequencies counted over all documents,
-and a randomised singular value decomposition turns them into short latent vectors. Every
+The benchmark's items are weighted by TF-IDF, with word frequencies counted over the items, so that
+no number of copies in the documents changes what a word weighs. A randomised singular value
+decomposition turns them into short latent vectors. Every
 document is read in passages of 32 words that overlap by half; those whose latent vector points
 the way of an item's and holds enough of its weight are candidates. A candidate counts if the longest common subsequence of
 words covers enough of the item, and enough of the item's answer is there too, so reworded
@@ -28,8 +29,6 @@ from matchday.llm.tokens import Words, words_of
 #: Words are hashed to so many features, which bounds all that is sent to the executors.
 FEATURE_BITS = 18
 HALF_PASSAGE = 16
-#: Words in a larger share of the documents weigh nothing, unless an item has no others.
-FREQUENT = 0.05
 #: A passage's vector counts as at least this share of the item's length, so that one word in
 #: common doesn't make a candidate.
 LEAST_LENGTH = 0.6
@@ -88,36 +87,7 @@ def _parts(texts: pa.Array) -> Iterator[tuple[int, Words]]:
         at = to
 
 
-def document_frequencies(docs: DataFrame, row: np.ndarray, rows: int) -> tuple[np.ndarray, int]:
-    """In how many documents each benchmark feature occurs, and the number of documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, texts = np.zeros(rows, np.int64), 0
-        for batch in batches:
-            texts += batch.num_rows
-            for _, words in _parts(batch.column(0)):
-                of = row[_features(words.hashes)]
-                at = np.flatnonzero(of)
-                once = np.zeros((len(words.first) - 1) * rows, bool) if len(words.first) * rows < 1 << 24 else None
-                pairs = words.text_of()[at] * rows + of[at]
-                if once is None:
-                    pairs = np.unique(pairs)
-                else:
-                    once[pairs] = True
-                    pairs = np.flatnonzero(once)
-                found += np.bincount(pairs % rows, minlength=rows)
-        found[0] = texts  # place 0 belongs to no feature
-        at = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["row", "docs"])
-
-    counts = docs.select("text").mapInArrow(count, "row long, docs long").groupBy("row").agg(F.sum("docs").alias("docs"))
-    out = np.zeros(rows, np.int64)
-    for r in counts.collect():
-        out[r["row"]] = r["docs"]
-    return out, int(out[0])
-
-
-def latent_space(docs: DataFrame, items: DataFrame, dimensions: int = 64, rounds: int = 3) -> LatentSpace:
+def latent_space(items: DataFrame, dimensions: int = 64, rounds: int = 3) -> LatentSpace:
     """Decompose the TF-IDF matrix of ``items`` (column ``text``) without gathering its rows.
 
     Randomised range finding: each round multiplies a thin random matrix by the TF-IDF matrix and
@@ -126,26 +96,18 @@ def latent_space(docs: DataFrame, items: DataFrame, dimensions: int = 64, rounds
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_features(words_of(batch.column(0), plain=True).hashes)))], ["feature"])
+            words = words_of(batch.column(0), plain=True)
+            once = np.unique(words.text_of() << FEATURE_BITS | _features(words.hashes))
+            found, texts = np.unique(once & ((1 << FEATURE_BITS) - 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(texts)], ["feature", "items"])
 
-    used = sorted(r.feature for r in items.select("text").mapInArrow(features, "feature long").distinct().collect())
+    counts = items.select("text").mapInArrow(features, "feature long, items long").groupBy("feature").agg(F.sum("items").alias("items"))
+    used = sorted((r["feature"], r["items"]) for r in counts.collect())
     row = np.zeros(1 << FEATURE_BITS, np.int32)
-    row[used] = np.arange(1, len(used) + 1)
-    found, texts = document_frequencies(docs, row, len(used) + 1)
-    weights = np.log((1 + texts) / (1 + found)).astype(np.float32)
-    frequent = found > FREQUENT * texts
-
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = words_of(batch.column(0), plain=True)
-            places = row[_features(words.hashes)]
-            alone = [p for a, b in zip(words.first, words.first[1:], strict=False) if frequent[p := places[a:b]].all()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate([places[:0], *alone])).astype(np.int64))], ["place"])
-
-    frequent[[r.place for r in items.select("text").mapInArrow(needed, "place long").distinct().collect()]] = False
-    weights[frequent] = 0
-    weights[0] = 0
-    row[row > 0] *= ~frequent[row[row > 0]]
+    row[[feature for feature, _ in used]] = np.arange(1, len(used) + 1)
+    texts = items.count()
+    # above zero even for a word that all items have
+    weights = np.array([0, *[np.log1p(texts / n) for _, n in used]], np.float32)
     wide = min(dimensions + 8, max(1, len(used)))
 
     def product(thin: np.ndarray) -> np.ndarray:
@@ -203,13 +165,13 @@ def _item(item_id: int, words: list[int], answer: list[int]) -> Item:
 Finder = Callable[[pa.Array], Iterator[tuple[int, int, float, float, float]]]
 
 
-def finders(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> Iterator[Finder]:
+def finders(items: DataFrame, limits: Limits = Limits()) -> Iterator[Finder]:
     """Functions that find the copied items in a column of texts; each knows up to 4,096 items.
 
     A function yields ``text index, item id, cosine, common share, answer share``.
     """
     items = items.select(F.col("item_id").cast("long"), "text", F.col("answer") if "answer" in items.columns else F.lit(None).cast("string").alias("answer"))
-    space = latent_space(docs, items)
+    space = latent_space(items)
     rows = items.toLocalIterator()
     while block := list(islice(rows, ITEMS_AT_ONCE)):
         words = words_of(pa.array([r.text for r in block], pa.string()), plain=True)
@@ -267,7 +229,7 @@ def contaminated(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of, schema)
 
     out = docs.sparkSession.createDataFrame([], schema)
-    for find in finders(docs, items, limits):
+    for find in finders(items, limits):
         out = out.union(search(find))
     return out
 
@@ -285,6 +247,6 @@ def without_contaminated(docs: DataFrame, items: DataFrame, limits: Limits = Lim
         return of
 
     out = docs
-    for find in finders(docs, items, limits):
+    for find in finders(items, limits):
         out = out.mapInArrow(keep(find, docs.columns.index("text")), docs.schema)
     return out

@@ -93,6 +93,15 @@ def test_benchmark_items_are_found(spark, odd_docs, no_docs):
     assert decontaminate.without_contaminated(odd_docs, items).count() == len(odd_rows())
 
 
+@pytest.mark.parametrize(("n_docs", "every"), [(90, 3), (1, 1), (4, 1), (10, 2)])
+def test_reworded_items_are_found_however_many_copies_there_are(spark, n_docs, every):
+    items = [(i, words(100 + i, 40).replace("a", "tra").replace("b", "lo")) for i in range(5)]
+    reworded = " ".join(w if j % 8 else "other" for j, w in enumerate(items[2][1].split()))
+    docs = [(i, f"{words(i, 50)} {words(i + 200, 40) if i % every else reworded} {words(i + 50, 9)}") for i in range(n_docs)]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 2) for i in range(0, n_docs, every)}
+
+
 def test_pipeline(spark):
     root = str(data_dir() / "odd")
     done = corpus_pipeline.run(spark, root)
