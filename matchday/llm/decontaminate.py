@@ -3,10 +3,11 @@
 The benchmark's items are weighted by TF-IDF, with word frequencies counted over the items, so that
 no number of copies in the documents changes what a word weighs. A randomised singular value
 decomposition turns them into short latent vectors. Every
-document is read in passages of 32 words that overlap by half; those whose latent vector points
-the way of an item's and holds enough of its weight are candidates. A candidate counts if the longest common subsequence of
-words covers enough of the item, and enough of the item's answer is there too, so reworded
-passages are found and passages on the same subject are left alone.
+document is read in passages of 32 words that overlap by half, and longer items are cut into
+passages of that length, too. Where the latent vector of a document's passage points the way of an
+item's and holds enough of its weight, the two are candidates. A candidate counts if the longest
+common subsequence of words covers enough of the whole item, and enough of the item's answer is
+there too, so reworded passages are found and passages on the same subject are left alone.
 
 Case and ASCII punctuation don't matter. Where the benchmark has no ``answer`` column, the last
 quarter of an item's words stands for its answer.
@@ -29,7 +30,9 @@ from matchday.llm.tokens import Words, words_of
 #: Words are hashed to so many features, which bounds all that is sent to the executors.
 FEATURE_BITS = 18
 HALF_PASSAGE = 16
-#: A passage's vector counts as at least this share of the item's length, so that one word in
+#: Words from one passage of a long item to the next: few, so that one of them nearly meets the document's.
+ITEM_STEP = 8
+#: A passage's vector counts as at least this share of the item's passage, so that one word in
 #: common doesn't make a candidate.
 LEAST_LENGTH = 0.6
 #: Items compared in one pass over the documents.
@@ -142,11 +145,15 @@ class Item:
     size: int
     answer: Counter
 
-    def common(self, words: list[int]) -> float:
-        """Length of the longest common subsequence with ``words``, as a share of the item."""
+    def common(self, words: list[int], least: float) -> float:
+        """Length of the longest common subsequence with ``words``, as a share of the item; 0 if too few are its words for ``least``."""
+        places = self.places
+        shared = [places[w] for w in words if w in places]
+        if len(shared) < least * self.size:
+            return 0.0
         row = every = (1 << self.size) - 1
-        for w in words:
-            hit = row & self.places.get(w, 0)
+        for place in shared:
+            hit = row & place
             row = ((row + hit) | (row - hit)) & every
         return (self.size - row.bit_count()) / self.size
 
@@ -162,6 +169,12 @@ def _item(item_id: int, words: list[int], answer: list[int]) -> Item:
     return Item(item_id, places, len(words), Counter(answer or words[-(-3 * len(words) // 4) :] or words))
 
 
+def _item_passages(size: int) -> list[slice]:
+    """Where the passages of an item of ``size`` words lie; the last one ends with the item."""
+    last = max(0, size - 2 * HALF_PASSAGE)
+    return [slice(at, at + 2 * HALF_PASSAGE) for at in [*range(0, last, ITEM_STEP), last]]
+
+
 Finder = Callable[[pa.Array], Iterator[tuple[int, int, float, float, float]]]
 
 
@@ -178,11 +191,13 @@ def finders(items: DataFrame, limits: Limits = Limits()) -> Iterator[Finder]:
         answers = words_of(pa.array([r.answer for r in block], pa.string()), plain=True)
         known = [(_item(r.item_id, words.of(i).tolist(), answers.of(i).tolist()), i) for i, r in enumerate(block) if words.first[i] < words.first[i + 1]]
         if known:
-            sums = np.array([space.vectors[space.row[_features(words.of(i))]].sum(0) for _, i in known])
-            yield _finder(space, [x for x, _ in known], sums, limits)
+            cuts = [(no, words.of(i)[cut]) for no, (x, i) in enumerate(known) for cut in _item_passages(x.size)]
+            sums = np.array([space.vectors[space.row[_features(cut)]].sum(0) for _, cut in cuts])
+            yield _finder(space, [x for x, _ in known], np.array([no for no, _ in cuts]), sums, limits)
 
 
-def _finder(space: LatentSpace, items: list[Item], vectors: np.ndarray, limits: Limits) -> Finder:
+def _finder(space: LatentSpace, items: list[Item], item_of: np.ndarray, vectors: np.ndarray, limits: Limits) -> Finder:
+    """``vectors`` are those of the items' passages, and ``item_of`` tells whose each one is."""
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-3)
     directions = (vectors / lengths[:, None]).T
 
@@ -191,20 +206,21 @@ def _finder(space: LatentSpace, items: list[Item], vectors: np.ndarray, limits:
             passages, starts = space.passages(words)
             cosines = passages @ directions
             cosines /= np.maximum(np.linalg.norm(passages, axis=1)[:, None], LEAST_LENGTH * lengths)
-            at, item = np.nonzero(cosines >= limits.cosine)
-            cosines = cosines[at, item]
+            at, cut = np.nonzero(cosines >= limits.cosine)
+            cosines, item = cosines[at, cut], item_of[cut]
             text = np.searchsorted(words.first, starts[at], "right") - 1
-            done = set()
+            done, tried = set(), set()
             for i in np.argsort(-cosines, kind="stable").tolist():
                 pair = (int(text[i]), int(item[i]))
-                if pair in done:
+                if pair in done or (place := (int(at[i]), pair[1])) in tried:
                     continue
+                tried.add(place)
                 one = items[pair[1]]
                 # the item may begin before the passage and end after it
                 low = max(words.first[pair[0]], starts[at[i]] - max(0, one.size - HALF_PASSAGE))
                 high = min(words.first[pair[0] + 1], starts[at[i]] + max(2 * HALF_PASSAGE, HALF_PASSAGE + one.size))
                 near = words.hashes[low:high].tolist()
-                if (common := one.common(near)) >= limits.common_words and (answered := one.answered(near)) >= limits.answer_words:
+                if (common := one.common(near, limits.common_words)) >= limits.common_words and (answered := one.answered(near)) >= limits.answer_words:
                     done.add(pair)
                     yield first_text + pair[0], one.item_id, float(cosines[i]), common, answered
 

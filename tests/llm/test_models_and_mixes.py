@@ -102,6 +102,14 @@ def test_reworded_items_are_found_however_many_copies_there_are(spark, n_docs, e
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, 2) for i in range(0, n_docs, every)}
 
 
+def test_long_items_are_found(spark):
+    items = [(i, words(300 + i, 250).replace("a", "tra").replace("b", "lo")) for i in range(12)]
+    reworded = [" ".join(w if i < 6 or j % 3 else "other" for j, w in enumerate(text.split())) for i, text in items]
+    docs = [(i, f"{words(i, 41 + i)} {text} {words(i + 50, 70)}") for i, text in enumerate(reworded)] + [(i, words(i, 400)) for i in range(12, 40)]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(12)}
+
+
 def test_pipeline(spark):
     root = str(data_dir() / "odd")
     done = corpus_pipeline.run(spark, root)
