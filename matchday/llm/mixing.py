@@ -67,7 +67,7 @@ class Mix:
 
     def __init__(self, docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = 8, seed: int = 0):
         spark = docs.sparkSession
-        sized = docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"))
+        sized = docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
         totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs")).collect()
         totals.sort(key=lambda r: (r.source is None, r.source or ""))
         sizes = [r["size"] for r in totals]
@@ -87,7 +87,10 @@ class Mix:
         self._sized = sized
 
     def positions(self) -> DataFrame:
-        """Each row with the place of its first word in its source: ``doc_id, size, source_no, source_size, target, start``."""
+        """Each row with the place of its first word in its source.
+
+        Columns: ``doc_id, source, text_hash, size, source_no, source_size, target, start``.
+        """
         named = self._sized.join(F.broadcast(self.sources), F.col("source").eqNullSafe(F.col("name")))
         named = named.withColumn("lane", F.pmod(F.xxhash64(F.lit(self.seed), "doc_id", "size"), F.col("lanes")))
         lanes = named.groupBy("source_no", "lane").agg(F.sum("size").alias("words"))
@@ -95,7 +98,7 @@ class Mix:
         lanes = lanes.select("source_no", "lane", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("lane_start"))
         inside = Window.partitionBy("source_no", "lane").orderBy(F.xxhash64("doc_id", F.lit(self.seed)), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
         placed = named.withColumn("in_lane", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(lanes, ["source_no", "lane"])
-        return placed.select("doc_id", "size", "source_no", "source_size", "target", (F.col("lane_start") + F.col("in_lane")).alias("start"))
+        return placed.select("doc_id", "source", "text_hash", "size", "source_no", "source_size", "target", (F.col("lane_start") + F.col("in_lane")).alias("start"))
 
     def slots(self) -> DataFrame:
         """The mix itself: ``shard, source_no, turn, block``, a row for every block taken."""
@@ -129,19 +132,24 @@ class Mix:
         return by_doc.agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken")).select("doc_id", "size", "source_size", "target", "taken")
 
     def repeats(self) -> DataFrame:
-        """``doc_id, times``: how often the mix takes the block where a document begins, if at all.
+        """``doc_id, source, text_hash, rows, times``: how often the mix takes the blocks where documents begin, if at all.
 
-        For a mix of whole documents. Of rows that share a ``doc_id``, the first decides for all.
+        For a mix of whole documents. Rows alike in id, source and text are counted together:
+        ``times`` is the sum over all ``rows`` of them.
         """
         times = self._times()
         docs = self.positions().withColumn("block", F.expr(f"start div {BLOCK}"))
-        first = docs.join(times, ["source_no", "block"], "left").groupBy("doc_id").agg(F.min_by(F.coalesce("times", F.lit(0)), F.struct("source_no", "start")).alias("times"))
-        return first.where("times > 0")
+        alike = docs.join(times, ["source_no", "block"], "left").groupBy("doc_id", "source", "text_hash")
+        return alike.agg(F.count(F.lit(1)).alias("rows"), F.sum("times").alias("times")).where("times > 0")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
-    """``docs`` mixed as whole documents: each row as many times as the mix takes it, all columns as they are."""
-    times = Mix(docs, weights, seed=seed).repeats().select(F.col("doc_id").alias("id"), "times")
-    columns = [docs[c] for c in docs.columns]
-    joined = docs.join(times, docs["doc_id"].eqNullSafe(times["id"]))
-    return joined.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int"))).alias("copy no")).drop("copy no")
+    """``docs`` mixed as whole documents: each row as many times as the mix takes it, all columns as they are.
+
+    Rows alike in id, source and text share out their times evenly; who gets one of the rest is drawn.
+    """
+    times = Mix(docs, weights, seed=seed).repeats().toDF("of_id", "of_source", "of_text", "alike", "times")
+    same = docs["doc_id"].eqNullSafe(times["of_id"]) & docs["source"].eqNullSafe(times["of_source"]) & (F.xxhash64(docs["text"]) == times["of_text"])
+    copies = F.floor(F.col("times") / F.col("alike") + F.rand(seed)).cast("int")
+    joined = docs.join(times, same).select(*[docs[c] for c in docs.columns], copies.alias("copies made"))
+    return joined.withColumn("copy no", F.explode(F.array_repeat(F.lit(0), F.col("copies made")))).drop("copies made", "copy no")

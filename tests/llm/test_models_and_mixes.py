@@ -78,6 +78,13 @@ def test_mix_near_targets(spark):
     assert len(by_source) == 3 and all(abs(r.taken - r.target) < 0.02 * r.target for r in by_source)
 
 
+def test_mixed_documents_near_targets_without_ids(spark):
+    text = F.when(F.col("id") % 2 == 0, F.repeat(F.lit("w "), 10)).otherwise(F.concat(F.repeat(F.lit("w "), 9), F.col("id").cast("string")))
+    docs = spark.range(6000).select(F.when(F.col("id") % 5 == 0, 7).cast("long").alias("doc_id"), text.alias("text"), (F.col("id") % 3).cast("string").alias("source"))
+    found = {r.source: r["count"] for r in mixing.mixed_documents(docs).groupBy("source").count().collect()}
+    assert [found.get(s, 0) for s in "012"] == pytest.approx(mixing.targets([2000] * 3, [5, 2, 1]), rel=0.1)
+
+
 def test_benchmark_items_are_found(spark, odd_docs, no_docs):
     items = [(i, words(100 + i, 40).replace("a", "tra").replace("b", "lo")) for i in range(30)] + [(99, ""), (98, None)]
     own = [w.split() for _, w in items[:30]]
