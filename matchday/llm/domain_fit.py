@@ -37,6 +37,11 @@ def _total_counts(keys: np.ndarray, target: np.ndarray, rest: np.ndarray) -> tup
     return np.bincount(which, target)[which], np.bincount(which, rest)[which]
 
 
+def corpus_counts(asked: DataFrame) -> DataFrame:
+    """The blocks' counts summed over the corpus, whose words can be more than 32 bits count."""
+    return answered(asked, _total_counts, {"target": np.uint64, "rest": np.uint64}, target=np.uint32, rest=np.uint32)
+
+
 def _texts_and_marks(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The documents of a block, and which of them the target has."""
     marked = table["marked"].to_numpy()
@@ -79,7 +84,7 @@ def domain_fit(docs: DataFrame, target: DataFrame) -> DataFrame:
         of = np.concatenate([text, text[starts]])
         _, same, times = np.unique(of * (which.max(initial=0) + 1) + which, return_inverse=True, return_counts=True)
         mine = times[same]
-        sides = [read_answers(told, name, np.uint32) for name in ("target", "rest")]
+        sides = [read_answers(told, name, np.uint64) for name in ("target", "rest")]
         sizes = [float(s[0]) if len(s) else 0.0 for s in sides]
         overall = (sides[0][which[:n]].astype(float) + sides[1][which[:n]]) / max(1.0, sum(sizes))
         losses = []
@@ -96,6 +101,6 @@ def domain_fit(docs: DataFrame, target: DataFrame) -> DataFrame:
         return pa.table([own["doc_id"], pa.array(n_words), *per_word, difference], ["doc_id", "n_words", "target_loss", "rest_loss", "difference"])
 
     asked = rows.groupBy("block").applyInArrow(ask, "part int, block int, keys binary, target binary, rest binary")
-    told = answered(asked, _total_counts, {"target": np.uint32, "rest": np.uint32}, target=np.uint32, rest=np.uint32)
+    told = corpus_counts(asked)
     schema = "doc_id long, n_words long, target_loss double, rest_loss double, difference double"
     return rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, schema)
