@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontaminate, domain_fit, lines, mixing, passages, quality, secrets, shards, simhash, topk
+from matchday.llm import decontaminate, domain_fit, lines, mixing, passages, quality, resampling, secrets, shards, simhash, topk
 
 #: Labelled texts that the quality network is trained on, at most.
 TRAINING_ROWS = 2000
@@ -100,3 +100,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document, in its own or in other words."""
     return decontaminate.contaminated(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how much it reads like the benchmark, and its place among the tenth drawn by that."""
+    return resampling.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
