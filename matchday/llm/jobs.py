@@ -7,10 +7,13 @@ compare; use the operators themselves for the texts.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontaminate, domain_fit, lines, mixing, passages, quality, resampling, secrets, shards, simhash, topk
+from matchday.llm import decontaminate, domain_fit, lines, mixing, passages, quality, resampling, secrets, shards, simhash, topk, warc
+from matchday.session import shared_folder
 
 #: Labelled texts that the quality network is trained on, at most.
 TRAINING_ROWS = 2000
@@ -102,6 +105,24 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontaminate.contaminated(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: what an archive of all pages, with equal payloads kept once, gives back for it."""
+    pages = _read(spark, root, "pages").select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
+    captures = warc.refer_to_equal(pages, "page_id")
+
+    def name(page: str) -> Column:
+        return F.concat(F.lit("urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(":"), "digest")
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, "^urn:page:(-?[0-9]*):", 1).try_cast("long")
+
+    folder = f"{shared_folder(spark)}/archive-{uuid4().hex}"
+    refers_to = F.when(F.col("refers_to").isNotNull(), name("refers_to")).alias("refers_to")
+    warc.write_archive(captures.select(name("page_id").alias("record_id"), "url", "payload", "digest", refers_to), folder)
+    found = warc.read_archive(spark, folder)
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how much it reads like the benchmark, and its place among the tenth drawn by that."""
     return resampling.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
