@@ -7,12 +7,13 @@ compare; use the operators themselves for the texts.
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontaminate, domain_fit, lines, mixing, passages, quality, resampling, secrets, shards, simhash, topk, warc
+from matchday.llm import alignment, decontaminate, domain_fit, lines, mixing, passages, quality, resampling, secrets, shards, simhash, topk, warc
 from matchday.session import shared_folder
 
 #: Labelled texts that the quality network is trained on, at most.
@@ -105,6 +106,15 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontaminate.contaminated(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
 
 
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how its byte-level tokens and its pieces line up, and how usual their links are.
+
+    ``tokenizers`` is the folder with both vocabularies, on every worker; ``TOKENIZER_DIR`` if not given.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.align(_read(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Per page: what an archive of all pages, with equal payloads kept once, gives back for it."""
     pages = _read(spark, root, "pages").select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
