@@ -70,13 +70,15 @@ def _salted_side(df: DataFrame, key: str, hot: DataFrame, salt_name: str) -> Dat
     )
 
 
-def link_scans(scans: DataFrame, lines: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def link_scans(scans: DataFrame, lines: DataFrame, hot_rows: int | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Each scan with every ticket line of exactly its identifier; unmatched scans kept with NULLs.
 
+    ``also`` names further scan columns to keep.
+
     Barcodes held by more than ``hot_rows`` lines are split across buckets as in
     :func:`resolve_scans`.
     """
-    cols = ["scan_id", "product_id", "ticket_identifier", "gate"]
+    cols = ["scan_id", "product_id", "ticket_identifier", "gate", *also]
     hot = hot_barcodes(lines, "ticket_identifier", hot_rows)
     lk = lines.filter(F.col("ticket_identifier").isNotNull()).select(
         F.col("ticket_identifier").alias("_lid"), "ticket_line_id", "purchaser_fan_id"

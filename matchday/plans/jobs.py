@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.operators import audit, cleaning, inject, people, resolution, segments
+from matchday.operators import audit, cleaning, custody, gates, inject, people, resolution, segments, suggestions
 from matchday.plans import layer as layer_jobs
 from matchday.session import job_folder
 from matchday.sources.estate import estate_ingest as _estate_ingest, load_estate, load_table
@@ -205,6 +205,11 @@ def label_variant_inventory(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.label_variant_inventory(_t(spark, root, "ticket_line"))
 
 
+def unmapped_label_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """A category for each unknown label, by its closest known spelling."""
+    return suggestions.unmapped_label_suggestions(_t(spark, root, "ticket_line"))
+
+
 def status_label_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Lines per status label."""
     return cleaning.status_label_breakdown(_t(spark, root, "ticket_line"))
@@ -298,6 +303,21 @@ def late_transfer_resolutions(spark: SparkSession, root: str) -> DataFrame:
     return resolution.late_transfer_resolutions(_t(spark, root, "access_scan"), _t(spark, root, "ticket_line"), _t(spark, root, "ticket_transfer"))
 
 
+def scan_holders_at_entry(spark: SparkSession, root: str) -> DataFrame:
+    """Each visit credited to the person who held the ticket when it was scanned."""
+    return custody.holders_at_entry(_t(spark, root, "access_scan"), _t(spark, root, "ticket_line"), _t(spark, root, "ticket_transfer"))
+
+
+def gate_arrival_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest 15 minutes at each gate of each match."""
+    return gates.gate_arrival_peaks(_t(spark, root, "access_scan"), _t(spark, root, "product_catalogue"))
+
+
+def orphan_barcode_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Tickets that scanned barcodes without a ticket may have been meant for."""
+    return suggestions.orphan_barcode_candidates(_t(spark, root, "access_scan"), _t(spark, root, "ticket_line"))
+
+
 # --- layer and reports -------------------------------------------------------------------
 
 
@@ -493,6 +513,12 @@ def fixture_attendance_stream(spark: SparkSession, root: str) -> DataFrame:
     return feeds.fixture_attendance_stream(spark, root, out, cp)
 
 
+def late_ticket_link_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Scans linked to their tickets while both feeds arrive; returns the links appended so far."""
+    out, cp = _stream_paths(spark, "late_ticket_link_stream", root)
+    return feeds.late_ticket_link_stream(spark, root, out, cp)
+
+
 def cashless_audit_stream(spark: SparkSession, root: str) -> DataFrame:
     """The cashless missing-order-reference audit kept current over the cashless feed."""
     out, cp = _stream_paths(spark, "cashless_audit_stream", root)

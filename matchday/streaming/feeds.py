@@ -1,21 +1,22 @@
-"""Structured Streaming versions of scan resolution and the missing-reference audits.
+"""Structured Streaming versions of scan resolution, attendance, linking and the missing-reference audits.
 
-The access-control and cashless feeds arrive as files. Each job reads its feed as a file
-stream, keeps its progress and state in a checkpoint folder, and writes to a sink that makes
-every micro-batch exactly-once: the Parquet file sink (append) for resolved scans, a folder for
-each batch for attendance, and an idempotent overwrite of the running totals for audits. Run with an ``availableNow`` trigger
-the job consumes what has arrived and stops; rerun with the same checkpoint it resumes where it
-stopped, without losing or repeating rows. If a file that was consumed has since been replaced or
-removed, the job starts over in a new checkpoint and output folder.
+The access-control, ticketing and cashless feeds arrive as files. Each job reads its feed as a file
+stream, keeps its progress and state in a checkpoint folder, and writes to a sink that makes every
+micro-batch exactly-once: the Parquet file sink (append) for rows, an idempotent overwrite of the
+running totals for audits. Run with an ``availableNow`` trigger the job consumes what has arrived and
+stops; rerun with the same checkpoint it resumes where it stopped, without losing or repeating rows.
+If its earlier input has changed since, it starts over in a new checkpoint and output folder.
 
-Ticket lines and transfers are read whole as static tables, turned once per run into stored
+Where ticket lines and transfers are read whole, they are turned once per run into stored
 entitlement rows; stream-static left joins keep every scan, so the streamed result equals the
-batch resolution of the same rows whatever the batch sizes or arrival order.
+batch resolution of the same rows whatever the batch sizes or arrival order. State that must outlast
+every batch grows with the barcodes and links seen; on a large cluster, keep it in the RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -44,51 +45,82 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
 
 
-def _unchanged(spark: SparkSession, source: str, checkpoint: str) -> bool:
-    """Whether every file that the checkpoint has consumed is still there as it was."""
-    log = f"{checkpoint}/sources/0"
-    if not _exists(spark, log):
-        return True
-    seen = spark.read.text(log).select(F.from_json("value", "path string, timestamp long").alias("f")).select("f.*").where("path IS NOT NULL")
-    files = spark.read.format("binaryFile").load(source).select("path", F.unix_millis("modificationTime").alias("timestamp"))
-    return seen.join(files, ["path", "timestamp"], "left_anti").isEmpty()
+def _files(spark: SparkSession, root: str, tables: tuple[str, ...], suffix: str) -> DataFrame:
+    """``path, timestamp`` of every file of ``tables`` as it is now; no file is opened."""
+    found = spark.createDataFrame([], "path string, timestamp long")
+    for name in tables:
+        files = spark.read.format("binaryFile").load(table_path(root, name, suffix))
+        found = found.union(files.select(_plain_path(F.col("path")).alias("path"), F.unix_millis("modificationTime").alias("timestamp")))
+    return found
 
 
-def _resume(spark: SparkSession, root: str, table: str, suffix: str, out_path: str, checkpoint: str) -> tuple[str, str]:
+def _plain_path(path: Column) -> Column:
+    """A path with one slash after its scheme, however many it was written with."""
+    return F.regexp_replace(path, "^([A-Za-z0-9]+:)/+", "$1/")
+
+
+def _unchanged(spark: SparkSession, root: str, suffix: str, checkpoint: str, streamed: tuple[str, ...], whole: tuple[str, ...]) -> bool:
+    """Whether all that the run has read so far is still as it was.
+
+    Files that it consumed as a stream must still be there. Tables that it reads whole must not have
+    changed at all.
+    """
+    if _exists(spark, f"{checkpoint}/sources"):
+        log = spark.read.option("recursiveFileLookup", "true").text(f"{checkpoint}/sources")
+        seen = log.select(F.from_json("value", "path string, timestamp long").alias("f")).select("f.*").where("path IS NOT NULL")
+        # The log escapes paths as URLs do, but leaves plus signs.
+        seen = seen.withColumn("path", _plain_path(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))))
+        if not seen.join(_files(spark, root, streamed, suffix), ["path", "timestamp"], "left_anti").isEmpty():
+            return False
+    if whole and _exists(spark, f"{checkpoint}_tables"):
+        then, now = spark.read.parquet(f"{checkpoint}_tables"), _files(spark, root, whole, suffix)
+        return then.exceptAll(now).isEmpty() and now.exceptAll(then).isEmpty()
+    return True
+
+
+def _resume(
+    spark: SparkSession, root: str, suffix: str, out_path: str, checkpoint: str, streamed: tuple[str, ...], whole: tuple[str, ...] = ()
+) -> tuple[str, str]:
     """Output and checkpoint folders of the run to go on with.
 
-    A stream reads each file once, by name. New files continue the last run; if a file that it has
-    consumed was replaced or removed, its output is out of date, and a new run starts over.
+    A stream reads each file once, by name. New files of the ``streamed`` tables continue the last
+    run. If a file that it has consumed was replaced or removed, or a table that it reads ``whole``
+    has changed, its output is out of date, and a new run starts over.
     """
     run = 0
     while _exists(spark, f"{checkpoint.rstrip('/')}/{run + 1}"):
         run += 1
-    if not _unchanged(spark, table_path(root, table, suffix), f"{checkpoint.rstrip('/')}/{run}"):
+    if not _unchanged(spark, root, suffix, f"{checkpoint.rstrip('/')}/{run}", streamed, whole):
         run += 1
     return f"{out_path.rstrip('/')}/{run}", f"{checkpoint.rstrip('/')}/{run}"
 
 
+_TICKET_SIDE = ("ticket_line", "ticket_transfer")
+
+
 def _entitlement_snapshot(spark: SparkSession, root: str, checkpoint: str, suffix: str) -> tuple[DataFrame, DataFrame]:
-    """Build the ticket-side entitlement rows once per run and store them beside the checkpoint.
+    """The ticket-side entitlement rows, built once per run and stored beside its checkpoint.
 
-    Every micro-batch then joins its scans to the stored rows instead of recomputing the
-    ticket and transfer joins; a rerun rebuilds the snapshot from the tables as they are then.
-    The barcodes that must be split are counted once, too, and stored beside it.
+    Every micro-batch joins its scans to the stored rows instead of recomputing the ticket and
+    transfer joins, and so does a resumed run. The barcodes that must be split are counted once,
+    too, and stored beside them. The list of the tables' files is written last: with it, the
+    snapshot is complete.
     """
-    path = f"{checkpoint.rstrip('/')}_entitlements"
-    ent = resolution.entitlements(load_table(spark, root, "ticket_line", suffix), load_table(spark, root, "ticket_transfer", suffix))
-    ent.write.mode("overwrite").parquet(path)
-    ent = spark.read.schema(ent.schema).parquet(path)
-    hot = resolution.hot_barcodes(ent, "_eid")
-    hot.write.mode("overwrite").parquet(f"{path}_hot")
-    return ent, spark.read.schema(hot.schema).parquet(f"{path}_hot")
+    path, done = f"{checkpoint}_entitlements", f"{checkpoint}_tables"
+    ent = resolution.entitlements(*(load_table(spark, root, t, suffix) for t in _TICKET_SIDE))
+    if not _exists(spark, done):
+        files = spark.createDataFrame(_files(spark, root, _TICKET_SIDE, suffix).collect(), "path string, timestamp long")
+        ent.write.mode("overwrite").parquet(path)
+        resolution.hot_barcodes(spark.read.schema(ent.schema).parquet(path), "_eid").write.mode("overwrite").parquet(f"{path}_hot")
+        files.write.mode("overwrite").parquet(done)
+    return spark.read.schema(ent.schema).parquet(path), spark.read.parquet(f"{path}_hot")
 
 
 def scan_resolution_stream(
     spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
     """Resolve scans as the feed delivers them, appending resolved rows to ``out_path``."""
-    out_path, checkpoint = _resume(spark, root, "access_scan", suffix, out_path, checkpoint)
+    out_path, checkpoint = _resume(spark, root, suffix, out_path, checkpoint, ("access_scan",), _TICKET_SIDE)
     scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger)
     resolved = resolution.resolve_with(scans, *_entitlement_snapshot(spark, root, checkpoint, suffix))
     _append_rows(resolved, out_path, checkpoint)
@@ -98,31 +130,39 @@ def scan_resolution_stream(
 def fixture_attendance_stream(
     spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
-    """Maintain the fan-per-fixture grain as scans arrive; each pair is emitted once.
+    """Maintain the fan-per-fixture grain as scans arrive; each pair is appended once.
 
-    Every micro-batch is first reduced to its distinct barcodes per fixture, before anything is
-    shuffled by barcode, so a barcode that fills a batch costs no more than any other. Pairs that
-    earlier batches have written are left out; a batch that is repeated replaces its own output.
+    Two sets are kept as the stream's state: the barcodes seen at each fixture, so that only a
+    barcode's first scan there meets its tickets, and the pairs appended so far. So a batch reads no
+    earlier output, and its cost depends on its own scans alone.
     """
-    out_path, checkpoint = _resume(spark, root, "access_scan", suffix, out_path, checkpoint)
-    ent, hot = _entitlement_snapshot(spark, root, checkpoint, suffix)
-    columns = "fan_id long, product_id long"
-
-    def written() -> DataFrame:
-        if not _exists(spark, out_path):
-            return spark.createDataFrame([], f"{columns}, batch long")
-        return spark.read.schema(f"{columns}, batch long").parquet(out_path)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        scans = batch.dropDuplicates(["ticket_identifier", "product_id"])
-        pairs = resolution.fan_fixture_attendance(resolution.resolve_with(scans, ent, hot))
-        old = written().filter(F.col("batch") < batch_id).select(F.col("fan_id").alias("_fan"), F.col("product_id").alias("_product"))
-        new = pairs.join(old, (F.col("fan_id") == F.col("_fan")) & F.col("product_id").eqNullSafe(F.col("_product")), "left_anti")
-        new.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+    out_path, checkpoint = _resume(spark, root, suffix, out_path, checkpoint, ("access_scan",), _TICKET_SIDE)
+    scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger).filter("ticket_identifier IS NOT NULL")
+    first = scans.dropDuplicates(["ticket_identifier", "product_id"])
+    pairs = resolution.fan_fixture_attendance(resolution.resolve_with(first, *_entitlement_snapshot(spark, root, checkpoint, suffix)))
+    _append_rows(pairs, out_path, checkpoint)
+    return spark.read.schema(pairs.schema).parquet(out_path)
 
-    scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger)
-    _run(scans.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint))
-    return written().drop("batch")
+
+def late_ticket_link_stream(
+    spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet", lanes: int = 8
+) -> DataFrame:
+    """Link scans to their tickets while both feeds still arrive; each link is appended once.
+
+    Scans and ticket lines wait for each other in the stream's state, for as long as it takes. A
+    scan whose ticket hasn't come is not in the result yet. The scans of one barcode are dealt over
+    ``lanes``, and its tickets wait in each, so that a busy barcode isn't one task's.
+    """
+    out_path, checkpoint = _resume(spark, root, suffix, out_path, checkpoint, ("access_scan", "ticket_line"))
+    scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger).filter("ticket_identifier IS NOT NULL")
+    lines = stream_table(spark, root, "ticket_line", suffix, max_files_per_trigger).filter("ticket_identifier IS NOT NULL")
+    waiting = scans.select("scan_id", "product_id", "ticket_identifier", F.pmod(F.xxhash64("scan_id"), F.lit(lanes)).alias("_lane"))
+    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))).alias("_lane")
+    tickets = lines.select("ticket_line_id", "purchaser_fan_id", "ticket_identifier", every_lane)
+    links = waiting.join(tickets, ["ticket_identifier", "_lane"]).dropDuplicates(["scan_id", "ticket_line_id"])
+    links = links.select("scan_id", "ticket_line_id", "product_id", "purchaser_fan_id")
+    _append_rows(links, out_path, checkpoint)
+    return spark.read.schema(links.schema).parquet(out_path)
 
 
 def _running_share(stream: DataFrame, flag, out_path: str, checkpoint: str) -> DataFrame:
@@ -146,7 +186,7 @@ def missing_identifier_audit_stream(
     spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
     """Keep the missing-identifier audit current while scans arrive."""
-    out_path, checkpoint = _resume(spark, root, "access_scan", suffix, out_path, checkpoint)
+    out_path, checkpoint = _resume(spark, root, suffix, out_path, checkpoint, ("access_scan",))
     scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger)
     t = _running_share(scans, F.col("ticket_identifier").isNull(), out_path, checkpoint)
     return t.select(
@@ -160,7 +200,7 @@ def cashless_audit_stream(
     spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
     """Keep the cashless missing-order-reference audit current while payment rows arrive."""
-    out_path, checkpoint = _resume(spark, root, "cashless_transaction", suffix, out_path, checkpoint)
+    out_path, checkpoint = _resume(spark, root, suffix, out_path, checkpoint, ("cashless_transaction",))
     rows = stream_table(spark, root, "cashless_transaction", suffix, max_files_per_trigger)
     t = _running_share(rows, F.col("order_reference").isNull(), out_path, checkpoint)
     return t.select(
@@ -173,5 +213,8 @@ def cashless_audit_stream(
 # Reference SQL (DuckDB, tables registered as views under their names): once the feed is fully
 # consumed, each stream's result equals the batch query over the whole table.
 
+LATE_TICKET_LINKS_SQL = """
+SELECT DISTINCT s.scan_id, l.ticket_line_id, s.product_id, l.purchaser_fan_id FROM access_scan s JOIN ticket_line l USING (ticket_identifier)
+"""
 MISSING_IDENTIFIER_STREAM_SQL = audit.MISSING_IDENTIFIER_SHARE_SQL
 CASHLESS_AUDIT_STREAM_SQL = audit.MISSING_ORDER_REF_SHARE_SQL

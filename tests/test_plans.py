@@ -19,6 +19,7 @@ WRITERS = {
     "scan_resolution_stream",
     "missing_identifier_audit_stream",
     "fixture_attendance_stream",
+    "late_ticket_link_stream",
     "cashless_audit_stream",
     "register_layer_views",
 }

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchday.operators import audit, cleaning, inject, resolution, segments
+from matchday.operators import audit, cleaning, custody, gates, inject, resolution, suggestions
 from matchday.plans import jobs
 from matchday.plans import layer
 from matchday.sources import estate
@@ -50,6 +50,10 @@ CASES = {
     "ticket_volume_by_product_type": (jobs.ticket_volume_by_product_type, cleaning.TICKET_VOLUME_BY_PRODUCT_TYPE_SQL),
     "share_transfer_conflicts": (jobs.share_transfer_conflicts, resolution.SHARE_TRANSFER_CONFLICTS_SQL),
     "reentry_scans": (jobs.reentry_scans, resolution.REENTRY_SCANS_SQL),
+    "scan_holders_at_entry": (jobs.scan_holders_at_entry, custody.HOLDERS_AT_ENTRY_SQL),
+    "gate_arrival_peaks": (jobs.gate_arrival_peaks, gates.GATE_ARRIVAL_PEAKS_SQL),
+    "unmapped_label_suggestions": (jobs.unmapped_label_suggestions, suggestions.UNMAPPED_LABEL_SUGGESTIONS_SQL),
+    "orphan_barcode_candidates": (jobs.orphan_barcode_candidates, suggestions.ORPHAN_BARCODE_CANDIDATES_SQL),
     "inject_nulls": (jobs.inject_nulls, inject.PLANTED_MISSING_IDENTIFIERS_SQL),
     "scramble_timestamps": (jobs.scramble_timestamps, inject.SCRAMBLED_SCAN_TIMES_SQL),
     "inject_label_variants": (jobs.inject_label_variants, inject.PLANTED_LABEL_VARIANTS_SQL),
@@ -57,6 +61,7 @@ CASES = {
     "sample_seat_shares": (jobs.sample_seat_shares, inject.SAMPLED_SEAT_SHARES_SQL),
     "estate_ingest": (jobs.estate_ingest, estate.ESTATE_INGEST_REPORT_SQL),
     "missing_identifier_audit_stream": (jobs.missing_identifier_audit_stream, feeds.MISSING_IDENTIFIER_STREAM_SQL),
+    "late_ticket_link_stream": (jobs.late_ticket_link_stream, feeds.LATE_TICKET_LINKS_SQL),
     "cashless_audit_stream": (jobs.cashless_audit_stream, feeds.CASHLESS_AUDIT_STREAM_SQL),
 }
 

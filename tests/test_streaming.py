@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchday.operators import audit, resolution
@@ -67,22 +68,62 @@ def test_attendance_stream_emits_each_pair_once(spark, scratch_dir):
     assert got.count() == got.distinct().count()
 
 
-def test_attendance_stream_joins_a_hot_barcode_once_per_fixture(spark, scratch_dir, monkeypatch):
+def test_attendance_stream_joins_a_hot_barcode_once_per_fixture(spark, scratch_dir):
     src, root = str(data_dir() / "odd"), f"{scratch_dir}/static"
     for name in ("ticket_line", "ticket_transfer"):
         load_table(spark, src, name).write.parquet(f"{root}/{name}.parquet")
     one = load_table(spark, src, "ticket_line").filter("length(ticket_identifier) > 0").first().ticket_identifier
     scans = spark.range(5000).select(F.col("id").alias("scan_id"), (F.col("id") % 2).alias("product_id"), F.lit(one).alias("ticket_identifier"), F.lit(None).cast("string").alias("scanned_at"), F.lit(None).cast("string").alias("gate"))
     scans.select(SCHEMAS["access_scan"].fieldNames()).coalesce(1).write.parquet(f"{root}/access_scan.parquet")
-    met, resolve = [], resolution.resolve_with
+    assert not feeds.fixture_attendance_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/cp").isEmpty()
+    # What passed on to the tickets is what the state remembers of the scans.
+    states = [spark.read.format("statestore").option("operatorId", i).load(f"{scratch_dir}/cp/0") for i in (0, 1)]
+    barcodes = next(s for s in states if "ticket_identifier" in s.schema["key"].dataType.fieldNames())
+    assert barcodes.count() == 2
 
-    def counted(batch, *tickets):
-        met.append(batch.count())
-        return resolve(batch, *tickets)
 
-    monkeypatch.setattr(resolution, "resolve_with", counted)
-    assert not feeds.fixture_attendance_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/cp").isEmpty()
-    assert met == [2]
+def test_late_tickets_link_in_any_order_of_arrival(spark, scratch_dir):
+    src, root = str(data_dir() / "odd"), f"{scratch_dir}/static"
+    parts = {t: [load_table(spark, src, t).filter(F.pmod(F.xxhash64(key), F.lit(3)) == i) for i in range(3)] for t, key in (("access_scan", "scan_id"), ("ticket_line", "ticket_line_id"))}
+    linked, arrived = [], {t: [] for t in parts}
+    spark.createDataFrame([], SCHEMAS["ticket_line"]).write.parquet(f"{root}/ticket_line.parquet")
+    for table, i in [("access_scan", 0), ("access_scan", 1), ("ticket_line", 2), ("ticket_line", 0), ("access_scan", 2), ("access_scan", 0), ("ticket_line", 1)]:
+        parts[table][i].coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+        arrived[table].append(i)
+        if len(arrived["access_scan"]) + len(arrived["ticket_line"]) in (2, 4, 7):
+            found = _rows(feeds.late_ticket_link_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/cp", max_files_per_trigger=1))
+            scans, lines = (load_table(spark, root, t) for t in ("access_scan", "ticket_line"))
+            links = resolution.link_scans(scans, lines).filter("ticket_line_id IS NOT NULL").select("scan_id", "ticket_line_id", "product_id", "purchaser_fan_id").distinct()
+            assert found == _rows(links)
+            linked.append(len(found))
+    assert linked[0] == 0 < linked[1] < linked[2]
+    assert _runs(scratch_dir) == {"0"}
+
+
+def _runs(folder: str, stream: str = "cp") -> set[str]:
+    """The numbers of a stream's runs, from the names of their checkpoints."""
+    return {p.name for p in Path(folder, stream).iterdir() if p.name.isdigit()}
+
+
+@pytest.mark.parametrize("name", ["static", "with space+100%é"])
+def test_streams_go_on_or_start_over_as_their_input_asks(spark, scratch_dir, name):
+    src, root = str(data_dir() / "odd"), f"{scratch_dir}/{name}"
+    for table in ("access_scan", "ticket_line", "ticket_transfer"):
+        load_table(spark, src, table).coalesce(1).write.parquet(f"{root}/{table}.parquet")
+    streams = {"a": feeds.scan_resolution_stream, "b": feeds.fixture_attendance_stream, "c": feeds.missing_identifier_audit_stream, "d": feeds.late_ticket_link_stream}
+
+    def run() -> dict:
+        return {k: _rows(stream(spark, root, f"{scratch_dir}/out/{k}", f"{scratch_dir}/cp/{k}")) for k, stream in streams.items()}
+
+    first = run()
+    assert run() == first
+    assert all(_runs(scratch_dir, f"cp/{k}") == {"0"} for k in streams)
+    load_table(spark, src, "ticket_transfer").filter("product_id IS NOT NULL").coalesce(1).write.mode("overwrite").parquet(f"{root}/ticket_transfer.parquet")
+    later = run()
+    assert {k: len(_runs(scratch_dir, f"cp/{k}")) for k in streams} == {"a": 2, "b": 2, "c": 1, "d": 1}
+    resolved = resolution.resolve_scans(*(load_table(spark, root, t) for t in ("access_scan", "ticket_line", "ticket_transfer")))
+    assert later["a"] == _rows(resolved) != first["a"]
+    assert later["b"] == _rows(resolution.fan_fixture_attendance(resolved)) != first["b"]
 
 
 def test_audit_streams_resume_without_double_counting(spark, scratch_dir):
