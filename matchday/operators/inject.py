@@ -165,8 +165,9 @@ def sample_seat_shares(
     The (seat, match) pairs come from exploding the list of matches (a catalogue dimension)
     onto each seat. The exact top ``k`` per match is found without ranking a whole match in one
     task: a histogram of the draws over 65,536 buckets per match (a map-side partial count)
-    gives the bucket where the running count reaches ``k``; every pair below it is chosen, and
-    only the pairs inside that boundary bucket are ranked, to take the remainder.
+    gives the bucket where the running count reaches ``k``. Drawing again costs less than storing
+    every pair, so only pairs up to that bucket are kept, about as many as are lent. Those below it
+    are chosen, and those inside it are ranked to take the remainder.
     """
     season = lines.join(_catalogue_ids(products, "SeasonTicket"), "product_id", "left_semi").select(
         "ticket_line_id", "purchaser_fan_id"
@@ -184,8 +185,7 @@ def sample_seat_shares(
     pairs = season.select(
         "ticket_line_id", "purchaser_fan_id", F.explode(F.array(*[F.lit(int(m)).cast("long") for m in match_ids])).alias("product_id")
     ).withColumn("_h", draw_hash(salt, "ticket_line_id", "product_id"))
-    # Drawn once and stored: the histogram and both parts of the choice read the same pairs.
-    pairs = cut_lineage(pairs).withColumn("_bucket", F.shiftright("_h", _DRAW_BUCKET_SHIFT))
+    pairs = pairs.withColumn("_bucket", F.shiftright("_h", _DRAW_BUCKET_SHIFT))
     histogram = pairs.groupBy("product_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy("product_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     boundary = (
@@ -196,7 +196,7 @@ def sample_seat_shares(
         .select("product_id", F.col("_b._bucket").alias("_edge"), (F.lit(k) - F.col("_b._before")).alias("_take"))
     )
     # One row per match: the boundary table is bounded by the catalogue.
-    placed = pairs.join(F.broadcast(boundary), "product_id", "inner")
+    placed = cut_lineage(pairs.join(F.broadcast(boundary), "product_id", "inner").filter(F.col("_bucket") <= F.col("_edge")))
     below = placed.filter(F.col("_bucket") < F.col("_edge"))
     edge = placed.filter(F.col("_bucket") == F.col("_edge"))
     order = Window.partitionBy("product_id").orderBy("_h", "ticket_line_id")

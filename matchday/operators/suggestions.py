@@ -51,8 +51,9 @@ def orphan_barcode_candidates(scans: DataFrame, lines: DataFrame) -> DataFrame:
         rest = F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda i: F.struct(i.alias("place"), F.xxhash64(F.substr(F.col(text), F.lit(1), i - 1), F.substr(F.col(text), i + 1)).alias("rest")))
         return F.inline(rest)
 
+    # Barcodes have few lengths, at most as many as the longest has characters.
     lengths = orphans.select(F.char_length("_text").alias("_length")).distinct()
-    alike = tickets.join(lengths, F.char_length("_line_text") == F.col("_length"), "left_semi")
+    alike = tickets.join(F.broadcast(lengths), F.char_length("_line_text") == F.col("_length"), "left_semi")
     ones = orphans.filter("_text != ''").select("ticket_identifier", "_text", places("_text")).join(alike.select("_lines", "_line", "_line_text", places("_line_text")), ["place", "rest"])
     same_rest = (F.expr("left(_text, place - 1)") == F.expr("left(_line_text, place - 1)")) & (F.expr("substr(_text, place + 1)") == F.expr("substr(_line_text, place + 1)"))
     one_off = ones.filter(same_rest & (F.col("_text") != F.col("_line_text"))).select("ticket_identifier", F.lit(1).alias("_difference"), "_lines", "_line")
