@@ -38,6 +38,9 @@ LEAST_LENGTH = 0.6
 #: Items compared in one pass over the documents.
 ITEMS_AT_ONCE = 4096
 _WORDS_AT_ONCE = 1 << 17
+#: Marks that tell an item's words from others before words are compared exactly.
+WORD_MARKS = 4096
+_PAIRS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -200,6 +203,29 @@ def _finder(space: LatentSpace, items: list[Item], item_of: np.ndarray, vectors:
     """``vectors`` are those of the items' passages, and ``item_of`` tells whose each one is."""
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-3)
     directions = (vectors / lengths[:, None]).T
+    sizes = np.array([x.size for x in items])
+    # Which words each item has, by the last bits of their place in the latent space.
+    has = np.zeros((len(items), WORD_MARKS), bool)
+    for no, item in enumerate(items):
+        has[no, space.row[_features(np.array(list(item.places), np.uint64))] % WORD_MARKS] = True
+
+    def may_match(words: Words, item: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether enough words between ``low`` and ``high`` may be the item's; words that share a mark only add to them."""
+        rows = space.row[_features(words.hashes)]
+        known = np.flatnonzero(rows)
+        marks = rows[known] % WORD_MARKS
+        low, high = np.searchsorted(known, low), np.searchsorted(known, high)
+        enough = high - low >= limits.common_words * sizes[item]
+        for at in range(0, len(item), _PAIRS_AT_ONCE):
+            pairs = at + np.flatnonzero(enough[at : at + _PAIRS_AT_ONCE])
+            if not len(pairs):
+                continue
+            n = (high - low)[pairs]
+            ends = np.cumsum(n)
+            places = np.arange(ends[-1]) + np.repeat(low[pairs] - (ends - n), n)
+            shared = np.diff(np.cumsum(has[np.repeat(item[pairs], n), marks[places]])[ends - 1], prepend=0)
+            enough[pairs] = shared >= limits.common_words * sizes[item[pairs]]
+        return enough
 
     def find(texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         for first_text, words in _parts(texts):
@@ -209,17 +235,17 @@ def _finder(space: LatentSpace, items: list[Item], item_of: np.ndarray, vectors:
             at, cut = np.nonzero(cosines >= limits.cosine)
             cosines, item = cosines[at, cut], item_of[cut]
             text = np.searchsorted(words.first, starts[at], "right") - 1
+            # the item may begin before the passage and end after it
+            low = np.maximum(words.first[text], starts[at] - np.maximum(0, sizes[item] - HALF_PASSAGE))
+            high = np.minimum(words.first[text + 1], starts[at] + np.maximum(2 * HALF_PASSAGE, HALF_PASSAGE + sizes[item]))
+            likely = np.flatnonzero(may_match(words, item, low, high))
             done, tried = set(), set()
-            for i in np.argsort(-cosines, kind="stable").tolist():
+            for i in likely[np.argsort(-cosines[likely], kind="stable")].tolist():
                 pair = (int(text[i]), int(item[i]))
                 if pair in done or (place := (int(at[i]), pair[1])) in tried:
                     continue
                 tried.add(place)
-                one = items[pair[1]]
-                # the item may begin before the passage and end after it
-                low = max(words.first[pair[0]], starts[at[i]] - max(0, one.size - HALF_PASSAGE))
-                high = min(words.first[pair[0] + 1], starts[at[i]] + max(2 * HALF_PASSAGE, HALF_PASSAGE + one.size))
-                near = words.hashes[low:high].tolist()
+                one, near = items[pair[1]], words.hashes[low[i] : high[i]].tolist()
                 if (common := one.common(near, limits.common_words)) >= limits.common_words and (answered := one.answered(near)) >= limits.answer_words:
                     done.add(pair)
                     yield first_text + pair[0], one.item_id, float(cosines[i]), common, answered

@@ -144,16 +144,18 @@ def train(texts: list[bytes], good: list[int], steps: int = 500, batch: int = 32
 def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int = PART) -> tuple[list[bytes], list[int]]:
     """Up to ``max_rows`` labelled texts, half of them of each quality if there are as many.
 
-    ``labels`` has ``doc_id`` and ``quality``. Rows are picked by a hash of their id. Texts of over
-    ``max_bytes`` bytes are left out of training.
+    ``labels`` has ``doc_id`` and ``quality``. Rows are picked by a hash of their id. Of a text of over
+    ``max_bytes`` characters, a part of that length is taken from anywhere in it.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     order = (F.xxhash64("doc_id"), "doc_id")
     picked = known.where("quality = 0").orderBy(*order).limit(max_rows // 2).union(known.where("quality = 1").orderBy(*order).limit(max_rows // 2))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= max_bytes)
+    spare = F.greatest(F.char_length("text") - max_bytes, F.lit(0))
+    part = F.substring("text", (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int"), F.lit(max_bytes))
+    texts = docs.select("doc_id", F.coalesce(part, F.lit("")).alias("text"))
     rows = texts.join(F.broadcast(picked), "doc_id").limit(2 * max_rows).collect()
     rows.sort(key=lambda r: (r.doc_id, r.text, r.quality))
-    return [r.text.encode() for r in rows], [r.quality for r in rows]
+    return [r.text.encode()[:max_bytes] for r in rows], [r.quality for r in rows]
 
 
 def _scores(network: ByteNetwork, texts: pa.Array) -> np.ndarray:

@@ -8,6 +8,7 @@ sure trigram is run on every document. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _parser as patterns
@@ -122,6 +123,31 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return lists.select("id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often ``body`` refers to it."""
+    return F.transform(F.array(value), body).getItem(0)
+
+
+def running_sums(numbers: Column, stretch: int = 64) -> Column:
+    """For each element of an array of ints, the sum up to and with it.
+
+    Sums are appended to arrays of one ``stretch`` each, since appending copies an array.
+    """
+
+    def sums(of: Column, start: Column) -> Column:
+        """``start``, then the running sums from there."""
+        return F.aggregate(of, F.array(start), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
+
+    def cut(all_: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(all_) / stretch).cast("int")), lambda i: F.slice(all_, i * stretch + 1, stretch))
+
+    def joined(parts: Column) -> Column:
+        totals = F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda total, x: total + x))
+        return F.flatten(F.zip_with(parts, F.slice(sums(totals, F.lit(0)), 1, F.size(parts)), lambda p, start: F.slice(sums(p, start), 2, stretch)))
+
+    return _let(_let(numbers, cut), joined)
+
+
 def matched_spans(text: Column, rule: Rule) -> Column:
     """Where ``rule`` matches ``text``: an array of ``start, end`` in code points, end exclusive."""
     pattern = F.lit(rule.pattern)
@@ -131,16 +157,12 @@ def matched_spans(text: Column, rule: Rule) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
     )
     found = F.filter(found, lambda x: x["match"].isNotNull())
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,size:int>>").alias("spans"))
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["before"])
-        end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.length(x["part"]).alias("size"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def span(x: Column, end: Column) -> Column:
+        return F.struct((end - F.length(x["match"])).alias("start"), end.alias("end"), F.length(x["part"]).alias("size"))
 
-    long_enough = F.filter(F.aggregate(found, nothing, add)["spans"], lambda x: x["size"] >= rule.least)
-    return F.transform(long_enough, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    spans = _let(found, lambda all_: F.zip_with(all_, running_sums(F.transform(all_, lambda x: F.length(x["before"]) + F.length(x["match"]))), span))
+    return F.transform(F.filter(spans, lambda x: x["size"] >= rule.least), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
