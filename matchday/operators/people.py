@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.functions.datetimes import with_clean_datetime
 from matchday.operators.segments import WINDOW_SIZE, ranked_matches
+from matchday.session import cut_lineage
 
 #: An order reference that names a fan: ``ORD-26-<fan id>-<product id>``, then nothing or ``|`` and more.
 ORDER_PATTERN = r"(?is)\AORD-26-([0-9]+)-[0-9]+(?:\|.*)?\z"
@@ -73,10 +76,14 @@ def holder_attendance_trend(holders: DataFrame, products: DataFrame, attendance:
     )
 
 
+def _named_fan() -> Column:
+    """The fan id that ``order_reference`` names, NULL if none."""
+    return F.regexp_extract(F.trim("order_reference", F.lit(" ")), ORDER_PATTERN, 1).try_cast("bigint")
+
+
 def _payments(cashless: DataFrame) -> DataFrame:
-    """``product_id, fan_id, value_cents`` of every payment once; ``fan_id`` is who its reference names, if anyone."""
-    named = F.regexp_extract(F.trim("order_reference", F.lit(" ")), ORDER_PATTERN, 1).try_cast("bigint")
-    return cashless.dropDuplicates(["cashless_id"]).select("product_id", named.alias("fan_id"), "value_cents")
+    """``cashless_id, product_id, fan_id, value_cents, occurred_at`` of every payment once; ``fan_id`` is who its reference names, if anyone."""
+    return cashless.dropDuplicates(["cashless_id"]).select("cashless_id", "product_id", _named_fan().alias("fan_id"), "value_cents", "occurred_at")
 
 
 def cashless_spend_per_attendee(cashless: DataFrame, attendance: DataFrame) -> DataFrame:
@@ -172,3 +179,140 @@ def renewal_risk(holders: DataFrame, products: DataFrame, attendance: DataFrame,
     for i in range(window):
         risk = risk * (F.lit(weight * (1 - mean) + before + i) - F.col("_before")) / F.lit(weight + before + i)
     return known.select("fan_id", risk.alias("risk"), (F.col("_latest") == 0).cast("int").alias("lapsed"))
+
+
+def levels(rows: DataFrame, value: str, n: int = 5) -> Column:
+    """Each row's level from 1 to ``n``: one more than the whole part of ``n`` times the share of rows with a smaller ``value``.
+
+    NULL is smaller than any value. Rows are counted by value first. The values are then sorted over
+    all partitions and added up inside each, so no task sees them all; only the least value of each
+    level comes to the driver.
+    """
+    counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = cut_lineage(counts.orderBy(F.asc_nulls_first(value)).withColumn("_part", F.spark_partition_id()))
+    parts = ordered.groupBy("_part").agg(F.sum("_n").alias("_rows"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.select("_part", F.coalesce(F.sum("_rows").over(earlier.orderBy("_part")), F.lit(0)).alias("_before"))
+    inside = F.coalesce(F.sum("_n").over(earlier.partitionBy("_part").orderBy(F.asc_nulls_first(value))), F.lit(0))
+    smaller = ordered.withColumn("_inside", inside).join(F.broadcast(before), "_part").withColumn("_smaller", F.col("_before") + F.col("_inside"))
+    total = rows.count()
+    found = smaller.groupBy(F.floor(F.lit(n) * F.col("_smaller") / F.lit(max(total, 1))).cast("int").alias("level")).agg(F.min(value).alias("least")).collect()
+    level = F.lit(1)
+    for r in sorted(found, key=lambda r: r.level):
+        if r.level and r.least is not None:
+            level = F.when(F.col(value) >= F.lit(r.least), r.level + 1).otherwise(level)
+    return level.cast("int")
+
+
+def person_values(persons: DataFrame, facts: DataFrame, products: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Every person scored from 1 to 5 by how recently they came, how often, and how much they spent.
+
+    ``persons`` are :func:`person_records`, and ``facts`` say which fan ids are whose. Returns
+    ``person_id, last_match, recency, frequency, spend``; equal values get equal scores.
+    """
+    dates = products.filter(F.col("product_type") == "Match").groupBy("product_id").agg(F.max("product_date").alias("product_date"))
+    visits = attendance.join(F.broadcast(dates), "product_id").join(facts.select("fan_id", "person_id"), "fan_id")
+    latest = visits.groupBy("person_id").agg(F.max("product_date").alias("last_match"))
+    known = cut_lineage(persons.select("person_id", "matches_attended", "spend_cents").join(latest, "person_id", "left"))
+    scores = {"recency": "last_match", "frequency": "matches_attended", "spend": "spend_cents"}
+    return known.select("person_id", "last_match", *[levels(known, value).alias(name) for name, value in scores.items()])
+
+
+def introductions(products: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Who brought each fan to their first match: ``fan_id, first_match, introduced_by, brought, brought_in_all``.
+
+    The introducer bought the ticket that the fan came in on, and had been to an earlier match
+    themselves; a fan who came on a ticket of their own was brought by nobody. So each chain goes
+    back in time, and no chain is longer than the list of matches: counts are passed up it one step
+    a round, already added up per fan.
+    """
+    order = products.filter(F.col("product_type") == "Match").select("product_id", F.row_number().over(Window.orderBy("product_date", "product_id")).alias("_no"))
+    at_matches = resolved.filter(F.col("resolution").startswith("resolved") & F.col("attendee_fan_id").isNotNull())
+    entries = at_matches.join(F.broadcast(order), "product_id").select(F.col("attendee_fan_id").alias("fan_id"), "purchaser_fan_id", "product_id", "_no").distinct()
+    first = entries.groupBy("fan_id").agg(F.min(F.struct("_no", "product_id")).alias("_first")).select("fan_id", "_first._no", F.col("_first.product_id").alias("first_match"))
+    first = cut_lineage(first)
+    buyers = entries.join(first.select("fan_id", "_no"), ["fan_id", "_no"])
+    theirs = first.select(F.col("fan_id").alias("purchaser_fan_id"), F.col("_no").alias("_buyer_no"))
+    known = buyers.join(theirs, "purchaser_fan_id", "left").groupBy("fan_id").agg(
+        F.max(F.coalesce(F.col("purchaser_fan_id") == F.col("fan_id"), F.lit(False))).alias("_own"),
+        F.min(F.when(F.col("_buyer_no") < F.col("_no"), F.col("purchaser_fan_id"))).alias("_by"),
+    )
+    links = cut_lineage(known.filter("NOT _own AND _by IS NOT NULL").select("fan_id", F.col("_by").alias("introduced_by")))
+    step = links.groupBy(F.col("introduced_by").alias("fan_id")).agg(F.count(F.lit(1)).alias("n"))
+    brought, steps = step.withColumnRenamed("n", "brought"), []
+    while not (step := cut_lineage(step)).isEmpty():
+        steps.append(step)
+        step = step.join(links, "fan_id").groupBy(F.col("introduced_by").alias("fan_id")).agg(F.sum("n").alias("n"))
+    every = first.select("fan_id", F.lit(0).cast("long").alias("n"))
+    for step in steps:
+        every = every.unionByName(step)
+    totals = every.groupBy("fan_id").agg(F.sum("n").alias("brought_in_all"))
+    found = first.join(links, "fan_id", "left").join(brought, "fan_id", "left").join(totals, "fan_id")
+    return found.select("fan_id", "first_match", "introduced_by", F.coalesce("brought", F.lit(0)).alias("brought"), "brought_in_all")
+
+
+def timeline(fans: DataFrame, lines: DataFrame, payments: DataFrame, transfers: DataFrame, resolved: DataFrame, cashless: DataFrame) -> DataFrame:
+    """Each person's tickets bought and received, entries and payments in one order of time.
+
+    Returns ``person_id, position, event, event_at, product_id, source_id``. ``resolved`` are resolved
+    scans with their ``scanned_at``. Events without a readable time come last. Positions are counted
+    per person and hour and then added up, so that a busy account's history isn't sorted in one task.
+    """
+    paid_at = payments.select("transaction_id", "payment_date")
+    events = {
+        "bought": lines.join(paid_at, "transaction_id", "left").select(F.col("purchaser_fan_id").alias("fan_id"), F.col("payment_date").alias("_at"), "product_id", F.col("ticket_line_id").alias("source_id")),
+        "received": transfers.select(F.col("to_fan_id").alias("fan_id"), F.col("transferred_at").alias("_at"), "product_id", F.col("ticket_line_id").alias("source_id")),
+        "entered": resolved.select(F.col("attendee_fan_id").alias("fan_id"), F.col("scanned_at").alias("_at"), "product_id", F.col("scan_id").alias("source_id")),
+        "paid": _payments(cashless).select("fan_id", F.col("occurred_at").alias("_at"), "product_id", F.col("cashless_id").alias("source_id")),
+    }
+    every = None
+    for name, rows in events.items():
+        rows = rows.filter("fan_id IS NOT NULL").withColumn("event", F.lit(name))
+        every = rows if every is None else every.unionByName(rows)
+    shared = duplicate_fan_emails(fans)
+    persons = shared.join(shared.groupBy("email").agg(F.min("fan_id").alias("person_id")), "email").select("fan_id", "person_id")
+    named = every.join(persons, "fan_id", "left").withColumn("person_id", F.coalesce("person_id", "fan_id"))
+    columns = ["person_id", "event", "event_at", "product_id", "source_id"]
+    events = cut_lineage(with_clean_datetime(named, "_at", "event_at").select(*columns).distinct().withColumn("_hour", F.substring(F.col("event_at").cast("string"), 1, 13)))
+    hours = events.groupBy("person_id", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("person_id").orderBy(F.asc_nulls_last("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    before = hours.select(F.col("person_id").alias("_person"), F.col("_hour").alias("_of"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("person_id", "_hour").orderBy("event_at", "event", F.asc_nulls_last("source_id"), F.asc_nulls_last("product_id"))
+    placed = events.withColumn("_place", F.row_number().over(inside))
+    placed = placed.join(before, (F.col("person_id") == F.col("_person")) & F.col("_hour").eqNullSafe(F.col("_of")))
+    return placed.select("person_id", (F.col("_before") + F.col("_place")).alias("position"), *columns[1:])
+
+
+def with_shared_emails(fans: DataFrame, requested: DataFrame) -> DataFrame:
+    """The ``fan_id`` of every request, and of all who share an email with one."""
+    shared = duplicate_fan_emails(fans)
+    emails = shared.join(requested.select("fan_id"), "fan_id", "left_semi").select("email").distinct()
+    return requested.select("fan_id").union(shared.join(emails, "email", "left_semi").select("fan_id")).distinct()
+
+
+def erased(fans: DataFrame, lines: DataFrame, transfers: DataFrame, cashless: DataFrame, covered: DataFrame) -> dict[str, DataFrame]:
+    """The four tables without the ``covered`` fans, each with a further column ``changed``.
+
+    One new id below zero stands in for all of them, so that their visits are credited to nobody else.
+    Order references that name them are blanked; nothing else changes.
+    """
+    named = _named_fan()
+    ids = [(fans, F.col("fan_id")), (lines, F.col("purchaser_fan_id")), (transfers, F.least("from_fan_id", "to_fan_id")), (cashless, named)]
+    lowest = min((r for table, c in ids if (r := table.agg(F.min(c)).first()[0]) is not None), default=0)
+    nobody = F.lit(min(lowest, 0) - 1).cast("long")
+
+    def replaced(table: DataFrame, fans_in: dict[str, Column], value: Column) -> DataFrame:
+        """``table`` with ``value`` in each column whose fan, as ``fans_in`` tells, is covered."""
+        for column, fan in fans_in.items():
+            of = covered.select(F.col("fan_id").alias(f"_{column}"), F.lit(True).alias(f"_gone_{column}"))
+            table = table.withColumn("_fan", fan).join(of, F.col("_fan") == F.col(f"_{column}"), "left").drop("_fan", f"_{column}")
+        gone = {c: F.col(f"_gone_{c}").isNotNull() for c in fans_in}
+        kept = [F.when(gone[c], value).otherwise(F.col(c)).alias(c) if c in gone else F.col(c) for c in table.columns if not c.startswith("_gone_")]
+        return table.select(*kept, reduce(Column.__or__, gone.values()).alias("changed"))
+
+    return {
+        "fan": fans.join(covered, "fan_id", "left_anti").select(*fans.columns, F.lit(False).alias("changed")),
+        "ticket_line": replaced(lines, {"purchaser_fan_id": F.col("purchaser_fan_id")}, nobody),
+        "ticket_transfer": replaced(transfers, {c: F.col(c) for c in ("from_fan_id", "to_fan_id")}, nobody),
+        "cashless_transaction": replaced(cashless, {"order_reference": named}, F.lit(None)),
+    }

@@ -213,18 +213,18 @@ def _resolution(ident: Column, hit: Column) -> Column:
     )
 
 
-def resolve_scans(scans: DataFrame, lines: DataFrame, transfers: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def resolve_scans(scans: DataFrame, lines: DataFrame, transfers: DataFrame, hot_rows: int | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Every scan resolved to its attendee, with one of five outcomes.
 
     ``attendee_fan_id`` is the first non-NULL of share recipient, whole-transfer recipient and
     purchaser. Line status, unknown products, the ticket's own fixture and transfer times are
-    all ignored, as at the turnstile.
+    all ignored, as at the turnstile. ``also`` names further scan columns to keep.
     """
-    cols = ["scan_id", "product_id", "ticket_identifier", "gate"]
-    return _resolved_columns(_attach(scans, lines, transfers, cols, hot_rows=hot_rows))
+    cols = ["scan_id", "product_id", "ticket_identifier", "gate", *also]
+    return _resolved_columns(_attach(scans, lines, transfers, cols, hot_rows=hot_rows), also)
 
 
-def _resolved_columns(j: DataFrame) -> DataFrame:
+def _resolved_columns(j: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     return j.select(
         "scan_id",
         "product_id",
@@ -234,6 +234,7 @@ def _resolved_columns(j: DataFrame) -> DataFrame:
         "purchaser_fan_id",
         F.coalesce("share_fan_id", "whole_fan_id", "purchaser_fan_id").alias("attendee_fan_id"),
         _resolution(F.col("ticket_identifier"), F.col("_hit")).alias("resolution"),
+        *also,
     )
 
 

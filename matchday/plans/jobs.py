@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.operators import audit, cleaning, custody, gates, inject, people, resolution, segments, suggestions
+from matchday.operators import audit, cleaning, custody, gates, inject, people, resolution, sales, segments, suggestions
 from matchday.plans import layer as layer_jobs
 from matchday.session import job_folder
 from matchday.sources.estate import estate_ingest as _estate_ingest, load_estate, load_table
@@ -458,6 +458,34 @@ def renewal_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return people.renewal_risk(holders, products, _window_attendance(spark, root, matches))
 
 
+def fan_introductions(spark: SparkSession, root: str) -> DataFrame:
+    """Who brought each fan to their first match, and how many each fan has brought."""
+    return people.introductions(_t(spark, root, "product_catalogue"), _resolved(spark, root))
+
+
+def person_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every person scored by how recently they came, how often and how much they spent."""
+    return layer_jobs.person_value_scores(load_estate(spark, root), job_folder(spark, "person_value_scores", root))
+
+
+def person_timeline_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write each person's history over all systems in one order of time."""
+    return layer_jobs.person_timeline_build(load_estate(spark, root), job_folder(spark, "person_timeline_build", root))
+
+
+# --- sales -------------------------------------------------------------------------------
+
+
+def payment_reconciliation_run(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile payments with tickets, and write the baskets that don't agree to a table of their own."""
+    return layer_jobs.payment_reconciliation_run(_t(spark, root, "ticket_payment"), _t(spark, root, "ticket_line"), job_folder(spark, "payment_reconciliation_run", root))
+
+
+def match_sales_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How many days ahead each match sells its tickets."""
+    return sales.match_sales_curve(_t(spark, root, "ticket_line"), _t(spark, root, "ticket_payment"), _t(spark, root, "product_catalogue"))
+
+
 # --- defect injection --------------------------------------------------------------------
 
 

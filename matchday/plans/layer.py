@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import audit, cleaning, people, resolution, segments
+from matchday.operators import audit, cleaning, people, resolution, sales, segments
 from matchday.sources.estate import Estate, load_estate, write_estate, write_tables
 
 #: Names under which :func:`register_layer_views` publishes the layer for SQL.
@@ -219,3 +219,47 @@ def correct_attendance(scans: DataFrame, lines: DataFrame, known: DataFrame, lat
     corrections = write_report(changed.select("fan_id", "product_id", change), f"{root}/corrections")
     write_report(merged.filter("after > 0").select("fan_id", "product_id", F.col("after").alias("tickets")), f"{root}/attendance")
     return corrections
+
+
+def person_value_scores(estate: Estate, path: str) -> DataFrame:
+    """Every person's recency, frequency and spend scores, on person records written under ``path``."""
+    persons, root = fan_record_build(estate, path), path.rstrip("/")
+    facts, attendance = (persons.sparkSession.read.parquet(f"{root}/{t}") for t in ("fan_person", "attendance"))
+    return people.person_values(persons, facts, estate.product_catalogue, attendance)
+
+
+def person_timeline_build(estate: Estate, path: str) -> DataFrame:
+    """Write each person's history to ``path``, replacing the previous one; returns it read back."""
+    resolved = resolution.resolve_scans(estate.access_scan, estate.ticket_line, estate.ticket_transfer, also=("scanned_at",))
+    history = people.timeline(estate.fan, estate.ticket_line, estate.ticket_payment, estate.ticket_transfer, resolved, estate.cashless_transaction)
+    return write_report(history, path)
+
+
+def payment_reconciliation_run(payments: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Write every basket's reconciliation to ``path/baskets``, and those that don't agree to ``path/to_check``."""
+    root = path.rstrip("/")
+    baskets = write_report(sales.payment_reconciliation(payments, lines), f"{root}/baskets")
+    write_report(baskets.filter("outcome != 'agrees'"), f"{root}/to_check")
+    return baskets
+
+
+def fan_erasure_run(estate: Estate, requested: DataFrame, path: str) -> DataFrame:
+    """Write the tables that name fans to ``path`` without the ``requested`` ones; one row per table with what changed.
+
+    A request also covers the fan ids that share its email. The written tables are searched for
+    covered ids before anything is reported.
+    """
+    spark = estate.fan.sparkSession
+    covered = write_report(people.with_shared_emails(estate.fan, requested), f"{path.rstrip('/')}/covered")
+    tables = ["fan", "ticket_line", "ticket_transfer", "cashless_transaction"]
+    copies = people.erased(*(getattr(estate, t) for t in tables), covered)
+    written = write_tables({name: copy.drop("changed") for name, copy in copies.items()}, path)
+    left = people.erased(*(spark.read.parquet(written[t]) for t in tables), covered)
+    report = None
+    for name in tables:
+        before, after = getattr(estate, name).count(), copies[name].agg(F.count(F.lit(1)).alias("rows"), F.count_if("changed").alias("changed")).first()
+        if left[name].count() != after["rows"] or not left[name].filter("changed").isEmpty():
+            raise RuntimeError(f"covered fans are left in {written[name]}")
+        row = spark.range(1).select(F.lit(name).alias("table_name"), *[F.lit(n).cast("long").alias(c) for c, n in (("rows", before), ("removed", before - after["rows"]), ("changed", after["changed"]))])
+        report = row if report is None else report.unionByName(row)
+    return report

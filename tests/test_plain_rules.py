@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchday.operators import resolution
 from matchday.plans import jobs, layer
-from matchday.sources.estate import load_table
+from matchday.sources.estate import load_estate, load_table
 from tests import plain_rules
 from tests.conftest import data_dir
 
@@ -16,7 +21,7 @@ from tests.conftest import data_dir
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
 def case(spark, request):
     root = str(data_dir() / request.param)
-    rows = {t: load_table(spark, root, t).collect() for t in ("access_scan", "ticket_line", "ticket_transfer", "product_catalogue", "cashless_transaction", "fan")}
+    rows = {t: load_table(spark, root, t).collect() for t in ("access_scan", "ticket_line", "ticket_transfer", "product_catalogue", "cashless_transaction", "fan", "ticket_payment")}
     return root, rows, plain_rules.resolve(rows["access_scan"], rows["ticket_line"], rows["ticket_transfer"])
 
 
@@ -134,3 +139,79 @@ def test_renewal_risk(spark, case):
     # The chances are right on average, too, up to what changes from one match to the next.
     if len(risks) > 1000:
         assert abs(sum(r.risk - r.lapsed for r in risks.values())) < 0.1 * len(risks)
+
+
+def _persons(rows):
+    """``{fan_id: person_id}`` of the fans that share an email."""
+    emails = {f.fan_id: "".join(c.lower() if c.isascii() else c for c in (f.email or "").strip(" ")) for f in rows["fan"]}
+    least = {}
+    for fan in sorted(emails):
+        least.setdefault(emails[fan], fan)
+    return {f: least[e] for f, e in emails.items() if e}
+
+
+def test_introductions(spark, case):
+    root, rows, resolved = case
+    matches = [p for _, p in sorted((p.product_date, p.product_id) for p in rows["product_catalogue"] if p.product_type == "Match")]
+    at = {p: i for i, p in enumerate(matches)}
+    pairs = [(f, p) for f, p in plain_rules.attendance(resolved) if p in at]
+    first = {f: min(at[p] for g, p in by) for f, by in groupby(sorted(pairs), key=lambda x: x[0])}
+    buyers = {f: set() for f in first}
+    for r in resolved:
+        if r["fan"] in first and r["product_id"] == matches[first[r["fan"]]]:
+            buyers[r["fan"]].add(r["purchaser"])
+    by = {f: None if f in b else min((x for x in b if x in first and first[x] < first[f]), default=None) for f, b in buyers.items()}
+    brought, everyone = Counter(x for x in by.values() if x is not None), Counter()
+    for fan in first:
+        while (fan := by[fan]) is not None:
+            everyone[fan] += 1
+    _same(jobs.fan_introductions(spark, root), [(f, matches[first[f]], by[f], brought[f], everyone[f]) for f in first])
+
+
+def test_person_values(spark, case):
+    root, rows, resolved = case
+    dates = {p.product_id: p.product_date for p in rows["product_catalogue"] if p.product_type == "Match"}
+    person = _persons(rows)
+    last = {}
+    for fan, product in plain_rules.attendance(resolved):
+        if product in dates:
+            last[person.get(fan, fan)] = max(last.get(person.get(fan, fan), ""), dates[product])
+    records = {r.person_id: (last.get(r.person_id, ""), r.matches_attended, r.spend_cents) for r in jobs.fan_record_build(spark, root).collect()}
+    ordered = [sorted(column) for column in zip(*records.values(), strict=True)]
+    expected = [(p, v[0] or None, *(1 + 5 * bisect_left(o, x) // len(records) for o, x in zip(ordered, v, strict=True))) for p, v in records.items()]
+    _same(jobs.person_value_scores(spark, root), expected)
+
+
+def test_timeline(spark, case):
+    root, rows, _ = case
+    person = _persons(rows)
+    found = jobs.person_timeline_build(spark, root).collect()
+    counted = Counter((r.event, r.source_id) for r in found)
+    assert {s for e, s in counted if e == "bought"} == {x.ticket_line_id for x in rows["ticket_line"] if x.purchaser_fan_id is not None}
+    assert {s for e, s in counted if e == "received"} == {x.ticket_line_id for x in rows["ticket_transfer"] if x.to_fan_id is not None}
+    by_person = {p: list(events) for p, events in groupby(sorted(found, key=lambda r: (r.person_id, r.position)), key=lambda r: r.person_id)}
+    assert all(person.get(p, p) == p for p in by_person)
+    late = dt.datetime.max
+    for events in by_person.values():
+        assert [r.position for r in events] == list(range(1, len(events) + 1))
+        keys = [(r.event_at or late, r.event, r.source_id is None, r.source_id or 0, r.product_id is None, r.product_id or 0) for r in events]
+        assert keys == sorted(set(keys))
+
+
+def test_erasure_leaves_all_other_attendance(spark, case, scratch_dir):
+    root, rows, resolved = case
+    estate = load_estate(spark, root)
+    person = _persons(rows)
+    asked = {f.fan_id for f in rows["fan"] if f.fan_id % 20 == 0}
+    covered = asked | {f for f, p in person.items() if p in {person[a] for a in asked if a in person}}
+    report = {r.table_name: tuple(r)[1:] for r in layer.fan_erasure_run(estate, estate.fan.filter("fan_id % 20 = 0"), scratch_dir).collect()}
+    lines = sum(x.purchaser_fan_id in covered for x in rows["ticket_line"])
+    moves = sum(x.from_fan_id in covered or x.to_fan_id in covered for x in rows["ticket_transfer"])
+    assert report["fan"] == (len(rows["fan"]), len(covered), 0)
+    assert report["ticket_line"] == (len(rows["ticket_line"]), 0, lines) and report["ticket_transfer"] == (len(rows["ticket_transfer"]), 0, moves)
+    new_lines, new_moves, cashless = (spark.read.parquet(f"{scratch_dir}/{t}") for t in ("ticket_line", "ticket_transfer", "cashless_transaction"))
+    attended = {tuple(r) for r in resolution.fan_fixture_attendance(resolution.resolve_scans(estate.access_scan, new_lines, new_moves)).collect()}
+    nobody = {f for f, _ in attended} - {f for f, _ in plain_rules.attendance(resolved)}
+    assert len(nobody) == 1
+    assert attended == {(nobody_id if f in covered else f, p) for nobody_id in nobody for f, p in plain_rules.attendance(resolved)}
+    assert cashless.agg(F.sum("value_cents")).first()[0] == sum(c.value_cents or 0 for c in rows["cashless_transaction"])

@@ -22,6 +22,8 @@ WRITERS = {
     "late_ticket_link_stream",
     "cashless_audit_stream",
     "register_layer_views",
+    "payment_reconciliation_run",
+    "person_timeline_build",
 }
 LAZY = sorted(
     name

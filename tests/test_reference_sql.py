@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchday.operators import audit, cleaning, custody, gates, inject, resolution, suggestions
+from matchday.operators import audit, cleaning, custody, gates, inject, resolution, sales, suggestions
 from matchday.plans import jobs
 from matchday.plans import layer
 from matchday.sources import estate
@@ -54,6 +54,8 @@ CASES = {
     "gate_arrival_peaks": (jobs.gate_arrival_peaks, gates.GATE_ARRIVAL_PEAKS_SQL),
     "unmapped_label_suggestions": (jobs.unmapped_label_suggestions, suggestions.UNMAPPED_LABEL_SUGGESTIONS_SQL),
     "orphan_barcode_candidates": (jobs.orphan_barcode_candidates, suggestions.ORPHAN_BARCODE_CANDIDATES_SQL),
+    "payment_reconciliation_run": (jobs.payment_reconciliation_run, sales.PAYMENT_RECONCILIATION_SQL),
+    "match_sales_curve": (jobs.match_sales_curve, sales.MATCH_SALES_CURVE_SQL),
     "inject_nulls": (jobs.inject_nulls, inject.PLANTED_MISSING_IDENTIFIERS_SQL),
     "scramble_timestamps": (jobs.scramble_timestamps, inject.SCRAMBLED_SCAN_TIMES_SQL),
     "inject_label_variants": (jobs.inject_label_variants, inject.PLANTED_LABEL_VARIANTS_SQL),
