@@ -73,14 +73,17 @@ def answered(asked: DataFrame, answer: Callable[..., Iterator[np.ndarray]], answ
     """Let every index part answer all questions put to it.
 
     ``answer`` gets the keys of all blocks end to end, in the order of the blocks, then the facts,
-    and returns one array for each name in ``answers``, in the same order.
+    and returns one array for each name in ``answers``, in the same order. The fact ``block`` need not
+    be sent: it is the number of the block that asks.
     """
 
     def of(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
         borders = np.cumsum([0, *map(len, keys)])
-        found = answer(np.concatenate(keys), *[np.concatenate([unpacked(x, k) for x in table[n].to_pylist()]) for n, k in facts.items()])
+        asking = np.repeat(table["block"].to_numpy(), np.diff(borders))
+        known = [asking if n == "block" else np.concatenate([unpacked(x, k) for x in table[n].to_pylist()]) for n, k in facts.items()]
+        found = answer(np.concatenate(keys), *known)
         columns = {n: pa.array([packed(v[a:b].astype(k)) for a, b in zip(borders, borders[1:], strict=False)], pa.binary()) for (n, k), v in zip(answers.items(), found, strict=True)}
         return pa.table({"part": table["part"], "block": table["block"]} | columns)
 

@@ -1,7 +1,7 @@
 """Mixing sources to target weights, by fixed-length blocks of words.
 
 Each source's documents follow one another in a fixed random order and are cut into blocks of
-equal length. The mix has as many slots for a source as its target asks for. Slots are spread over
+equal length, shorter ones where the source is small. The mix has as many slots for a source as its target asks for. Slots are spread over
 the output shards at random, so that each shard's counts follow a multinomial draw, and a
 pseudorandom permutation of the source's block numbers says which block a slot gets: every block
 once before any comes again. Everything runs as DataFrame expressions.
@@ -15,8 +15,9 @@ from math import gcd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Words in a block.
+#: Words in a block, at most; a source has at least as many blocks as ``LEAST_BLOCKS``, if it has the words.
 BLOCK = 128
+LEAST_BLOCKS = 1000
 #: Most times that any block is taken.
 MOST_REPEATS = 3
 #: Weights by source, in the order of their names, over and over.
@@ -44,6 +45,12 @@ def targets(sizes: list[int], weights: list[float], most: int = MOST_REPEATS) ->
     return out
 
 
+def step_through(blocks: int, draw: random.Random) -> int:
+    """A random step that meets all ``blocks`` numbers in turn; any of them times the step fits into 63 bits."""
+    most = min(1 << 27, (1 << 62) // blocks)
+    return next(a for a in iter(lambda: draw.randrange(1, most), 0) if gcd(a, blocks) == 1)
+
+
 def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small table written out in the plan itself."""
     names, kinds = zip(*(c.split() for c in schema.split(", ")), strict=True)
@@ -74,22 +81,22 @@ class Mix:
         wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))])
         draw, rows, passes = random.Random(seed), [], []
         for no, (r, size, target) in enumerate(zip(totals, sizes, wanted, strict=True)):
-            rows.append((no, r.source, size, target, r["docs"] // _LANE_ROWS + 1))
-            blocks = -(-size // BLOCK)
+            length = min(BLOCK, max(1, size // LEAST_BLOCKS))
+            rows.append((no, r.source, size, target, r["docs"] // _LANE_ROWS + 1, length))
+            blocks = -(-size // length)
             whole = min(MOST_REPEATS, int(target // size)) if size else 0
-            counts = [blocks] * whole + [min(blocks, round((target - whole * size) / BLOCK))] * (size > 0 and whole < MOST_REPEATS)
+            counts = [blocks] * whole + [min(blocks, round((target - whole * size) / length))] * (size > 0 and whole < MOST_REPEATS)
             for turn, slots in enumerate(counts):
-                step = next(a for a in iter(lambda: draw.randrange(1, 1 << 27), 0) if gcd(a, blocks) == 1)
-                passes.append((no, turn, slots, blocks, step, draw.randrange(blocks)))
+                passes.append((no, turn, slots, blocks, step_through(blocks, draw), draw.randrange(blocks)))
         self.shards, self.seed = shards, seed
-        self.sources = _table(spark, rows, "source_no int, name string, source_size long, target double, lanes long")
+        self.sources = _table(spark, rows, "source_no int, name string, source_size long, target double, lanes long, length long")
         self._passes = _table(spark, passes, "source_no int, turn int, slots long, blocks long, step long, shift long")
         self._sized = sized
 
     def positions(self) -> DataFrame:
         """Each row with the place of its first word in its source.
 
-        Columns: ``doc_id, source, text_hash, size, source_no, source_size, target, start``.
+        Columns: ``doc_id, source, text_hash, size, source_no, source_size, target, length, start``; ``length`` is that of the source's blocks.
         """
         named = self._sized.join(F.broadcast(self.sources), F.col("source").eqNullSafe(F.col("name")))
         named = named.withColumn("lane", F.pmod(F.xxhash64(F.lit(self.seed), "doc_id", "size"), F.col("lanes")))
@@ -98,7 +105,7 @@ class Mix:
         lanes = lanes.select("source_no", "lane", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("lane_start"))
         inside = Window.partitionBy("source_no", "lane").orderBy(F.xxhash64("doc_id", F.lit(self.seed)), "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
         placed = named.withColumn("in_lane", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(lanes, ["source_no", "lane"])
-        return placed.select("doc_id", "source", "text_hash", "size", "source_no", "source_size", "target", (F.col("lane_start") + F.col("in_lane")).alias("start"))
+        return placed.select("doc_id", "source", "text_hash", "size", "source_no", "source_size", "target", "length", (F.col("lane_start") + F.col("in_lane")).alias("start"))
 
     def slots(self) -> DataFrame:
         """The mix itself: ``shard, source_no, turn, block``, a row for every block taken."""
@@ -125,8 +132,8 @@ class Mix:
         times = self._times()
         docs = self.positions()
         end = F.col("start") + F.col("size")
-        pieces = docs.withColumn("block", F.explode(F.sequence(F.expr(f"start div {BLOCK}"), F.expr(f"(start + greatest(size, 1) - 1) div {BLOCK}"))))
-        words = F.least(end, (F.col("block") + 1) * BLOCK) - F.greatest(F.col("start"), F.col("block") * BLOCK)
+        pieces = docs.withColumn("block", F.explode(F.sequence(F.expr("start div length"), F.expr("(start + greatest(size, 1) - 1) div length"))))
+        words = F.least(end, (F.col("block") + 1) * F.col("length")) - F.greatest(F.col("start"), F.col("block") * F.col("length"))
         joined = pieces.withColumn("words", words).join(times, ["source_no", "block"], "left")
         by_doc = joined.groupBy("source_no", "start", "doc_id", "size", "source_size", "target", F.when(F.col("size") == 0, F.monotonically_increasing_id()).alias("empty"))
         return by_doc.agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken")).select("doc_id", "size", "source_size", "target", "taken")
@@ -138,7 +145,7 @@ class Mix:
         ``times`` is the sum over all ``rows`` of them.
         """
         times = self._times()
-        docs = self.positions().withColumn("block", F.expr(f"start div {BLOCK}"))
+        docs = self.positions().withColumn("block", F.expr("start div length"))
         alike = docs.join(times, ["source_no", "block"], "left").groupBy("doc_id", "source", "text_hash")
         return alike.agg(F.count(F.lit(1)).alias("rows"), F.sum("times").alias("times")).where("times > 0")
 

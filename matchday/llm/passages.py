@@ -2,10 +2,11 @@
 
 Documents are parsed, in the order of their ids, relative to all text before them, in the manner
 of relative Lempel-Ziv factoring. The reference is indexed block by block by the hashes of its
-word windows. A factor starts at the first window that the reference has and greedily takes in
-further words as long as the window that they complete is there too; factors shorter than a
-window don't exist, and windows across the border of two factors are looked up like any others,
-so nothing is missed where one copied passage runs into the next.
+word windows, and the index tells the first block that has a window. A factor starts at the first
+window that some block has, and greedily takes in further words as long as the same block has the
+window that they complete; then the next factor starts. Factors have at least a window's length.
+Windows across the border of two factors are looked up like any others, so nothing is missed where
+one copied passage runs into the next.
 """
 
 from __future__ import annotations
@@ -25,23 +26,26 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _seen_before(keys: np.ndarray) -> tuple[np.ndarray]:
-    """For each key, in the order of the blocks, whether an earlier block has it."""
-    order = np.argsort(keys, kind="stable")
-    again = np.zeros(len(keys), bool)
-    again[order[1:]] = keys[order[1:]] == keys[order[:-1]]
-    return (again,)
+def _first_block(keys: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray]:
+    """For each key, one more than the number of the first block that has it; 0 where that is the asking one."""
+    order = np.argsort(keys, kind="stable")  # blocks stay in order
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    source = np.empty(len(keys), np.int32)
+    source[order] = np.repeat(blocks[order[first]] + 1, np.diff(np.append(first, len(keys))))
+    source[order[first]] = 0
+    return (source,)
 
 
-def factor_words(words: Words, starts: np.ndarray, known: np.ndarray, window: int) -> np.ndarray:
-    """Which words are in a factor; ``known`` says which windows, by their ``starts``, the reference has."""
-    begin = np.bincount(starts[known], minlength=len(words.hashes) + 1)
-    end = np.bincount(starts[known] + window, minlength=len(words.hashes) + 1)
-    return np.cumsum(begin - end)[:-1] > 0
+def factors(starts: np.ndarray, source: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of all factors, from the windows' first words and the block that each is copied from (0: none)."""
+    copied = np.flatnonzero(source)
+    goes_on = (np.diff(starts[copied]) == 1) & (np.diff(source[copied]) == 0)
+    border = np.concatenate([[True], ~goes_on, [True]])[: len(copied) + 1]
+    return starts[copied[border[:-1]]], starts[copied[border[1:]]] + window
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept`` for every row: its text without passages seen earlier.
+    """``doc_id, n_words, n_removed, n_factors, kept`` for every row: its text without passages seen earlier.
 
     A word goes if it is in ``window`` consecutive words that also start earlier: in a document with
     a smaller ``doc_id``, or earlier in its own. The first copy stays. What counts is the input, not
@@ -60,16 +64,20 @@ def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         words = words_of(own["text"])
         keys, starts = window_hashes(words, window)
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        known = read_answers(told, "seen", np.bool_)[which] | (np.arange(len(keys)) != first[which])
-        gone = factor_words(words, starts, known, window)
+        source = read_answers(told, "source", np.int32)[which]
+        source[(source == 0) & (np.arange(len(keys)) != first[which])] = parts + 1  # copied within the block
+        begin, end = factors(starts, source, window)
+        size = len(words.hashes) + 1
+        gone = np.cumsum(np.bincount(begin, minlength=size) - np.bincount(end, minlength=size))[:-1] > 0
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
+        parsed = np.diff(np.searchsorted(begin, words.first))
         kept = []
         for i, text in enumerate(own["text"]):
             split = text.as_buffer().to_pybytes().split() if text.is_valid else []
             kept.append(b" ".join(compress(split, ~gone[words.first[i] : words.first[i + 1]]) if removed[i] else split))
-        columns = [own["doc_id"], pa.array(np.diff(words.first)), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())]
-        return pa.table(columns, ["doc_id", "n_words", "n_removed", "kept"])
+        columns = [own["doc_id"], pa.array(np.diff(words.first)), pa.array(removed), pa.array(parsed), pa.array(kept, pa.binary()).cast(pa.string())]
+        return pa.table(columns, ["doc_id", "n_words", "n_removed", "n_factors", "kept"])
 
     asked = rows.groupBy("block").applyInArrow(ask, "part int, block int, keys binary")
-    told = answered(asked, _seen_before, {"seen": np.bool_})
-    return rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    told = answered(asked, _first_block, {"source": np.int32}, block=np.int32)
+    return rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(cut, "doc_id long, n_words long, n_removed long, n_factors long, kept string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +80,22 @@ def test_mix_near_targets(spark):
     assert len(by_source) == 3 and all(abs(r.taken - r.target) < 0.02 * r.target for r in by_source)
 
 
+@pytest.mark.parametrize("sizes", [[40, 9000, 300], [1, 2, 3], [700, 700, 700]])
+def test_small_sources_meet_their_targets(spark, sizes):
+    docs = [(i * 100 + n, "w " * (size // 5 + (n < size % 5)), str(i)) for i, size in enumerate(sizes) for n in range(5)]
+    taken = mixing.Mix(spark.createDataFrame(docs, "doc_id long, text string, source string")).taken()
+    by_source = taken.groupBy("target", "source_size", F.floor(F.col("doc_id") / 100)).agg(F.sum("taken").alias("taken")).collect()
+    assert len(by_source) == 3 and all(abs(r.taken - r.target) <= max(1, 0.02 * r.target) for r in by_source)
+
+
+@pytest.mark.parametrize("blocks", [1, 2, 360, 10**11, 10**15])
+def test_steps_meet_every_block_and_stay_in_range(blocks):
+    steps = {mixing.step_through(blocks, random.Random(i)) for i in range(20)}
+    assert all(step * (blocks + 1) < 2**63 for step in steps)
+    if blocks < 1000:
+        assert all(len({slot * step % blocks for slot in range(blocks)}) == blocks for step in steps)
+
+
 def test_mixed_documents_near_targets_without_ids(spark):
     text = F.when(F.col("id") % 2 == 0, F.repeat(F.lit("w "), 10)).otherwise(F.concat(F.repeat(F.lit("w "), 9), F.col("id").cast("string")))
     docs = spark.range(6000).select(F.when(F.col("id") % 5 == 0, 7).cast("long").alias("doc_id"), text.alias("text"), (F.col("id") % 3).cast("string").alias("source"))
