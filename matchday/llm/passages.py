@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.blocks import answered, in_blocks, questions, read_answers
-from matchday.llm.tokens import Words, window_hashes, words_of
+from matchday.llm.tokens import window_hashes, words_of
 
 
 def _in_order(table: pa.Table) -> pa.Table:
