@@ -12,7 +12,6 @@ from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchday.llm import decontaminate, jobs, mixing, quality, shards, simhash
 from matchday.session import shared_folder

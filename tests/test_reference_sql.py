@@ -9,7 +9,6 @@ import pytest
 
 from matchday.operators import audit, cleaning, custody, gates, inject, resolution, sales, suggestions
 from matchday.plans import jobs
-from matchday.plans import layer
 from matchday.sources import estate
 from matchday.streaming import feeds
 from tests.conftest import data_dir
