@@ -152,6 +152,13 @@ def _attach(
     return _attach_to(scans, entitlements(lines, transfers, with_times), scan_cols, hot)
 
 
+def _entitled_at_fixture() -> Column:
+    """Whether an entitlement row is the one for the scan's fixture: its share, or the share-less row if it has none."""
+    c = F.col
+    shared = F.coalesce(F.array_contains(c("shared_products"), c("product_id")), F.lit(False))
+    return (c("share_product_id") == c("product_id")) | (c("share_product_id").isNull() & ~shared)
+
+
 def _attach_to(scans: DataFrame, ent: DataFrame, scan_cols: list[str], hot: DataFrame) -> DataFrame:
     """Left-join scans to entitlement rows on the barcode, choosing the share for the fixture.
 
@@ -170,10 +177,7 @@ def _attach_to(scans: DataFrame, ent: DataFrame, scan_cols: list[str], hot: Data
     cond = (
         (c("ticket_identifier") == c("_eid"))
         & (c("_salt") == c("_esalt"))
-        & (
-            (c("share_product_id") == c("product_id"))
-            | (c("share_product_id").isNull() & ~F.coalesce(F.array_contains(c("shared_products"), c("product_id")), F.lit(False)))
-        )
+        & _entitled_at_fixture()
     )
     # A copy of a hot scan meets only the lines in its bucket; copies in buckets without any of
     # its lines find nothing and are dropped, the scan itself always matches in some bucket.
@@ -238,6 +242,28 @@ def _resolved_columns(j: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def keyed_for_storage(scans: DataFrame, ent: DataFrame, hot_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Scans and entitlement rows with a second key, ``_salt``, so that both can be stored by barcode and salt.
+
+    The scans of a barcode with more than ``hot_rows`` of them are dealt over several salts, and each
+    salt gets a copy of the barcode's entitlement rows. Scans without a barcode are spread as well.
+    """
+    cols = ["scan_id", "product_id", "ticket_identifier", "gate"]
+    hot = hot_barcodes(scans, "ticket_identifier", hot_rows)
+    on = F.col("ticket_identifier") == F.col("_hot_id")
+    places = F.when(F.col("ticket_identifier").isNull(), F.lit(NULL_SPREAD)).otherwise(F.coalesce("_buckets", F.lit(1)))
+    salted = scans.select(*cols).join(F.broadcast(hot), on, "left").select(*cols, F.pmod(F.xxhash64("scan_id"), places).alias("_salt"))
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_buckets", F.lit(1)) - 1))
+    copied = ent.join(F.broadcast(hot), F.col("_eid") == F.col("_hot_id"), "left").select(*ent.columns, salts.alias("_esalt"))
+    return salted, copied
+
+
+def resolve_stored(scans: DataFrame, ent: DataFrame) -> DataFrame:
+    """:func:`resolve_scans` from the two tables of :func:`keyed_for_storage`."""
+    same_key = (F.col("ticket_identifier") == F.col("_eid")) & (F.col("_salt") == F.col("_esalt"))
+    return _resolved_columns(scans.join(ent, same_key & _entitled_at_fixture(), "left"))
+
+
 def resolution_breakdown(resolved: DataFrame) -> DataFrame:
     """Resolved rows per outcome, largest first."""
     return resolved.groupBy("resolution").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.asc("resolution"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.operators import audit, cleaning, custody, gates, inject, people, resolution, sales, segments, suggestions
+from matchday.operators import audit, cleaning, custody, daily_audit, gates, inject, people, resolution, sales, segments, suggestions, visits
 from matchday.plans import layer as layer_jobs
 from matchday.session import job_folder
 from matchday.sources.estate import estate_ingest as _estate_ingest, load_estate, load_table
@@ -137,6 +137,22 @@ def defect_audit_report(spark: SparkSession, root: str) -> DataFrame:
     return layer_jobs.defect_audit_report(load_estate(spark, root), job_folder(spark, "defect_audit_report", root))
 
 
+def _daily_parts(spark: SparkSession, root: str) -> DataFrame:
+    folder = job_folder(spark, "daily_audit", root)
+    daily_audit.store_parts(daily_audit.daily_parts(load_estate(spark, root)), folder)
+    return daily_audit.read_parts(spark, folder)
+
+
+def daily_audit_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Store the audit day by day, and add the days up to the audit of the season."""
+    return daily_audit.merged_audit(_daily_parts(spark, root))
+
+
+def daily_defect_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of defective rows by day: when did a feed start to fail?"""
+    return daily_audit.defect_trend(_daily_parts(spark, root))
+
+
 # --- cleaning ----------------------------------------------------------------------------
 
 
@@ -248,6 +264,12 @@ def resolve_scans(spark: SparkSession, root: str) -> DataFrame:
     return _resolved(spark, root)
 
 
+def resolve_scans_by_barcode(spark: SparkSession, root: str) -> DataFrame:
+    """Every scan resolved, from tables stored by barcode that later runs join without a shuffle."""
+    tables = layer_jobs.write_by_barcode(load_estate(spark, root), job_folder(spark, "by_barcode", root))
+    return resolution.resolve_stored(*tables)
+
+
 def resolution_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Resolved rows per outcome."""
     return resolution.resolution_breakdown(_resolved(spark, root))
@@ -414,6 +436,14 @@ def segment_impact_by_window_size(spark: SparkSession, root: str) -> DataFrame:
     return segments.segment_impact_by_window_size(products, holders, _t(spark, root, "access_scan"), _attendance(spark, root))
 
 
+def segment_impact_by_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Segment impact for the matches of each month and of each day of the week, from a stored index of visits."""
+    estate = load_estate(spark, root)
+    clean_lines = cleaning.clean_ticket_lines(estate.ticket_line, estate.product_catalogue)
+    index, bits = layer_jobs.write_visit_index(estate.product_catalogue, estate.access_scan, clean_lines, _attendance(spark, root), job_folder(spark, "visit_index", root))
+    return visits.segment_impact_by_set(index, bits, visits.calendar_sets(estate.product_catalogue))
+
+
 def renewal_campaign_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the renewal campaign list, replacing the previous one."""
     return layer_jobs.renewal_campaign_export(_segments(spark, root).compared, job_folder(spark, "renewal_campaign_export", root))

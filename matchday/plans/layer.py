@@ -8,12 +8,13 @@ and a lost executor replays from the table, not from the raw exports.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import audit, cleaning, people, resolution, sales, segments
+from matchday.operators import audit, cleaning, people, resolution, sales, segments, visits
 from matchday.sources.estate import Estate, load_estate, write_estate, write_tables
 
 #: Names under which :func:`register_layer_views` publishes the layer for SQL.
@@ -68,6 +69,25 @@ def write_layer(estate: Estate, path: str) -> Layer:
     return Layer(*(spark.read.parquet(written[name]) for name in LAYER_TABLES))
 
 
+def write_by_barcode(estate: Estate, path: str, buckets: int = 64, hot_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store scans and ticket entitlements under ``path``, both bucketed and sorted by barcode; returns both.
+
+    Resolving from them (:func:`matchday.operators.resolution.resolve_stored`) moves no row between
+    tasks, however often it is done. Each table has ``buckets`` files: choose as many as make a file of
+    scans a few hundred megabytes. The tables are in the session's catalogue, named after ``path``.
+    """
+    spark = estate.access_scan.sparkSession
+    ent = resolution.entitlements(estate.ticket_line, estate.ticket_transfer)
+    keyed = resolution.keyed_for_storage(estate.access_scan, ent, hot_rows)
+    mark, out = hashlib.sha1(path.encode()).hexdigest()[:12], []
+    for name, df, keys in zip(("scans", "entitlements"), keyed, (("ticket_identifier", "_salt"), ("_eid", "_esalt")), strict=True):
+        table = f"{name}_by_barcode_{mark}"
+        writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.mode("overwrite").option("path", f"{path.rstrip('/')}/{name}").saveAsTable(table)
+        out.append(spark.table(table))
+    return out[0], out[1]
+
+
 def layer_row_counts(layer: Layer) -> DataFrame:
     """One row per layer table: ``layer`` and ``rows``."""
     parts = [df.agg(F.lit(name).alias("layer"), F.count(F.lit(1)).alias("rows")) for name, df in layer.tables().items()]
@@ -137,6 +157,18 @@ def segment_impact_report(products: DataFrame, scans: DataFrame, clean_lines: Da
     )
 
 
+def write_visit_index(products: DataFrame, scans: DataFrame, clean_lines: DataFrame, attendance: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the index of visits and its matches' bits under ``path``; returns both read back.
+
+    Bits are numbered by the catalogue as it is now, so the two are replaced together.
+    """
+    spark = products.sparkSession
+    bits = visits.match_bits(products)
+    index = visits.visit_index(bits, segments.holder_tickets(clean_lines), scans, attendance)
+    written = write_tables({"match_bits": bits, "visit_index": index}, path)
+    return spark.read.parquet(written["visit_index"]), spark.read.parquet(written["match_bits"])
+
+
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Write a report table (replacing the previous one) and return it read back."""
     report.write.mode("overwrite").parquet(path)

@@ -18,7 +18,7 @@ def duck(root: Path) -> duckdb.DuckDBPyConnection:
     return con
 
 
-_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean"}
+_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "DATE": "date"}
 
 
 def run_sql(root: Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:

@@ -25,12 +25,12 @@ def test_the_latest_hand_over_before_the_scan_decides(spark):
     moves = [
         (1, None, 11, day(2)), (1, None, 12, day(4)), (1, None, 13, day(4)), (1, 7, 14, day(5)), (1, 8, 15, day(1)), (1, None, None, day(5)),
         (2, None, 21, "soon"), (2, 7, 22, "04/09/2025 12:00"), (2, 7, 23, None),
-    ]
+    ]
     moves = _table(spark, "ticket_transfer", moves + moves[:2], ("ticket_line_id", "product_id", "to_fan_id", "transferred_at"))
     scans = [
         (1, 7, "a", day(1), 10), (2, 7, "a", day(2), 11), (3, 7, "a", day(3), 11), (4, 7, "a", day(4), 13), (5, 7, "a", day(6), 14), (6, 7, "a", "x", 14), (7, 8, "a", day(1), 15),
         (8, None, "a", day(6), 13), (9, 7, "b", day(3), 23), (10, 7, "b", day(5), 22), (11, 9, "b", day(1), 21), (12, 7, "c", day(1), None), (13, 7, "z", day(1), None), (14, 7, None, None, None),
-    ]
+    ]
     table = _scans(spark, [(i, p, b, at, None) for i, p, b, at, _ in scans + scans[:4]])
     for hot_rows in (None, 2):  # also with busy tickets dealt over several lanes
         found = {r.scan_id: r.attendee_fan_id for r in custody.holders_at_entry(table, lines, moves, hot_rows).collect()}
@@ -70,4 +70,4 @@ def test_orphan_barcodes(spark):
     assert found == {
         "ABC3": (1, 1, 2, None), "XYZ9": (1, 0, 1, 3), "XYZ8": (2, 1, 1, 3), "KLM ": (1, 0, 2, None), "KLN": (1, 1, 2, None), "e12": (1, 1, 1, 6),
         "abc1": (1, None, 0, None), "ABC": (1, None, 0, None), "": (1, None, 0, None), "BAC1": (1, None, 0, None),
-    }
+    }

@@ -29,7 +29,7 @@ def test_final_ticket_holders(spark):
         (3, None, 10, 11), (3, None, 10, 12),  # two recipients
         (4, None, None, 11), (4, 50, 11, 12),  # unknown sender; the seat share doesn't count
         (5, None, 10, None), (5, None, 10, 10), (None, None, 1, 2),
-    ]
+    ]
     found = people.final_ticket_holders(spark.createDataFrame([(*m, None) for m in moves], SCHEMAS["ticket_transfer"]))
     assert _rows(found) == {(1, 2, 12), (2, 2, None), (3, 2, None), (4, 1, 11)}
 
@@ -38,12 +38,12 @@ def test_spend_per_attendee(spark):
     rows = [
         (1, 50, "ORD-26-7-50", 100), (1, 50, "ORD-26-7-50", 100), (2, 50, " ord-26-7-1|x\ny", None),
         (3, 50, "ORD-26-8-50", 5), (4, None, "ORD-26-7-50", 6), (5, 50, None, 7), (6, 50, "ORD-26-99999999999999999999-1", 8), (7, 50, "ORD-26-7-50\n", 9),
-    ]
+    ]
     cashless = spark.createDataFrame([(i, p, ref, "V", "withdraw", cents, None) for i, p, ref, cents in rows], SCHEMAS["cashless_transaction"])
     attendance = spark.createDataFrame([(7, 50), (9, 50), (9, None)], "fan_id long, product_id long")
     assert _rows(people.cashless_spend_per_attendee(cashless, attendance)) == {
         (50, 7, "attendee", 2, 100), (50, 9, "attendee", 0, 0), (50, None, "not_attending", 1, 5), (None, None, "not_attending", 1, 6), (50, None, "unreferenced", 3, 24)
-    }
+    }
 
 
 def test_join_key_duplicates(spark):

@@ -24,6 +24,10 @@ WRITERS = {
     "register_layer_views",
     "payment_reconciliation_run",
     "person_timeline_build",
+    "daily_audit_merge",
+    "daily_defect_trend",
+    "segment_impact_by_calendar",
+    "resolve_scans_by_barcode",
 }
 LAZY = sorted(
     name

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from matchday.operators import audit, cleaning, custody, gates, inject, resolution, sales, suggestions
+from matchday.operators import audit, cleaning, custody, daily_audit, gates, inject, resolution, sales, suggestions
 from matchday.plans import jobs
 from matchday.sources import estate
 from matchday.streaming import feeds
@@ -29,6 +29,7 @@ CASES = {
     "table_row_counts": (jobs.table_row_counts, audit.TABLE_ROW_COUNTS_SQL),
     "constraint_violations": (jobs.constraint_violations, audit.CONSTRAINT_VIOLATIONS_SQL),
     "audit_join_key_duplicates": (jobs.audit_join_key_duplicates, audit.JOIN_KEY_DUPLICATES_SQL),
+    "daily_defect_trend": (jobs.daily_defect_trend, daily_audit.DEFECT_TREND_SQL),
     "defect_audit_report": (jobs.defect_audit_report, audit.DEFECT_AUDIT_REPORT_SQL),
     "scrub_datetimes": (jobs.scrub_datetimes, cleaning.SCRUBBED_PAYMENT_DATES_SQL),
     "clean_transactions": (jobs.clean_transactions, cleaning.CLEAN_PAYMENTS_SQL),
