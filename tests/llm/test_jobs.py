@@ -23,7 +23,7 @@ def test_secret_spans_equal_plain_searches(spark, scratch_dir):
     # Made-up credentials.
     texts = [r[1] for r in odd_rows()] + [
         "é🙂 PassWord = \"abcdefghijklm\" token: x secret:'0123456789abcdef0123", "AKIA" * 9, "api_key=api-key=apikey=0123456789ab", "token=" * 5000, "secret: abcdefghijkl\n" * 3000, "ſecret=aaaaaaaaaaaaaaaa",
-    ]
+    ]
     spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, spans int").write.parquet(f"{scratch_dir}/documents.parquet")
     found = {r.doc_id: r for r in jobs.secret_spans(spark, scratch_dir).collect()}
     assert len(found) == len(texts)
