@@ -12,28 +12,41 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchday.session import cut_lineage
+
 BLOCK_BYTES = 8 << 20
 
 
+def _first_ids(sizes: DataFrame, most: int) -> np.ndarray:
+    """The first id of every block but the first, from ``doc_id, bytes, part`` with parts in the order of ids."""
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = sizes.groupBy("part").agg(F.sum("bytes").alias("all")).select("part", F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("part").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sizes.withColumn("at", F.coalesce(F.sum("bytes").over(inside), F.lit(0))).join(F.broadcast(parts), "part")
+    firsts = placed.groupBy(F.call_function("div", F.col("before") + F.col("at"), F.lit(most)).alias("block")).agg(F.min("doc_id").alias("first"))
+    return np.sort(firsts.select("first").toArrow()["first"].to_numpy())[1:]
+
+
 def in_blocks(rows: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:
     """``rows`` with a ``block`` number that rises with ``doc_id``, and the number of blocks.
 
-    Blocks hold about ``block_bytes`` of text each, eight megabytes unless told otherwise. Rows
-    without a ``doc_id`` have the last blocks to themselves, dealt by a hash of their text.
+    A block holds up to ``block_bytes`` of text, eight megabytes unless told otherwise, and the rest of
+    the document that reaches this size. Rows without a ``doc_id`` have the last blocks to themselves,
+    dealt by a hash of their text. The driver and each task know one id per block: a
+    millionth of the text.
     """
-    size, unnamed = F.octet_length("text") + 16, F.isnull("doc_id")
-    sizes = rows.agg(*[F.coalesce(F.sum(F.when(x, size)), F.lit(0)) for x in (~unnamed, unnamed)]).first()
-    blocks, more = (s // (block_bytes or BLOCK_BYTES) + 1 for s in sizes)
-    shares = [i / blocks for i in range(1, blocks)]
-    starts = np.array(rows.approxQuantile("doc_id", shares, 0.1 / blocks) if shares else [], np.float64)
+    most, unnamed = block_bytes or BLOCK_BYTES, F.isnull("doc_id")
+    sizes = rows.groupBy("doc_id").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16).alias("bytes"))
+    sizes = cut_lineage(sizes.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
+    starts = _first_ids(sizes.where(~unnamed), most)
+    blocks, more = len(starts) + 1, (sizes.where(unnamed).agg(F.sum("bytes")).first()[0] or 0) // most + 1
 
     @F.arrow_udf("int")
     def block(ids: pa.Array) -> pa.Array:
-        known = ids.fill_null(0).to_numpy(zero_copy_only=False)
-        return pa.array(np.searchsorted(starts, known.astype(np.float64), "right").astype(np.int32))
+        return pa.array(np.searchsorted(starts, ids.fill_null(0).to_numpy(zero_copy_only=False), "right").astype(np.int32))
 
     of_text = (blocks + F.pmod(F.xxhash64("text"), F.lit(more))).cast("int")
     return rows.withColumn("block", F.when(unnamed, of_text).otherwise(block("doc_id"))), blocks + more
