@@ -33,31 +33,28 @@ def orphan_barcode_candidates(scans: DataFrame, lines: DataFrame) -> DataFrame:
     ignored; then a ticket's barcode must be equal (``difference`` 0) or, if none is, differ in one
     character (1). The ticket is named only if it is the single candidate.
 
-    Two texts that differ in one character are equal once that character is left out at its place.
-    So each barcode is listed once for every place, by a hash of what is left, and only barcodes
-    that share such a hash are compared. Of the tickets, only those whose barcode is as long as
-    some orphan's are listed.
+    An orphan is read again with each of its characters replaced in turn by every character that
+    tickets of its length have, and each of these readings is looked up among the barcodes of the
+    tickets. So only the orphans, which are few, are multiplied, and each ticket is dealt out once.
     """
     named = lines.filter("ticket_identifier IS NOT NULL")
     seen = scans.filter("ticket_identifier IS NOT NULL").groupBy("ticket_identifier").agg(F.count_distinct("scan_id").alias("scans"))
-    orphans = seen.join(named.select("ticket_identifier").distinct(), "ticket_identifier", "left_anti").withColumn("_text", F.trim("ticket_identifier", F.lit(" ")))
+    # Stored barcodes are far smaller than in memory, and readings outnumber their orphans: sizes estimated from files
+    # would have them broadcast when they don't fit. Hence the merge joins.
+    known = named.select("ticket_identifier").distinct().hint("merge")
+    orphans = seen.join(known, "ticket_identifier", "left_anti").withColumn("_text", F.trim("ticket_identifier", F.lit(" ")))
     texts = named.select("ticket_line_id", F.trim("ticket_identifier", F.lit(" ")).alias("_line_text")).filter("_line_text != ''")
     # Tickets by barcode first: a barcode on very many lines is then compared once.
     tickets = texts.groupBy("_line_text").agg(F.count(F.lit(1)).alias("_lines"), F.min("ticket_line_id").alias("_line"))
-    equal = orphans.join(tickets, F.col("_text") == F.col("_line_text")).select("ticket_identifier", F.lit(0).alias("_difference"), "_lines", "_line")
-
-    def places(text: str):
-        """For every place of ``text``, the place and a hash of the text without its character there."""
-        rest = F.transform(F.sequence(F.lit(1), F.char_length(text)), lambda i: F.struct(i.alias("place"), F.xxhash64(F.substr(F.col(text), F.lit(1), i - 1), F.substr(F.col(text), i + 1)).alias("rest")))
-        return F.inline(rest)
 
     # Barcodes have few lengths, at most as many as the longest has characters.
-    lengths = orphans.select(F.char_length("_text").alias("_length")).distinct()
-    alike = tickets.join(F.broadcast(lengths), F.char_length("_line_text") == F.col("_length"), "left_semi")
-    ones = orphans.filter("_text != ''").select("ticket_identifier", "_text", places("_text")).join(alike.select("_lines", "_line", "_line_text", places("_line_text")), ["place", "rest"])
-    same_rest = (F.expr("left(_text, place - 1)") == F.expr("left(_line_text, place - 1)")) & (F.expr("substr(_text, place + 1)") == F.expr("substr(_line_text, place + 1)"))
-    one_off = ones.filter(same_rest & (F.col("_text") != F.col("_line_text"))).select("ticket_identifier", F.lit(1).alias("_difference"), "_lines", "_line")
-    found = equal.unionByName(one_off).groupBy("ticket_identifier", "_difference").agg(F.sum("_lines").alias("_candidates"), F.min("_line").alias("_line"))
+    letters = texts.select(F.char_length("_line_text").alias("_length"), F.explode(F.array_distinct(F.split("_line_text", ""))).alias("_letter")).filter("_letter != ''")
+    alphabets = letters.distinct().groupBy("_length").agg(F.collect_list("_letter").alias("_letters"))
+    places = orphans.join(F.broadcast(alphabets), F.char_length("_text") == F.col("_length")).select("ticket_identifier", "_text", "_letters", F.explode(F.sequence(F.lit(1), "_length")).alias("_place"))
+    replaced = places.select("ticket_identifier", "_text", "_place", F.explode("_letters").alias("_letter")).withColumn("_difference", F.expr("int(substr(_text, _place, 1) != _letter)"))
+    # With its own first character in place, the text is read as it is, once.
+    readings = replaced.filter("_difference = 1 OR _place = 1").select("ticket_identifier", "_difference", F.expr("concat(left(_text, _place - 1), _letter, substr(_text, _place + 1))").alias("_line_text"))
+    found = readings.hint("merge").join(tickets, "_line_text").groupBy("ticket_identifier", "_difference").agg(F.sum("_lines").alias("_candidates"), F.min("_line").alias("_line"))
     best = found.groupBy("ticket_identifier").agg(F.min(F.struct("_difference", "_candidates", "_line")).alias("_best"))
     return orphans.join(best, "ticket_identifier", "left").select(
         "ticket_identifier",

@@ -71,3 +71,12 @@ def test_orphan_barcodes(spark):
         "ABC3": (1, 1, 2, None), "XYZ9": (1, 0, 1, 3), "XYZ8": (2, 1, 1, 3), "KLM ": (1, 0, 2, None), "KLN": (1, 1, 2, None), "e12": (1, 1, 1, 6),
         "abc1": (1, None, 0, None), "ABC": (1, None, 0, None), "": (1, None, 0, None), "BAC1": (1, None, 0, None),
     }
+
+
+def test_orphans_are_compared_without_broadcasting_readings_or_tickets(spark):
+    lines = _table(spark, "ticket_line", [(1, "ABC1"), (2, "é12")], ("ticket_line_id", "ticket_identifier"))
+    found = suggestions.orphan_barcode_candidates(_scans(spark, [(1, 7, "ABC3", None, None)]), lines)
+    steps = [x.strip(" :+-") for x in found._jdf.queryExecution().executedPlan().toString().splitlines()]
+    sent = [next(x for x in steps[i + 1 :] if not x.startswith(("Project", "Filter"))) for i, x in enumerate(steps) if x.startswith("BroadcastExchange")]
+    # Only what is summed up may be sent whole: the characters by length, and the candidates by orphan.
+    assert sent and all("collect_list" in x or "min(struct" in x for x in sent), sent
