@@ -9,8 +9,8 @@ If its earlier input has changed since, it starts over in a new checkpoint and o
 
 Where ticket lines and transfers are read whole, they are turned once per run into stored
 entitlement rows; stream-static left joins keep every scan, so the streamed result equals the
-batch resolution of the same rows whatever the batch sizes or arrival order. State that must outlast
-every batch grows with the barcodes and links seen; on a large cluster, keep it in the RocksDB state
+batch resolution of the same rows whatever the batch sizes or arrival order. The attendance stream's
+state grows with the barcodes and pairs seen; on a large cluster, keep it in the RocksDB state
 store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
@@ -24,6 +24,9 @@ from matchday.functions.rates import pct
 from matchday.operators import audit, resolution
 from matchday.sources.estate import load_table, stream_table, table_path
 
+_ARRIVED = "is_scan boolean, ticket_identifier string, scan_id long, product_id long, ticket_line_id long, purchaser_fan_id long"
+_LINK = "scan_id long, ticket_line_id long, product_id long, purchaser_fan_id long"
+_LINK_COLUMNS = ("scan_id", "ticket_line_id", "product_id", "purchaser_fan_id")
 _TOTALS = StructType([StructField("total", LongType(), True), StructField("flagged", LongType(), True)])
 
 
@@ -79,18 +82,20 @@ def _unchanged(spark: SparkSession, root: str, suffix: str, checkpoint: str, str
 
 
 def _resume(
-    spark: SparkSession, root: str, suffix: str, out_path: str, checkpoint: str, streamed: tuple[str, ...], whole: tuple[str, ...] = ()
+    spark: SparkSession, root: str, suffix: str, out_path: str, checkpoint: str, streamed: tuple[str, ...], whole: tuple[str, ...] = (), stateful: bool = True
 ) -> tuple[str, str]:
     """Output and checkpoint folders of the run to go on with.
 
     A stream reads each file once, by name. New files of the ``streamed`` tables continue the last
     run. If a file that it has consumed was replaced or removed, or a table that it reads ``whole``
-    has changed, its output is out of date, and a new run starts over.
+    has changed, its output is out of date, and a new run starts over. So it does if the last run
+    kept rows in a state store and this one, not ``stateful``, couldn't read them.
     """
     run = 0
     while _exists(spark, f"{checkpoint.rstrip('/')}/{run + 1}"):
         run += 1
-    if not _unchanged(spark, root, suffix, f"{checkpoint.rstrip('/')}/{run}", streamed, whole):
+    last = f"{checkpoint.rstrip('/')}/{run}"
+    if not _unchanged(spark, root, suffix, last, streamed, whole) or (not stateful and _exists(spark, f"{last}/state")):
         run += 1
     return f"{out_path.rstrip('/')}/{run}", f"{checkpoint.rstrip('/')}/{run}"
 
@@ -145,24 +150,42 @@ def fixture_attendance_stream(
 
 
 def late_ticket_link_stream(
-    spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet", lanes: int = 8
+    spark: SparkSession, root: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None, suffix: str = ".parquet"
 ) -> DataFrame:
     """Link scans to their tickets while both feeds still arrive; each link is appended once.
 
-    Scans and ticket lines wait for each other in the stream's state, for as long as it takes. A
-    scan whose ticket hasn't come is not in the result yet. The scans of one barcode are dealt over
-    ``lanes``, and its tickets wait in each, so that a busy barcode isn't one task's.
+    Scans and ticket lines wait for each other in files beside the checkpoint, for as long as it
+    takes. A scan whose ticket hasn't come is not in the result yet. Each batch stores what it
+    brings, then joins its scans to all tickets so far and its tickets to the earlier scans. These
+    are plain joins of stored tables: they spill to disk, and a busy barcode is split over tasks. A
+    batch reads the columns that link from all that has arrived, so take few large batches rather
+    than many small ones. A batch that is repeated after a failure replaces its own files.
     """
-    out_path, checkpoint = _resume(spark, root, suffix, out_path, checkpoint, ("access_scan", "ticket_line"))
-    scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger).filter("ticket_identifier IS NOT NULL")
-    lines = stream_table(spark, root, "ticket_line", suffix, max_files_per_trigger).filter("ticket_identifier IS NOT NULL")
-    waiting = scans.select("scan_id", "product_id", "ticket_identifier", F.pmod(F.xxhash64("scan_id"), F.lit(lanes)).alias("_lane"))
-    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))).alias("_lane")
-    tickets = lines.select("ticket_line_id", "purchaser_fan_id", "ticket_identifier", every_lane)
-    links = waiting.join(tickets, ["ticket_identifier", "_lane"]).dropDuplicates(["scan_id", "ticket_line_id"])
-    links = links.select("scan_id", "ticket_line_id", "product_id", "purchaser_fan_id")
-    _append_rows(links, out_path, checkpoint)
-    return spark.read.schema(links.schema).parquet(out_path)
+    out_path, checkpoint = _resume(spark, root, suffix, out_path, checkpoint, ("access_scan", "ticket_line"), stateful=False)
+    scans = stream_table(spark, root, "access_scan", suffix, max_files_per_trigger).select(F.lit(True).alias("is_scan"), "ticket_identifier", "scan_id", "product_id")
+    lines = stream_table(spark, root, "ticket_line", suffix, max_files_per_trigger).select(F.lit(False).alias("is_scan"), "ticket_identifier", "ticket_line_id", "purchaser_fan_id")
+    both = scans.unionByName(lines, allowMissingColumns=True).filter("ticket_identifier IS NOT NULL")
+    arrived = f"{checkpoint}_arrived"
+
+    def link(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{arrived}/batch={batch_id}")
+        rows = spark.read.schema(f"{_ARRIVED}, batch long").parquet(arrived)
+        scans = rows.filter("is_scan").select("ticket_identifier", "scan_id", "product_id", "batch")
+        lines = rows.filter("NOT is_scan").select("ticket_identifier", "ticket_line_id", "purchaser_fan_id", "batch")
+        is_new = F.col("batch") == batch_id
+        found = scans.filter(is_new).drop("batch").join(lines.drop("batch"), "ticket_identifier")
+        if batch_id > 0:
+            found = found.unionByName(scans.filter(~is_new).drop("batch").join(lines.filter(is_new).drop("batch"), "ticket_identifier"))
+        links = found.select(*_LINK_COLUMNS).dropDuplicates(["scan_id", "ticket_line_id"])
+        if batch_id > 0:
+            known = spark.read.schema(f"{_LINK}, batch long").parquet(out_path).filter(F.col("batch") < batch_id).alias("known")
+            links = links.alias("new").join(known, F.expr("new.scan_id <=> known.scan_id AND new.ticket_line_id <=> known.ticket_line_id"), "left_anti")
+        links.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    _run(both.writeStream.foreachBatch(link).option("checkpointLocation", checkpoint))
+    if not _exists(spark, out_path):  # nothing has arrived yet
+        return spark.createDataFrame([], _LINK)
+    return spark.read.schema(_LINK).parquet(out_path).select(*_LINK_COLUMNS)
 
 
 def _running_share(stream: DataFrame, flag, out_path: str, checkpoint: str) -> DataFrame:

@@ -100,6 +100,24 @@ def test_late_tickets_link_in_any_order_of_arrival(spark, scratch_dir):
     assert _runs(scratch_dir) == {"0"}
 
 
+def test_waiting_scans_and_tickets_take_no_state_and_a_repeated_batch_adds_nothing(spark, scratch_dir):
+    src, root = str(data_dir() / "odd"), f"{scratch_dir}/static"
+    scans, lines = (load_table(spark, src, t) for t in ("access_scan", "ticket_line"))
+    scans.coalesce(1).write.parquet(f"{root}/access_scan.parquet")
+    for i in range(2):
+        lines.filter(F.pmod("ticket_line_id", F.lit(2)) == i).coalesce(1).write.mode("append").parquet(f"{root}/ticket_line.parquet")
+        links = _rows(feeds.late_ticket_link_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/cp"))
+    assert links == _rows(scans.join(lines, "ticket_identifier").select("scan_id", "ticket_line_id", scans.product_id, "purchaser_fan_id").distinct())
+    assert not Path(scratch_dir, "cp/0/state").exists()
+    for name in ("1", ".1.crc"):  # as if the job had died before it noted that the batch is done
+        Path(scratch_dir, "cp/0/commits", name).unlink()
+    assert _rows(feeds.late_ticket_link_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/cp")) == links
+    assert _runs(scratch_dir) == {"0"}
+    Path(scratch_dir, "cp/0/state").mkdir()  # as a run that kept its rows in a state store
+    assert _rows(feeds.late_ticket_link_stream(spark, root, f"{scratch_dir}/out", f"{scratch_dir}/cp")) == links
+    assert _runs(scratch_dir) == {"0", "1"}
+
+
 def _runs(folder: str, stream: str = "cp") -> set[str]:
     """The numbers of a stream's runs, from the names of their checkpoints."""
     return {p.name for p in Path(folder, stream).iterdir() if p.name.isdigit()}
