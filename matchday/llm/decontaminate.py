@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.tokens import Words, words_of
+from matchday.llm.tokens import Words, text_bytes, whole_texts, words_of
 
 #: Words are hashed to so many features, which bounds all that is sent to the executors.
 FEATURE_BITS = 18
@@ -37,10 +37,12 @@ ITEM_STEP = 8
 LEAST_LENGTH = 0.6
 #: Items compared in one pass over the documents.
 ITEMS_AT_ONCE = 4096
-_WORDS_AT_ONCE = 1 << 17
+_BYTES_AT_ONCE = 1 << 19
+#: Pairs of a document's and an item's passage whose cosines are held in memory together.
+_COSINES_AT_ONCE = 1 << 21
 #: Marks that tell an item's words from others before words are compared exactly.
 WORD_MARKS = 4096
-_PAIRS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -85,12 +87,8 @@ def _features(hashes: np.ndarray) -> np.ndarray:
 
 def _parts(texts: pa.Array) -> Iterator[tuple[int, Words]]:
     """The words of a column, some whole texts at a time, each with the index of its first text."""
-    words = words_of(texts, plain=True)
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(words.first, words.first[at] + _WORDS_AT_ONCE, "right")) - 1)
-        yield at, Words(words.hashes[words.first[at] : words.first[to]], words.first[at : to + 1] - words.first[at])
-        at = to
+    for at, to in whole_texts(text_bytes(texts)[1], _BYTES_AT_ONCE):
+        yield at, words_of(texts[at:to], plain=True)
 
 
 def latent_space(items: DataFrame, dimensions: int = 64, rounds: int = 3) -> LatentSpace:
@@ -227,13 +225,23 @@ def _finder(space: LatentSpace, items: list[Item], item_of: np.ndarray, vectors:
             enough[pairs] = shared >= limits.common_words * sizes[item[pairs]]
         return enough
 
+    def alike(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passages, the items' passages that they point the way of, and the cosines."""
+        step, found = max(1, _COSINES_AT_ONCE // len(lengths)), []
+        for first in range(0, max(1, len(passages)), step):
+            some = passages[first : first + step]
+            cosines = some @ directions
+            cosines /= np.maximum(np.linalg.norm(some, axis=1)[:, None], LEAST_LENGTH * lengths)
+            at, cut = np.nonzero(cosines >= limits.cosine)
+            found.append((first + at, cut, cosines[at, cut]))
+        at, cut, cosines = (np.concatenate(x) for x in zip(*found, strict=True))
+        return at, cut, cosines
+
     def find(texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         for first_text, words in _parts(texts):
             passages, starts = space.passages(words)
-            cosines = passages @ directions
-            cosines /= np.maximum(np.linalg.norm(passages, axis=1)[:, None], LEAST_LENGTH * lengths)
-            at, cut = np.nonzero(cosines >= limits.cosine)
-            cosines, item = cosines[at, cut], item_of[cut]
+            at, cut, cosines = alike(passages)
+            item = item_of[cut]
             text = np.searchsorted(words.first, starts[at], "right") - 1
             # the item may begin before the passage and end after it
             low = np.maximum(words.first[text], starts[at] - np.maximum(0, sizes[item] - HALF_PASSAGE))

@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.tokens import text_bytes
+from matchday.llm.tokens import text_bytes, whole_texts
 
 STEP = 6
 HALF = 16 * STEP
 #: Texts longer than this are read in parts that overlap by one stretch; their responses are pooled.
 PART = 1024 * HALF
-_BATCH_BYTES = 1 << 20
+#: Bytes of text that are scored at once; the network's responses take some hundred times as much memory.
+_BATCH_BYTES = 1 << 18
 
 
 def split_parts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,11 +161,9 @@ def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes:
 
 def _scores(network: ByteNetwork, texts: pa.Array) -> np.ndarray:
     data, borders = text_bytes(texts)
-    scores, at = [np.zeros(0)], 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(borders, borders[at] + _BATCH_BYTES, "right")) - 1)
+    scores = [np.zeros(0)]
+    for at, to in whole_texts(borders, _BATCH_BYTES):
         scores.append(network.scores([data[a:b] for a, b in zip(borders[at:to], borders[at + 1 : to + 1], strict=True)]))
-        at = to
     return np.concatenate(scores)
 
 

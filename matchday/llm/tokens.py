@@ -8,6 +8,7 @@ words (or windows) always get equal hashes; two given different ones agree with
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,9 @@ _BYTE_VALUE = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uin
 #: some other characters fall together, too.
 _LETTER_VALUE = _BYTE_VALUE[[c + 32 if 65 <= c <= 90 or 128 <= c <= 158 else c for c in range(256)]]
 _BASE = 0x9E3779B97F4A7C15
-_WORDS_AT_ONCE = 1 << 18
+#: Bytes of text whose words are looked for at once; the arrays for that take many times as much memory.
+_BYTES_AT_ONCE = 1 << 19
+_WORDS_AT_ONCE = 1 << 16
 _powers = np.ones((2, 1), np.uint64)
 
 
@@ -77,6 +80,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[borders[0] : borders[-1]], borders - borders[0]
 
 
+def whole_texts(borders: np.ndarray, most_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts that have up to ``most_bytes`` together; a longer text has a range of its own."""
+    at = 0
+    while at < len(borders) - 1:
+        to = max(at + 1, int(np.searchsorted(borders, borders[at] + most_bytes, "right")) - 1)
+        yield at, to
+        at = to
+
+
 def word_borders(data: np.ndarray, borders: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of each text's first word."""
     inside = np.zeros(len(data) + 2, bool)
@@ -91,6 +103,15 @@ def word_borders(data: np.ndarray, borders: np.ndarray, between: np.ndarray = _I
 def words_of(column: pa.Array | pa.ChunkedArray, plain: bool = False) -> Words:
     """Hash every word of a string column; ``plain`` ignores the case of Latin letters and ASCII punctuation."""
     data, borders = text_bytes(column)
+    hashes, first = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for at, to in whole_texts(borders, _BYTES_AT_ONCE):
+        part = _hashed(data[borders[at] : borders[to]], borders[at : to + 1] - borders[at], plain)
+        hashes.append(part.hashes)
+        first.append(first[-1][-1] + part.first[1:])
+    return Words(np.concatenate(hashes), np.concatenate(first))
+
+
+def _hashed(data: np.ndarray, borders: np.ndarray, plain: bool) -> Words:
     starts, ends, first = word_borders(data, borders, _IS_SPACE_OR_MARK if plain else _IS_SPACE)
     values = _LETTER_VALUE if plain else _BYTE_VALUE
     hashes = np.empty(len(starts), np.uint64)

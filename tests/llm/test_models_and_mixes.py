@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from matchday.llm import decontaminate, jobs, mixing, quality, topk
+from matchday.llm import decontaminate, jobs, mixing, quality, tokens, topk
 from tests.conftest import data_dir
 from tests.llm.conftest import odd_rows, words
 
@@ -135,6 +137,24 @@ def test_long_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(12)}
 
 
+def test_memory_is_bounded_however_many_texts_come_at_once(spark):
+    items = spark.createDataFrame([(i, words(100 + i, 40)) for i in range(60)], "item_id long, text string")
+    find, network = next(decontaminate.finders(items)), quality.ByteNetwork()
+    texts = pa.array([words(i, 600) for i in range(500)] * 8)
+    tokens.words_of(texts[:500])  # makes the tables that stay
+
+    def peak_mb(work):
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+        tracemalloc.stop()
+        return peak
+
+    assert peak_mb(lambda: list(find(texts))) < 1.3 * peak_mb(lambda: list(find(texts[:500])))
+    assert peak_mb(lambda: quality._scores(network, texts)) < 40
+    assert peak_mb(lambda: tokens.words_of(texts)) < 3 * tokens.words_of(texts).hashes.nbytes / 1e6
+
+
 def test_pipeline(spark):
     root = str(data_dir() / "odd")
     done = corpus_pipeline.run(spark, root)
